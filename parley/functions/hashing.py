@@ -1,0 +1,79 @@
+"""Hash buckets of classifier tokens.
+
+MLlib's ``HashingTF`` puts a token into bucket
+``nonNegativeMod(murmur3_x86_32(utf8(token), seed=42), numFeatures)``.
+Spark SQL's ``hash()`` treats the trailing bytes differently, so it cannot
+produce these buckets; the exploded feature tables (term frequencies, IDF,
+class weights) use this Arrow-batched helper instead, memoising repeated
+tokens within a batch.  The model itself still uses ``HashingTF``.
+"""
+
+from __future__ import annotations
+
+from collections import Counter
+
+import pandas as pd
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+NUM_FEATURES = 1 << 18  # HashingTF's default number of buckets
+SEED = 42
+_MASK = 0xFFFFFFFF
+_C1 = 0xCC9E2D51
+_C2 = 0x1B873593
+
+
+def _mix(k: int) -> int:
+    k = (k * _C1) & _MASK
+    k = ((k << 15) | (k >> 17)) & _MASK
+    return (k * _C2) & _MASK
+
+
+def murmur3_32(data: bytes, seed: int = SEED) -> int:
+    """MurmurHash3 x86 32-bit of ``data`` as a signed 32-bit int."""
+    h = seed
+    n = len(data)
+    aligned = n - n % 4
+    for i in range(0, aligned, 4):
+        h ^= _mix(int.from_bytes(data[i : i + 4], "little"))
+        h = ((h << 13) | (h >> 19)) & _MASK
+        h = (h * 5 + 0xE6546B64) & _MASK
+    k = 0
+    for shift, b in enumerate(data[aligned:]):
+        k ^= b << (8 * shift)
+    h ^= _mix(k)
+    h ^= n
+    h ^= h >> 16
+    h = (h * 0x85EBCA6B) & _MASK
+    h ^= h >> 13
+    h = (h * 0xC2B2AE35) & _MASK
+    h ^= h >> 16
+    return h - (1 << 32) if h >= 1 << 31 else h
+
+
+def bucket_of(token: str, num_features: int = NUM_FEATURES) -> int:
+    """The ``HashingTF`` bucket of one token."""
+    return murmur3_32(token.encode("utf-8")) % num_features
+
+
+@F.pandas_udf(T.MapType(T.IntegerType(), T.DoubleType()))
+def _term_counts(tokens: pd.Series) -> pd.Series:
+    memo: dict[str, int] = {}
+
+    def bucket(t: str) -> int:
+        b = memo.get(t)
+        if b is None:
+            b = memo[t] = bucket_of(t)
+        return b
+
+    return tokens.map(
+        lambda ts: None
+        if ts is None
+        else {b: float(c) for b, c in Counter(bucket(t) for t in ts).items()}
+    )
+
+
+def term_counts(tokens: Column | str) -> Column:
+    """``map<bucket, tf>`` of a token array, as ``HashingTF`` would count it."""
+    return _term_counts(F.col(tokens) if isinstance(tokens, str) else tokens)

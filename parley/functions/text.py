@@ -45,7 +45,7 @@ def split_words(text: Column | str) -> Column:
 def strip_snippet(value: Column | str) -> Column:
     """Strip leading and trailing Unicode whitespace (``str.strip`` semantics)."""
     return F.regexp_replace(
-        _col(value), rf"(?U)^{_STRIP_CLASS}+|{_STRIP_CLASS}+$", ""
+        _col(value), rf"(?U)^{_STRIP_CLASS}+|{_STRIP_CLASS}+\z", ""
     )
 
 
@@ -55,7 +55,7 @@ def split_lines(content: Column | str) -> Column:
     ``'a\\n\\nb\\n'`` gives ``['a', '', 'b']`` and ``''`` gives ``[]``.
     """
     content = _col(content)
-    body = F.regexp_replace(content, r"(\r\n|\r|\n)$", "")
+    body = F.regexp_replace(content, r"(\r\n|\r|\n)\z", "")
     return F.when(content == "", F.array().cast("array<string>")).otherwise(
         F.split(body, r"\r\n|\r|\n", -1)
     )

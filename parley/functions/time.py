@@ -13,7 +13,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Digits with an optional fraction of one to six digits.
-EPOCH_PATTERN = r"^[0-9]+(\.[0-9]{1,6})?$"
+EPOCH_PATTERN = r"^[0-9]+(\.[0-9]{1,6})?\z"
 
 # Largest second we turn into a time: 9999-12-31 23:59:59 UTC.
 MAX_EPOCH_SECONDS = 253402300799
