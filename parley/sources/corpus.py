@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from parley.functions.text import split_lines
 from parley.schema import require_columns
+from parley.sources.paths import relative_path
 
 CORPUS_PREFIX = "training_data/"
 
@@ -20,16 +21,11 @@ CORPUS_PREFIX = "training_data/"
 def read_corpus_dir(spark: SparkSession, root: str) -> DataFrame:
     """``(path, content)`` of every file under ``root``, with paths as ``training_data/…``.
 
-    Each file is read whole by one task; ``root`` is the folder holding the
-    language folders.
+    ``root`` is the folder holding the language folders; each file is read
+    whole by one task.
     """
-    base = root.rstrip("/")
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(base)
-    rel = F.regexp_extract(
-        F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B"))),
-        r"^.*?/" + base.split("/")[-1].replace(".", r"\.") + r"/(.*)$",
-        1,
-    )
+    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    rel = relative_path(F.col("_metadata.file_path"), root.rstrip("/") + "/.")
     return files.select(F.concat(F.lit(CORPUS_PREFIX), rel).alias("path"), F.col("value").alias("content"))
 
 
