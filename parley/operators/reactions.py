@@ -237,3 +237,19 @@ UNKNOWN_USERS_SQL = (
     "FROM chat_events e, UNNEST(e.reactions) AS t(r), UNNEST(r.users) AS u(reactor) "
     "WHERE u.reactor IS NOT NULL GROUP BY 1) x WHERE id NOT IN (SELECT id FROM chat_users WHERE id IS NOT NULL)"
 )
+
+
+def reaction_components(edges: DataFrame) -> DataFrame:
+    """Groups of people linked by reactions in either direction: ``(user, component, size)``."""
+    from parley.operators.graph import connected_components
+
+    links = edges.select(F.col("reactor").alias("a"), F.col("reactee").alias("b"))
+    return connected_components(links).select(F.col("id").alias("user"), "component", "size")
+
+
+def reaction_pagerank(edges: DataFrame) -> DataFrame:
+    """PageRank of the who-reacts-to-whom graph, edges pointing from reactor to author."""
+    from parley.operators.graph import pagerank
+
+    directed = edges.select(F.col("reactor").alias("src"), F.col("reactee").alias("dst"))
+    return pagerank(directed).select(F.col("id").alias("user"), "score")

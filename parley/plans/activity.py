@@ -175,3 +175,11 @@ def approx_active_users_by_hour(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_monthly_active_users(spark: SparkSession, root: str) -> DataFrame:
     return act.approx_monthly_active_users(read_events(spark, root))
+
+
+def reaction_components(spark: SparkSession, root: str) -> DataFrame:
+    return reactions.reaction_components(_edges(spark, root))
+
+
+def reaction_pagerank(spark: SparkSession, root: str) -> DataFrame:
+    return reactions.reaction_pagerank(_edges(spark, root))

@@ -63,7 +63,7 @@ def classify_paths(files: DataFrame) -> DataFrame:
         .when(in_drop & (n == 3) & (parts[2] == "channels.json"), F.lit(CHANNELS_FILE))
         .otherwise(F.lit(OTHER))
     )
-    return files.select(
+    return files.drop("drop", "kind", "file_channel", "file_date").select(
         "*",
         F.when(in_drop, parts[1]).alias("drop"),
         kind.alias("kind"),
@@ -80,7 +80,7 @@ def parsed_array(content: Column | str) -> Column:
 
 def with_document(files: DataFrame) -> DataFrame:
     """Add ``elements`` (the parsed array) and ``valid``."""
-    return files.withColumn("elements", parsed_array("content")).withColumn(
+    return files.drop("elements", "valid").withColumn("elements", parsed_array("content")).withColumn(
         "valid", F.col("elements").isNotNull()
     )
 
