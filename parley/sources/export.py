@@ -38,7 +38,7 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
     ``root`` is the ``exports`` folder); ``landed_at`` is the file's
     modification time.
     """
-    files = spark.read.option("wholetext", True).option("recursiveFileLookup", True).text(root)
+    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
     return files.select(
         relative_path(F.col("_metadata.file_path"), root).alias("path"),
         F.col("value").alias("content"),
