@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parley.plans.ingest import write_partitioned
 from parley.plans.report import day_summaries, report_from_summaries
@@ -71,6 +72,22 @@ def winning_files(files: DataFrame) -> Reload:
     return Reload(winners, meta.filter(~F.col("valid")).select("path", "landed_at"))
 
 
+def _ddl(data_type: T.DataType) -> str:
+    """A type in DDL with every field name quoted (names such as ``user`` are keywords)."""
+    if isinstance(data_type, T.StructType):
+        return "struct<" + ",".join(f"`{f.name}`:{_ddl(f.dataType)}" for f in data_type.fields) + ">"
+    if isinstance(data_type, T.ArrayType):
+        return f"array<{_ddl(data_type.elementType)}>"
+    if isinstance(data_type, T.MapType):
+        return f"map<{_ddl(data_type.keyType)},{_ddl(data_type.valueType)}>"
+    return data_type.simpleString()
+
+
+def _table_ddl(spark: SparkSession, schema: str) -> str:
+    parsed = spark.createDataFrame([], schema).schema
+    return ", ".join(f"`{f.name}` {_ddl(f.dataType)}" for f in parsed.fields)
+
+
 def _clear_partitions(spark: SparkSession, table_path: str, schema: str, days: list[tuple[str, str]]) -> None:
     """Empty the given (date, channel) partitions through a temporary external table.
 
@@ -83,12 +100,13 @@ def _clear_partitions(spark: SparkSession, table_path: str, schema: str, days: l
     name = f"parley_reload_{uuid.uuid4().hex}"
     location = table_path.replace("'", "\\'")
     spark.sql(
-        f"CREATE TABLE {name} ({schema}) USING parquet PARTITIONED BY (date, channel) LOCATION '{location}'"
+        f"CREATE TABLE {name} ({_table_ddl(spark, schema)}) USING parquet PARTITIONED BY (date, channel) "
+        f"LOCATION '{location}'"
     )
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        data_cols = [c.strip().split(" ")[0] for c in schema.split(",") if c.strip().split(" ")[0] not in ("date", "channel")]
-        empty = ", ".join(f"NULL AS {c}" for c in data_cols)
+        data_cols = [f.name for f in spark.createDataFrame([], schema).schema.fields if f.name not in ("date", "channel")]
+        empty = ", ".join(f"NULL AS `{c}`" for c in data_cols)
 
         def lit(v: str) -> str:
             return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
