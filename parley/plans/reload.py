@@ -184,10 +184,11 @@ def refresh_summaries(spark: SparkSession, table_path: str, summary_path: str, r
     """Recompute the day summaries of the replaced channel-days only.
 
     The replaced channel-days are few; joining them to the partitioned
-    table lets Spark prune the scan to those partitions.
+    table lets Spark prune the scan to those partitions (dynamic partition
+    pruning, once the replaced side is measured small enough to broadcast).
     """
     replaced = reload.winners.select("date", "channel")
-    fresh = day_summaries(read_merged(spark, table_path).join(F.broadcast(replaced), ["date", "channel"], "left_semi"))
+    fresh = day_summaries(read_merged(spark, table_path).join(replaced, ["date", "channel"], "left_semi"))
     write_partitioned(fresh, summary_path)
     # Channel-days emptied by the reload keep no summary rows.
     emptied = [(r["date"], r["channel"]) for r in reload.winners.filter(F.col("size") == 0).select("date", "channel").collect()]
