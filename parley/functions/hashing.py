@@ -10,13 +10,18 @@ tokens within a batch.  The model itself still uses ``HashingTF``.
 
 from __future__ import annotations
 
+import sys
 from collections import Counter
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Ship this module's code with the function, so executors need no installed copy.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 NUM_FEATURES = 1 << 18  # HashingTF's default number of buckets
 SEED = 42
 _MASK = 0xFFFFFFFF
