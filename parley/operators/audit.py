@@ -59,6 +59,10 @@ COLUMN_NULL_COUNTS_SQL = " UNION ALL ".join(
     "count(*) AS rows FROM chat_events"
     for c in EVENT_COLUMNS
 )
+DEDUPLICATE_EVENTS_SQL = (
+    "SELECT channel, date, ts, \"user\", subtype, text, reactions, thread_ts, client_msg_id, edited, bot_id, "
+    "count(*) AS copies FROM chat_events GROUP BY ALL"
+)
 SILENT_USERS_SQL = (
     "SELECT id, name, deleted FROM chat_users WHERE id NOT IN (SELECT user FROM chat_events "
     "WHERE (subtype IS NULL OR subtype = 'me_message') AND user IS NOT NULL) OR id IS NULL"
