@@ -295,3 +295,46 @@ def approx_monthly_active_users(events: DataFrame, rsd: float = 0.01) -> DataFra
         .groupBy("month")
         .agg(F.approx_count_distinct("user", rsd).cast("double").alias("users"))
     )
+
+
+def thread_activity(events: DataFrame) -> DataFrame:
+    """Per thread parent (channel, thread_ts): replies, distinct repliers, first and last reply time.
+
+    A reply is an event with a ``thread_ts`` different from its own ``ts``;
+    the parent itself (``ts == thread_ts``) is not counted.
+    """
+    require_columns(events, "channel", "thread_ts", "ts", "user")
+    replies = events.filter(
+        F.col("thread_ts").isNotNull() & ~F.col("ts").eqNullSafe(F.col("thread_ts"))
+    ).select("channel", "thread_ts", "user", epoch_micros("ts").alias("_us"))
+    return replies.groupBy("channel", "thread_ts").agg(
+        F.count(F.lit(1)).alias("replies"),
+        F.count_distinct("user").alias("repliers"),
+        F.timestamp_micros(F.min("_us")).alias("first_reply"),
+        F.timestamp_micros(F.max("_us")).alias("last_reply"),
+    )
+
+
+def edits_by_user(events: DataFrame) -> DataFrame:
+    """Per author: text messages, how many were edited, and the edited share."""
+    require_columns(events, "edited")
+    return (
+        text_messages(events)
+        .filter(F.col("user").isNotNull())
+        .groupBy("user")
+        .agg(F.count(F.lit(1)).alias("messages"), F.count_if(F.col("edited").isNotNull()).alias("edited"))
+        .withColumn("edited_share", F.col("edited") / F.col("messages"))
+    )
+
+
+THREAD_ACTIVITY_SQL = (
+    "SELECT channel, thread_ts, count(*) AS replies, count(DISTINCT user) AS repliers, "
+    "make_timestamp(min(us)) AS first_reply, make_timestamp(max(us)) AS last_reply FROM (SELECT channel, thread_ts, user, "
+    f"{SECS} * 1000000 + TRY_CAST(CASE WHEN contains(ts, '.') THEN rpad(split_part(ts, '.', 2), 6, '0') "
+    "ELSE '0' END AS BIGINT) AS us FROM chat_events WHERE thread_ts IS NOT NULL AND ts IS DISTINCT FROM thread_ts) "
+    "GROUP BY channel, thread_ts"
+)
+EDITS_BY_USER_SQL = (
+    "SELECT user, count(*) AS messages, count(edited) AS edited, count(edited) / count(*) AS edited_share "
+    f"FROM chat_events WHERE {MESSAGE} AND user IS NOT NULL GROUP BY user"
+)

@@ -183,3 +183,11 @@ def reaction_components(spark: SparkSession, root: str) -> DataFrame:
 
 def reaction_pagerank(spark: SparkSession, root: str) -> DataFrame:
     return reactions.reaction_pagerank(_edges(spark, root))
+
+
+def thread_activity(spark: SparkSession, root: str) -> DataFrame:
+    return act.thread_activity(read_events(spark, root))
+
+
+def edits_by_user(spark: SparkSession, root: str) -> DataFrame:
+    return act.edits_by_user(read_events(spark, root))
