@@ -78,8 +78,7 @@ def train_and_save(lines: DataFrame, model_path: str, overwrite: bool = False) -
     """Fit the classifier on ``lines``, save it, and return its per-class summary."""
     model = clf.train(lines)
     clf.save(model, model_path, overwrite=overwrite)
-    labelled, weights = _labelled_weights(lines, model.labels)
-    return clf.class_summary(labelled, weights, model.labels)
+    return clf.fitted_summary(model, lines)
 
 
 def train_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:

@@ -67,10 +67,15 @@ def test_parameter_tables_equal_the_model(spark, tiny):
         assert r["idf"] == pytest.approx(idf_vec[r["bucket"]], abs=1e-12)
     assert idf_vec[12345] == pytest.approx(math.log(len(LINES) + 1))
     summary = clf.class_summary(labelled, weights, model.labels)
+    fitted = {r["label"]: r for r in clf.fitted_summary(model, lines).collect()}
     pi = nb.pi.toArray()
     for r in summary.collect():
         assert r["log_prior"] == pytest.approx(pi[r["label"]], abs=1e-12)
         assert r["theta_default"] == pytest.approx(math.log(1 / (r["weight_total"] + 262144)), abs=1e-12)
+        f = fitted[r["label"]]
+        assert (f["language"], f["lines"]) == (r["language"], r["lines"])
+        assert f["weight_total"] == pytest.approx(r["weight_total"], rel=1e-12)
+        assert f["log_prior"] == pytest.approx(r["log_prior"], abs=1e-12)
 
 
 def test_save_refuses_overwrite_and_loads_back(spark, tiny, tmp_out):
