@@ -50,6 +50,21 @@ def with_user_name(df: DataFrame, users: DataFrame, key: str, name: str = "name"
     return df.join(names, F.col(key) == F.col("_id"), "inner").drop("_id")
 
 
+def top_k(df: DataFrame, keys: Sequence[str], k: int = 20, count: str = "count") -> DataFrame:
+    """The ``k`` rows with the largest ``count``, ties broken by ``keys`` (a top-k, not a sort)."""
+    return df.orderBy(F.desc(count), *keys).limit(k)
+
+
+def chronological(df: DataFrame, key: str) -> DataFrame:
+    """Ascending by a time key, the null key first."""
+    return df.orderBy(F.asc_nulls_first(key))
+
+
+def ratio(numerator: str, denominator: str) -> F.Column:
+    """True division of two counts; null when the denominator is 0."""
+    return F.try_divide(F.col(numerator), F.col(denominator))
+
+
 def table_counts(events: DataFrame, users: DataFrame, channels: DataFrame) -> DataFrame:
     """Row totals of the loaded tables: ``(table_name, count)``."""
 
@@ -127,7 +142,7 @@ def events_per_user_by_hour(events: DataFrame) -> DataFrame:
             F.count_distinct("user").alias("active_users"),
             F.count(F.lit(1)).alias("events"),
         )
-        .withColumn("events_per_user", F.col("events") / F.col("active_users"))
+        .withColumn("events_per_user", ratio("events", "active_users"))
         .orderBy("hour")
     )
 

@@ -9,8 +9,6 @@ plain aggregations, so they scale with the corpus like any other group-by.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.ml.feature import Tokenizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -115,7 +113,3 @@ def corpus_stats(corpus_files: DataFrame) -> DataFrame:
             F.sum("blank").cast("bigint").alias("blank_lines"),
         )
     )
-
-
-def default_idf(n_lines: int) -> float:
-    return math.log(n_lines + 1)

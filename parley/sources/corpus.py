@@ -29,6 +29,15 @@ def read_corpus_dir(spark: SparkSession, root: str) -> DataFrame:
     return files.select(F.concat(F.lit(CORPUS_PREFIX), rel).alias("path"), F.col("value").alias("content"))
 
 
+def union_corpora(corpora: dict[str, DataFrame], column: str = "value") -> DataFrame:
+    """Tag each language's lines with its name and concatenate them, duplicates kept."""
+    tagged = [df.select(F.lit(language).alias("language"), F.col(column).alias("value")) for language, df in corpora.items()]
+    out = tagged[0]
+    for df in tagged[1:]:
+        out = out.unionByName(df)
+    return out
+
+
 def corpus_files_kept(corpus_files: DataFrame, prefix: str = CORPUS_PREFIX) -> DataFrame:
     """Corpus files under ``prefix`` with a language folder, hidden names skipped."""
     require_columns(corpus_files, "path", "content")

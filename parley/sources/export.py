@@ -143,3 +143,19 @@ def user_rows(element: Column) -> list[Column]:
 
 def channel_rows(element: Column) -> list[Column]:
     return [field(element, "id").alias("id"), field(element, "name").alias("name")]
+
+
+def export_users(files: DataFrame) -> DataFrame:
+    """User rows of every valid ``users.json``: id, name, deleted, and the element as ``payload``."""
+    users = classify_paths(files).filter(F.col("kind") == USERS_FILE)
+    return elements(users, keep=("drop", "path")).select(
+        "drop", "path", *user_rows(F.col("element")), F.col("element").alias("payload")
+    )
+
+
+def export_channels(files: DataFrame) -> DataFrame:
+    """Channel rows of every valid ``channels.json``: id, name, and the element as ``payload``."""
+    channels = classify_paths(files).filter(F.col("kind") == CHANNELS_FILE)
+    return elements(channels, keep=("drop", "path")).select(
+        "drop", "path", *channel_rows(F.col("element")), F.col("element").alias("payload")
+    )

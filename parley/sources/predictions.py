@@ -13,6 +13,11 @@ from pyspark.sql import functions as F
 PREDICTION_SCHEMA = "language string, value string"
 
 
+def row_json(*cols: str) -> F.Column:
+    """One JSON object per row with the given columns."""
+    return F.to_json(F.struct(*cols))
+
+
 def write_predictions(predictions: DataFrame, path: str, mode: str = "errorifexists") -> None:
     predictions.select("language", "value").write.mode(mode).option("encoding", "UTF-8").json(path)
 

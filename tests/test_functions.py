@@ -136,3 +136,21 @@ def test_tokenizer_cases(spark):
 )
 def test_language_from_path(spark, path, language):
     assert one(spark, language_from_path, path) == language
+
+
+def test_small_helpers(spark):
+    from parley.operators.activity import chronological, top_k
+    from parley.sources.corpus import union_corpora
+    from parley.sources.predictions import row_json
+
+    df = spark.createDataFrame([("a", 2), ("b", 3), ("c", 3), ("d", 1)], "k string, count long")
+    assert [r["k"] for r in top_k(df, ["k"], 2).collect()] == ["b", "c"]
+    hours = spark.createDataFrame([(3,), (None,), (1,)], "hour int")
+    assert [r["hour"] for r in chronological(hours, "hour").collect()] == [None, 1, 3]
+    py = spark.createDataFrame([("x",), ("x",)], "value string")
+    sql = spark.createDataFrame([("y",)], "value string")
+    assert sorted(map(tuple, union_corpora({"python": py, "sql": sql}).collect())) == [("python", "x"), ("python", "x"), ("sql", "y")]
+    row = spark.createDataFrame([("sql", 'a "q" é\n<')], "language string, value string").select(row_json("language", "value")).first()[0]
+    import json
+
+    assert json.loads(row) == {"language": "sql", "value": 'a "q" é\n<'}
