@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.time import epoch_micros, event_time, hour_of_day, month_start, utc_day
@@ -353,3 +353,54 @@ EDITS_BY_USER_SQL = (
     "SELECT user, count(*) AS messages, count(edited) AS edited, count(edited) / count(*) AS edited_share "
     f"FROM chat_events WHERE {MESSAGE} AND user IS NOT NULL GROUP BY user"
 )
+
+
+def bot_activity(events: DataFrame) -> DataFrame:
+    """Posts per integration (``bot_id``) and channel, with their share of the channel's events.
+
+    Events are counted once per (channel, bot_id), nulls included; the
+    channel total is a window sum over those few aggregated rows.
+    """
+    require_columns(events, "bot_id", "channel")
+    per_bot = events.groupBy("channel", "bot_id").agg(F.count(F.lit(1)).alias("posts"))
+    total = F.sum("posts").over(Window.partitionBy("channel"))
+    return (
+        per_bot.withColumn("share", F.col("posts") / total)
+        .filter(F.col("bot_id").isNotNull())
+        .select("bot_id", "channel", "posts", "share")
+    )
+
+
+def channel_member_activity(events: DataFrame, channels: DataFrame) -> DataFrame:
+    """Per listed channel: members, members who wrote a text message there, and silent members."""
+    require_columns(channels, "name", "members")
+    members = channels.select(
+        F.col("name").alias("channel"), F.explode_outer(F.array_distinct("members")).alias("user")
+    )
+    writers = (
+        text_messages(events)
+        .filter(F.col("user").isNotNull())
+        .select("channel", "user")
+        .distinct()
+        .withColumn("wrote", F.lit(True))
+    )
+    joined = members.join(writers, ["channel", "user"], "left")
+    return joined.groupBy("channel").agg(
+        F.count("user").alias("members"),
+        F.count_if(F.col("wrote").isNotNull()).alias("active_members"),
+        F.count_if(F.col("user").isNotNull() & F.col("wrote").isNull()).alias("silent_members"),
+    )
+
+
+BOT_ACTIVITY_SQL = (
+    "SELECT bot_id, channel, posts, share FROM (SELECT channel, bot_id, count(*) AS posts, "
+    "count(*) / sum(count(*)) OVER (PARTITION BY channel) AS share FROM chat_events GROUP BY 1, 2) "
+    "WHERE bot_id IS NOT NULL"
+)
+CHANNEL_MEMBER_ACTIVITY_SQL = (
+    "SELECT m.channel, count(m.user) AS members, count(w.user) AS active_members, "
+    "count(m.user) - count(w.user) AS silent_members FROM (SELECT name AS channel, "
+    "unnest(CASE WHEN len(list_distinct(members)) = 0 OR members IS NULL THEN [NULL] ELSE list_distinct(members) END) AS user "
+    "FROM chat_channels) m LEFT JOIN (SELECT DISTINCT channel, user FROM chat_events "
+    f"WHERE {MESSAGE} AND user IS NOT NULL) w ON m.channel = w.channel AND m.user = w.user GROUP BY m.channel"
+)

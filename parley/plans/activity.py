@@ -191,3 +191,11 @@ def thread_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def edits_by_user(spark: SparkSession, root: str) -> DataFrame:
     return act.edits_by_user(read_events(spark, root))
+
+
+def bot_activity(spark: SparkSession, root: str) -> DataFrame:
+    return act.bot_activity(read_events(spark, root))
+
+
+def channel_member_activity(spark: SparkSession, root: str) -> DataFrame:
+    return act.channel_member_activity(read_events(spark, root), read_channels(spark, root))
