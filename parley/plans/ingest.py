@@ -86,17 +86,29 @@ def ingest_export(spark: SparkSession, root: str, dst: str | None = None) -> Dat
 def infer_schema_of(files: DataFrame) -> DataFrame:
     """``(field, occurrences, data_type)`` over all elements of valid day files.
 
-    ``data_type`` is the merged type of the field's non-null values as
-    Spark's variant schema inference names it; ``channel`` and ``date``,
+    ``data_type`` merges the types of the field's non-null values the way
+    Spark's variant schema inference does, spelled as a table column type
+    (``STRUCT<…>`` for objects).  Scalars of conflicting types (a ``ts`` that
+    is text in some files and a number in others) widen to ``STRING``;
+    conflicting nested values stay ``VARIANT``.  ``channel`` and ``date``,
     which the load adds, count every element.
     """
     els = ex.elements(ex.classify_paths(files).filter(F.col("kind") == ex.DAY))
     pairs = els.select(
         F.explode(F.try_variant_get("element", "$", "map<string,variant>")).alias("field", "value")
     ).filter(~F.col("field").isin("channel", "date"))
+    value_type = F.schema_of_variant("value")
+    nested = value_type.startswith("OBJECT") | value_type.startswith("ARRAY")
     fields = pairs.groupBy("field").agg(
         F.count(F.lit(1)).alias("occurrences"),
-        F.schema_of_variant_agg(F.when(~F.is_variant_null("value"), F.col("value"))).alias("data_type"),
+        F.schema_of_variant_agg(F.when(~F.is_variant_null("value"), F.col("value"))).alias("merged"),
+        F.count_if(nested).alias("nested_values"),
+    )
+    widened = F.when((F.col("merged") == "VARIANT") & (F.col("nested_values") == 0), F.lit("STRING")).otherwise(
+        F.col("merged")
+    )
+    fields = fields.select(
+        "field", "occurrences", F.regexp_replace(widened, r"\bOBJECT<", "STRUCT<").alias("data_type")
     )
     added = els.agg(F.count(F.lit(1)).alias("occurrences")).select(
         F.explode(F.array(F.lit("channel"), F.lit("date"))).alias("field"),

@@ -133,8 +133,10 @@ def reload_days(files: DataFrame, table_path: str, malformed_path: str | None =
     reload.winners.persist()
     try:
         new_rows = ex.day_events(files.join(reload.winners.select("path"), "path", "left_semi"))
-        new_rows = new_rows.withColumn("source", F.col("path")).select(*MERGED_COLUMNS)
+        # Parsed once: the write counts rows per partition before writing them.
+        new_rows = new_rows.withColumn("source", F.col("path")).select(*MERGED_COLUMNS).persist()
         write_partitioned(new_rows, table_path)
+        new_rows.unpersist()
         # Channel-days replaced by an empty array: metadata rows only, few per drop.
         emptied = [(r["date"], r["channel"]) for r in reload.winners.filter(F.col("size") == 0).select("date", "channel").collect()]
         _clear_partitions(spark, table_path, MERGED_SCHEMA, emptied)

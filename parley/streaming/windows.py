@@ -78,7 +78,7 @@ def _windows_sink(out: str, state: str, delay_us: int):
                 marks.append((g["landed_us"], None if before is None else before - delay_us))
                 last_max = _max(last_max, g["mx"])
             mark_df = spark.createDataFrame(marks, "landed_us bigint, watermark_us bigint")
-            kept = els.join(F.broadcast(mark_df), "landed_us").filter(
+            kept = els.join(mark_df, "landed_us").filter(
                 F.col("watermark_us").isNull() | (F.col("event_us") >= F.col("watermark_us"))
             )
             fresh = kept.groupBy("channel", (F.floor(F.col("event_us") / HOUR_US) * HOUR_US).alias("window_us")).count()
