@@ -1,8 +1,8 @@
 """Merging new export drops into loaded tables.
 
-``reload_days`` replaces whole channel-days of a date- and channel-
-partitioned events table with the latest valid day file of each channel-day
-in the new drops, touching no other partition.  ``upsert_users`` merges the
+``reload_days`` replaces whole channel-days of a date-partitioned events
+table with the latest valid day file of each channel-day in the new drops,
+rewriting only the dates concerned.  ``upsert_users`` merges the
 drops' user lists by id.  ``refresh_report`` keeps per-channel-day summaries
 next to the events table and re-derives the workspace report after updating
 only the summaries of replaced channel-days.
@@ -25,15 +25,15 @@ from parley.sources import export as ex
 from parley.sources.tables import read_events, read_table, read_users
 
 HISTORY = "history"
-# Merged events table: the event columns plus ``source``, partitioned by date, channel.
-MERGED_COLUMNS = tuple(c for c in EVENT_COLUMNS if c not in ("date", "channel")) + ("source", "date", "channel")
+# Merged events table: the event columns plus ``source``, partitioned by date.
+MERGED_COLUMNS = ("channel",) + tuple(c for c in EVENT_COLUMNS if c not in ("date", "channel")) + ("source", "date")
 MERGED_SCHEMA = (
-    "ts string, user string, subtype string, text string, "
+    "channel string, ts string, user string, subtype string, text string, "
     "reactions array<struct<name:string,users:array<string>,count:bigint>>, thread_ts string, "
-    "client_msg_id string, edited struct<user:string,ts:string>, bot_id string, source string, "
-    "date string, channel string"
+    "client_msg_id string, edited struct<user:string,ts:string>, bot_id string, source string, date string"
 )
-SUMMARY_SCHEMA = "metric string, key string, count bigint, date string, channel string"
+SUMMARY_SCHEMA = "channel string, metric string, key string, count bigint, date string"
+BY_DATE = ("date",)
 
 
 @dataclass
@@ -44,7 +44,7 @@ class Reload:
 
 def load_history(events: DataFrame, path: str) -> None:
     """Create the merged events table from already loaded events (``source`` = history)."""
-    write_partitioned(events.withColumn("source", F.lit(HISTORY)).select(*MERGED_COLUMNS), path)
+    write_partitioned(events.withColumn("source", F.lit(HISTORY)).select(*MERGED_COLUMNS), path, by=BY_DATE)
 
 
 def read_merged(spark: SparkSession, path: str) -> DataFrame:
@@ -83,63 +83,71 @@ def _ddl(data_type: T.DataType) -> str:
     return data_type.simpleString()
 
 
-def _table_ddl(spark: SparkSession, schema: str) -> str:
-    parsed = spark.createDataFrame([], schema).schema
-    return ", ".join(f"`{f.name}` {_ddl(f.dataType)}" for f in parsed.fields)
-
-
-def _clear_partitions(spark: SparkSession, table_path: str, schema: str, days: list[tuple[str, str]]) -> None:
-    """Empty the given (date, channel) partitions through a temporary external table.
+def _clear_dates(spark: SparkSession, table_path: str, schema: str, dates: list[str]) -> None:
+    """Empty the given date partitions through a temporary external table.
 
     A static ``INSERT OVERWRITE … PARTITION`` of no rows is how Spark replaces
     a partition with nothing; dynamic overwrite cannot, since it only
     replaces partitions it writes rows to.
     """
-    if not days:
+    if not dates:
         return
+    fields = spark.createDataFrame([], schema).schema.fields
+    columns = ", ".join(f"`{f.name}` {_ddl(f.dataType)}" for f in fields)
     name = f"parley_reload_{uuid.uuid4().hex}"
-    location = table_path.replace("'", "\\'")
-    spark.sql(
-        f"CREATE TABLE {name} ({_table_ddl(spark, schema)}) USING parquet PARTITIONED BY (date, channel) "
-        f"LOCATION '{location}'"
-    )
+    location = table_path.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet PARTITIONED BY (date) LOCATION '{location}'")
     try:
         spark.sql(f"ALTER TABLE {name} RECOVER PARTITIONS")
-        data_cols = [f.name for f in spark.createDataFrame([], schema).schema.fields if f.name not in ("date", "channel")]
-        empty = ", ".join(f"NULL AS `{c}`" for c in data_cols)
-
-        def lit(v: str) -> str:
-            return "'" + v.replace("\\", "\\\\").replace("'", "\\'") + "'"
-
-        for date, channel in days:
+        empty = ", ".join(f"NULL AS `{f.name}`" for f in fields if f.name != "date")
+        for date in dates:
+            literal = "'" + date.replace("\\", "\\\\").replace("'", "\\'") + "'"
             spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (date={lit(date)}, channel={lit(channel)}) "
+                f"INSERT OVERWRITE TABLE {name} PARTITION (date={literal}) "
                 f"SELECT {empty} FROM VALUES (1) AS t(x) WHERE false"
             )
     finally:
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
-def reload_days(files: DataFrame, table_path: str, malformed_path: str | None = None) -> Reload:
+def replace_channel_days(
+    spark: SparkSession, table_path: str, schema: str, new_rows: DataFrame, replaced: DataFrame, stage: str
+) -> None:
+    """Replace the ``replaced`` (date, channel) rows of a date-partitioned table by ``new_rows``.
+
+    Only the dates holding a replaced channel-day are rewritten: their other
+    channels' rows are carried over unchanged, staged under ``stage`` (the
+    table cannot be overwritten while it is read), and written back with
+    dynamic partition overwrite.  Every other date partition is untouched.
+    A date left with no rows is emptied.
+    """
+    table = spark.read.schema(schema).parquet(table_path)
+    dates = replaced.select("date").distinct()
+    carried = table.join(dates, "date", "left_semi").join(replaced.select("date", "channel"), ["date", "channel"], "left_anti")
+    carried.select(*table.columns).unionByName(new_rows.select(*table.columns)).write.parquet(stage)
+    staged = spark.read.schema(schema).parquet(stage)
+    write_partitioned(staged, table_path, by=BY_DATE)
+    # Dates whose every channel-day was replaced by an empty file: a few rows of metadata.
+    emptied = [r["date"] for r in dates.join(staged.select("date").distinct(), "date", "left_anti").collect()]
+    _clear_dates(spark, table_path, schema, emptied)
+
+
+def reload_days(files: DataFrame, table_path: str, malformed_path: str | None = None, stage: str | None = None) -> Reload:
     """Replace every channel-day carried by ``files`` in the merged events table.
 
-    Only partitions of replaced channel-days are written (dynamic partition
-    overwrite); a channel-day whose winning file is an empty array is
-    emptied.  Malformed day files are skipped and, with ``malformed_path``,
-    listed there.
+    The latest valid day file of a channel-day replaces all of its rows; an
+    empty array empties it.  Malformed day files are skipped and, with
+    ``malformed_path``, listed there.
     """
     spark = files.sparkSession
     reload = winning_files(files)
     reload.winners.persist()
     try:
         new_rows = ex.day_events(files.join(reload.winners.select("path"), "path", "left_semi"))
-        # Parsed once: the write counts rows per partition before writing them.
-        new_rows = new_rows.withColumn("source", F.col("path")).select(*MERGED_COLUMNS).persist()
-        write_partitioned(new_rows, table_path)
-        new_rows.unpersist()
-        # Channel-days replaced by an empty array: metadata rows only, few per drop.
-        emptied = [(r["date"], r["channel"]) for r in reload.winners.filter(F.col("size") == 0).select("date", "channel").collect()]
-        _clear_partitions(spark, table_path, MERGED_SCHEMA, emptied)
+        new_rows = new_rows.withColumn("source", F.col("path")).select(*MERGED_COLUMNS)
+        replace_channel_days(
+            spark, table_path, MERGED_SCHEMA, new_rows, reload.winners, stage or scratch_path(spark, "reload-stage")
+        )
         if malformed_path:
             reload.malformed.write.mode("overwrite").parquet(malformed_path)
     finally:
@@ -148,7 +156,7 @@ def reload_days(files: DataFrame, table_path: str, malformed_path: str | None =
 
 
 def reload_export_days(spark: SparkSession, root: str, dst: str | None = None) -> DataFrame:
-    """Load the history into a partitioned table, reload the drops' channel-days, read the result."""
+    """Load the history into a date-partitioned table, reload the drops' channel-days, read the result."""
     dst = dst or scratch_path(spark, "events")
     load_history(read_events(spark, root), dst)
     reload_days(read_table(spark, root, "export_files"), dst, malformed_path=dst + "_malformed")
@@ -185,16 +193,15 @@ def upsert_users_from_export(spark: SparkSession, root: str, dst: str | None = N
 def refresh_summaries(spark: SparkSession, table_path: str, summary_path: str, reload: Reload) -> None:
     """Recompute the day summaries of the replaced channel-days only.
 
-    The replaced channel-days are few; joining them to the partitioned
-    table lets Spark prune the scan to those partitions (dynamic partition
-    pruning, once the replaced side is measured small enough to broadcast).
+    The replaced channel-days are read back from the events table (the
+    semi-join on date lets Spark prune the scan to those partitions) and their
+    summaries replace the old ones; other channel-days keep theirs.
     """
     replaced = reload.winners.select("date", "channel")
-    fresh = day_summaries(read_merged(spark, table_path).join(replaced, ["date", "channel"], "left_semi"))
-    write_partitioned(fresh, summary_path)
-    # Channel-days emptied by the reload keep no summary rows.
-    emptied = [(r["date"], r["channel"]) for r in reload.winners.filter(F.col("size") == 0).select("date", "channel").collect()]
-    _clear_partitions(spark, summary_path, SUMMARY_SCHEMA, emptied)
+    events = read_merged(spark, table_path).join(replaced, ["date", "channel"], "left_semi")
+    replace_channel_days(
+        spark, summary_path, SUMMARY_SCHEMA, day_summaries(events), replaced, scratch_path(spark, "summary-stage")
+    )
 
 
 def refresh_report_after_reload(spark: SparkSession, root: str, dst: str | None = None) -> DataFrame:
@@ -203,9 +210,11 @@ def refresh_report_after_reload(spark: SparkSession, root: str, dst: str | None
     events_path, summary_path = f"{base}/events", f"{base}/day_summaries"
     history = read_events(spark, root)
     load_history(history, events_path)
-    write_partitioned(day_summaries(history), summary_path)
-    reload = reload_days(read_table(spark, root, "export_files"), events_path)
+    write_partitioned(day_summaries(history), summary_path, by=BY_DATE)
+    reload = reload_days(read_table(spark, root, "export_files"), events_path, stage=f"{base}/stage-events")
+    reload.winners.persist()
     refresh_summaries(spark, events_path, summary_path, reload)
+    reload.winners.unpersist()
     summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
     report = report_from_summaries(summaries, read_users(spark, root))
     report.coalesce(1).write.mode("overwrite").parquet(f"{base}/report")

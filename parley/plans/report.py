@@ -142,7 +142,7 @@ def day_summaries(events: DataFrame) -> DataFrame:
     ).filter(F.col("m").isNotNull())
     return rows.groupBy("date", "channel", F.col("m.metric").alias("metric"), F.col("m.key").alias("key")).agg(
         F.count(F.lit(1)).alias("count")
-    ).select("metric", "key", "count", "date", "channel")
+    ).select("channel", "metric", "key", "count", "date")
 
 
 def report_from_summaries(summaries: DataFrame, users: DataFrame) -> DataFrame:

@@ -95,6 +95,7 @@ def history(spark):
         ("general", "2019-01-01", "1546336800.000200", "U1", None, "old a"),
         ("general", "2019-01-02", "1546423200.000000", "U2", None, "kept"),
         ("dev", "2019-01-01", "1546336900.000000", "U3", None, "emptied"),
+        ("dev", "2019-01-04", "1546596000.000000", "U3", None, "whole day emptied"),
     ]
     df = spark.createDataFrame(rows, "channel string, date string, ts string, user string, subtype string, text string")
     df = df.withColumn("reactions", F.lit(None).cast("array<struct<name:string,users:array<string>,count:bigint>>"))
@@ -111,6 +112,7 @@ def test_reload_replaces_only_carried_channel_days(spark, tmp_out, history):
             ("exports/b/general/2019-01-01.json", json.dumps([{"user": "U8", "text": "new"}]), t1),
             ("exports/b/dev/2019-01-01.json", "[]", t1),
             ("exports/b/dev/2019-01-03.json", "[truncated", t1),
+            ("exports/b/dev/2019-01-04.json", "[]", t1),
         ],
         "path string, content string, landed_at timestamp",
     )
@@ -123,7 +125,10 @@ def test_reload_replaces_only_carried_channel_days(spark, tmp_out, history):
         ("general", "2019-01-02", "kept", "history"),
     ]
     assert [r["path"] for r in spark.read.parquet(path + "_bad").collect()] == ["exports/b/dev/2019-01-03.json"]
-    assert result.winners.count() == 2
+    assert result.winners.count() == 3
+    assert not os.path.exists(os.path.join(path, "date=2019-01-04")) or not any(
+        f.endswith(".parquet") for f in os.listdir(os.path.join(path, "date=2019-01-04"))
+    )
 
 
 def test_refreshed_summaries_equal_a_full_recomputation(spark, tmp_out, history):
@@ -134,7 +139,7 @@ def test_refreshed_summaries_equal_a_full_recomputation(spark, tmp_out, history)
     users = spark.createDataFrame([("U1", "ana", False), ("U2", "bo", False)], "id string, name string, deleted boolean")
     events_path, summary_path = os.path.join(tmp_out, "e"), os.path.join(tmp_out, "s")
     load_history(history, events_path)
-    write_partitioned(day_summaries(history), summary_path)
+    write_partitioned(day_summaries(history), summary_path, by=("date",))
     from parley.plans.reload import SUMMARY_SCHEMA, refresh_summaries
 
     refresh_summaries(spark, events_path, summary_path, reload_days(files, events_path))
