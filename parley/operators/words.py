@@ -46,8 +46,12 @@ def top_words_by_channel(events: DataFrame, k: int = 10) -> DataFrame:
 def approx_top_words(events: DataFrame, k: int = 20, max_items_tracked: int = 200_000) -> DataFrame:
     """Approximate ``k`` most frequent words in one pass of fixed-size sketches.
 
-    Uses the frequent-items sketch behind ``approx_top_k``; counts are exact
-    while the distinct words of a partition fit in ``max_items_tracked``.
+    Uses the frequent-items sketch behind ``approx_top_k``: each task keeps at
+    most ``max_items_tracked`` words, and the sketches merge.  Counts are exact
+    while the distinct words fit; beyond that a count is off by at most about
+    ``3.5 / 2^ceil(log2(max_items_tracked / 0.75))`` of all words (about
+    7e-6 of the total with the default), far below 1% of any word among the
+    top twenty of natural text.
     """
     top = words(events).agg(
         F.expr(f"approx_top_k(word, {int(k)}, {int(max_items_tracked)})").alias("top")

@@ -7,7 +7,6 @@ import os
 
 import pytest
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import functions as F
 
 from parley.operators import classifier as clf
 from parley.operators import corpus as cp
