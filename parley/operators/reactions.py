@@ -178,7 +178,12 @@ def unknown_users(events: DataFrame, users: DataFrame) -> DataFrame:
     )
     reactors = (
         events.filter(F.col("reactions").isNotNull())
-        .select(F.explode(F.flatten(F.col("reactions.users"))).alias("id"))
+        # A null users list must not hide the other lists of the row from flatten.
+        .select(
+            F.explode(
+                F.flatten(F.transform("reactions.users", lambda u: F.coalesce(u, F.array().cast("array<string>"))))
+            ).alias("id")
+        )
         .filter(F.col("id").isNotNull())
         .groupBy("id")
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -77,3 +77,16 @@ def test_channel_and_date_come_from_the_path(loaded):
     events, _, _ = loaded
     assert events.filter(F.col("channel") == "overwritten").count() == 0
     assert {r["date"] for r in events.select("date").distinct().collect()} == {"2018-12-31", "2019-01-01"}
+
+
+def test_unknown_users_with_null_lists(spark):
+    from parley.operators.reactions import unknown_users
+
+    # Made-up rows: one reaction has a null users list, another a null element.
+    events = spark.createDataFrame(
+        [("U1", [("joy", None, 1), ("+1", ["U7", None, "U1"], 2), None])],
+        "user string, reactions array<struct<name:string,users:array<string>,count:bigint>>",
+    )
+    users = spark.createDataFrame([("U1",)], "id string")
+    got = sorted(map(tuple, unknown_users(events, users).collect()))
+    assert got == [("U7", "reactor", 1)]
