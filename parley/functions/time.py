@@ -44,9 +44,18 @@ def event_time(ts: Column | str) -> Column:
     return F.timestamp_micros(epoch_micros(ts))
 
 
-def hour_of_day(ts: Column | str) -> Column:
-    """UTC hour of day, 0-23, as int; null without a time."""
-    return F.floor(F.pmod(epoch_seconds(ts), F.lit(86400)) / 3600).cast("int")
+def local_time(ts: Column | str, tz: str) -> Column:
+    """The event time as a zone-free timestamp on the wall clock of ``tz``."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    utc_wall_clock = F.timestamp_add("MICROSECOND", epoch_micros(ts), epoch)
+    return F.convert_timezone(F.lit("UTC"), F.lit(tz), utc_wall_clock)
+
+
+def hour_of_day(ts: Column | str, tz: str = "UTC") -> Column:
+    """Hour of day, 0-23, as int (UTC unless ``tz`` names a zone); null without a time."""
+    if tz == "UTC":
+        return F.floor(F.pmod(epoch_seconds(ts), F.lit(86400)) / 3600).cast("int")
+    return F.hour(local_time(ts, tz))
 
 
 def utc_day(ts: Column | str) -> Column:
@@ -54,6 +63,8 @@ def utc_day(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(epoch_seconds(ts) / 86400).cast("int"))
 
 
-def month_start(ts: Column | str) -> Column:
-    """First day of the UTC calendar month of the event time, as a date."""
-    return F.trunc(utc_day(ts), "month")
+def month_start(ts: Column | str, tz: str = "UTC") -> Column:
+    """First day of the calendar month of the event time (UTC unless ``tz``), as a date."""
+    if tz == "UTC":
+        return F.trunc(utc_day(ts), "month")
+    return F.trunc(F.to_date(local_time(ts, tz)), "month")

@@ -98,44 +98,44 @@ def messages_by_user(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def events_by_hour(events: DataFrame) -> DataFrame:
+def events_by_hour(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """All events by UTC hour of day; rows without a time form the null hour."""
     return (
-        events.select(hour_of_day("ts").alias("hour"))
+        events.select(hour_of_day("ts", tz).alias("hour"))
         .groupBy("hour")
         .count()
         .orderBy(F.asc_nulls_first("hour"))
     )
 
 
-def user_events_by_hour(events: DataFrame) -> DataFrame:
+def user_events_by_hour(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Events that have an author, by UTC hour of day (null hour included)."""
-    return events_by_hour(user_events(events))
+    return events_by_hour(user_events(events), tz)
 
 
-def user_hours(events: DataFrame) -> DataFrame:
+def user_hours(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct ``(hour, user)`` presence pairs over events with an author."""
-    return user_events(events).select(hour_of_day("ts").alias("hour"), "user").distinct()
+    return user_events(events).select(hour_of_day("ts", tz).alias("hour"), "user").distinct()
 
 
-def active_users_by_hour(events: DataFrame) -> DataFrame:
+def active_users_by_hour(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct authors ever seen in each UTC hour of day (null hour included)."""
     return (
         user_events(events)
-        .groupBy(hour_of_day("ts").alias("hour"))
+        .groupBy(hour_of_day("ts", tz).alias("hour"))
         .agg(F.count_distinct("user").alias("count"))
         .orderBy(F.asc_nulls_first("hour"))
     )
 
 
-def events_per_user_by_hour(events: DataFrame) -> DataFrame:
+def events_per_user_by_hour(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Per UTC hour: distinct authors, their events, and events per author.
 
     One aggregation over one scan; rows without a time are left out.
     """
     return (
         user_events(events)
-        .select(hour_of_day("ts").alias("hour"), "user")
+        .select(hour_of_day("ts", tz).alias("hour"), "user")
         .filter(F.col("hour").isNotNull())
         .groupBy("hour")
         .agg(
@@ -147,10 +147,10 @@ def events_per_user_by_hour(events: DataFrame) -> DataFrame:
     )
 
 
-def events_by_month(events: DataFrame) -> DataFrame:
+def events_by_month(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """All events by first day of their UTC month; null month for no time."""
     return (
-        events.select(month_start("ts").alias("month"))
+        events.select(month_start("ts", tz).alias("month"))
         .groupBy("month")
         .count()
         .orderBy(F.asc_nulls_first("month"))
@@ -162,11 +162,11 @@ def events_by_date(events: DataFrame) -> DataFrame:
     return events.groupBy("date").count().orderBy("date")
 
 
-def monthly_active_users(events: DataFrame) -> DataFrame:
+def monthly_active_users(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Distinct authors and their events per UTC month, over rows with a time."""
     return (
         user_events(events)
-        .select(month_start("ts").alias("month"), "user")
+        .select(month_start("ts", tz).alias("month"), "user")
         .filter(F.col("month").isNotNull())
         .groupBy("month")
         .agg(F.count_distinct("user").alias("users"), F.count(F.lit(1)).alias("events"))
@@ -174,11 +174,11 @@ def monthly_active_users(events: DataFrame) -> DataFrame:
     )
 
 
-def messages_by_channel_month(events: DataFrame) -> DataFrame:
+def messages_by_channel_month(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Monthly text-message series per channel; gaps are not filled."""
     return (
         text_messages(events)
-        .groupBy("channel", month_start("ts").alias("month"))
+        .groupBy("channel", month_start("ts", tz).alias("month"))
         .count()
         .orderBy("channel", F.asc_nulls_first("month"))
     )
@@ -294,18 +294,18 @@ LATE_EVENTS_SQL = (
 )
 
 
-def approx_active_users_by_hour(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_active_users_by_hour(events: DataFrame, rsd: float = 0.01, tz: str = "UTC") -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per UTC hour (null hour included)."""
-    return user_events(events).groupBy(hour_of_day("ts").alias("hour")).agg(
+    return user_events(events).groupBy(hour_of_day("ts", tz).alias("hour")).agg(
         F.approx_count_distinct("user", rsd).cast("double").alias("users")
     )
 
 
-def approx_monthly_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_monthly_active_users(events: DataFrame, rsd: float = 0.01, tz: str = "UTC") -> DataFrame:
     """HyperLogLog++ estimate of distinct authors per UTC month, rows with a time only."""
     return (
         user_events(events)
-        .select(month_start("ts").alias("month"), "user")
+        .select(month_start("ts", tz).alias("month"), "user")
         .filter(F.col("month").isNotNull())
         .groupBy("month")
         .agg(F.approx_count_distinct("user", rsd).cast("double").alias("users"))

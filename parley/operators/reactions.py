@@ -146,11 +146,11 @@ def reaction_reciprocity(edges: DataFrame) -> DataFrame:
     )
 
 
-def reactions_by_month(events: DataFrame) -> DataFrame:
+def reactions_by_month(events: DataFrame, tz: str = "UTC") -> DataFrame:
     """Edges by UTC month of the reacted message (null month without a time)."""
     return (
         reaction_edges(events, keep=("ts",))
-        .groupBy(month_start("ts").alias("month"))
+        .groupBy(month_start("ts", tz).alias("month"))
         .count()
         .orderBy(F.asc_nulls_first("month"))
     )

@@ -90,3 +90,12 @@ def test_unknown_users_with_null_lists(spark):
     users = spark.createDataFrame([("U1",)], "id string")
     got = sorted(map(tuple, unknown_users(events, users).collect()))
     assert got == [("U7", "reactor", 1)]
+
+
+def test_local_time_zone_hours(loaded):
+    events, _, _ = loaded
+    # 2018-12-31 23:59:59.9999 UTC is 18:59 in New York; the session zone plays no part.
+    hours = dict(map(tuple, act.events_by_hour(events, tz="America/New_York").collect()))
+    assert hours == {None: 1, 5: 4, 6: 2, 18: 1}
+    months = {str(m) if m else None: c for m, c in act.events_by_month(events, tz="Asia/Tokyo").collect()}
+    assert months == {None: 1, "2018-12-01": 1, "2019-01-01": 6}
