@@ -3,21 +3,38 @@
 The feature tables restate, one row per line and hash bucket, what the MLlib
 stages of :mod:`parley.operators.classifier` compute inside vectors:
 tokens (``Tokenizer``), bucket counts (``HashingTF``), inverse document
-frequency (``IDF``) and the class log-likelihoods (``NaiveBayes``).  They are
-plain aggregations, so they scale with the corpus like any other group-by.
+frequency (``IDF``) and the class log-likelihoods (``NaiveBayes``).  Bucket
+counts come from ``HashingTF`` itself, unpacked from its sparse vectors on
+the JVM; the rest are plain aggregations, so they scale with the corpus like
+any other group-by.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.feature import Tokenizer
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.feature import HashingTF, Tokenizer
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parley.functions.hashing import NUM_FEATURES, term_counts
 from parley.functions.text import split_lines
 from parley.sources.corpus import corpus_files_kept
 
 
+NUM_FEATURES = 1 << 18  # HashingTF's default number of buckets
+
+# How an MLlib vector is stored: sparse (type 0) or dense (type 1).
+_VECTOR = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
+
+
+def vector_entries(vector: str) -> Column:
+    """``struct<indices, values, size>`` of an MLlib vector column, read on the JVM.
+
+    A dense vector (no indices) lists every position.
+    """
+    parsed = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _VECTOR)["v"]
+    indices = F.coalesce(parsed["indices"], F.sequence(F.lit(0), parsed["size"] - 1))
+    return F.struct(indices.alias("indices"), parsed["values"].alias("values"))
+
+
 def label_dictionary(lines: DataFrame) -> DataFrame:
     """Languages with at least one line, numbered densely from 0 in code-point order.
 
@@ -49,11 +66,14 @@ def corpus_tokens(lines: DataFrame) -> DataFrame:
 def term_frequencies(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """``(path, line_no, bucket, tf)`` for every bucket a line's tokens fall into.
 
-    Counts are made per row (no shuffle); lines without tokens give no rows.
+    Buckets and counts are ``HashingTF``'s own, taken per row from its sparse
+    vectors (no shuffle); lines without tokens give no rows.
     """
-    return tokenize(lines).select(
-        *keep, "path", "line_no", F.explode(term_counts("words")).alias("bucket", "tf")
-    )
+    hashed = HashingTF(inputCol="words", outputCol="_tf", numFeatures=NUM_FEATURES).transform(tokenize(lines))
+    entries = hashed.select(*keep, "path", "line_no", vector_entries("_tf").alias("e"))
+    return entries.select(
+        *keep, "path", "line_no", F.posexplode("e.indices").alias("_i", "bucket"), F.col("e.values").alias("_v")
+    ).select(*keep, "path", "line_no", "bucket", F.element_at("_v", F.col("_i") + 1).alias("tf"))
 
 
 def fit_idf(tf: DataFrame, n_lines: int) -> DataFrame:

@@ -10,7 +10,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 
-from parley.functions.hashing import bucket_of
+from murmur import bucket_of
 from parley.plans import classifier as jobs
 from parley.operators.snippets import code_snippets
 from parley.sources.tables import read_table

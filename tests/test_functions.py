@@ -15,7 +15,7 @@ from parley.functions import (
     strip_snippet,
     unescape_angles,
 )
-from parley.functions.hashing import bucket_of, murmur3_32
+from murmur import bucket_of, murmur3_32
 from parley.functions.paths import language_from_path
 from parley.operators.corpus import tokenize
 
@@ -153,3 +153,21 @@ def test_small_helpers(spark):
     import json
 
     assert json.loads(row) == {"language": "sql", "value": 'a "q" é\n<'}
+
+
+def test_term_frequencies_equal_the_hash_restatement(spark):
+    from collections import Counter
+
+    from parley.operators.corpus import term_frequencies, tokenize
+
+    # Made-up lines with repeated, empty, accented and long tokens.
+    values = ["a a  return", "", "   ", "é日本 x" * 3, "UPPER lower Upper", "x" * 50]
+    lines = spark.createDataFrame([("p", i + 1, v) for i, v in enumerate(values)], "path string, line_no int, value string")
+    got = Counter()
+    for r in term_frequencies(lines).collect():
+        got[(r["line_no"], r["bucket"])] += r["tf"]
+    want = Counter()
+    for r in tokenize(lines).collect():
+        for t in r["words"]:
+            want[(r["line_no"], bucket_of(t))] += 1.0
+    assert got == want
