@@ -258,3 +258,43 @@ def reaction_pagerank(edges: DataFrame) -> DataFrame:
 
     directed = edges.select(F.col("reactor").alias("src"), F.col("reactee").alias("dst"))
     return pagerank(directed).select(F.col("id").alias("user"), "score")
+
+
+# A user mention in message markup: <@U123> or <@U123|label>.
+MENTION_PATTERN = r"<@([A-Z0-9]+)(?:\|[^>]*)?>"
+
+
+def mentions_received(events: DataFrame, users: DataFrame) -> DataFrame:
+    """Mentions of each user id in any event text, with the name when the id is listed."""
+    require_columns(events, "text")
+    ids = events.filter(F.col("text").contains("<@")).select(
+        F.explode(F.regexp_extract_all("text", F.lit(MENTION_PATTERN), 1)).alias("user")
+    )
+    counts = ids.groupBy("user").agg(F.count(F.lit(1)).alias("mentions"))
+    names = users.select(F.col("id").alias("user"), "name")
+    return counts.join(names, "user", "left").select("user", "name", "mentions")
+
+
+def reaction_count_mismatches(events: DataFrame) -> DataFrame:
+    """Per emoji: reaction elements, and those whose reported count differs from their user list."""
+    require_columns(events, "reactions")
+    elements = events.filter(F.col("reactions").isNotNull()).select(F.explode("reactions").alias("r"))
+    listed = F.coalesce(F.size("r.users"), F.lit(0))
+    differs = ~F.col("r.count").eqNullSafe(listed.cast("bigint"))
+    return (
+        elements.filter(F.col("r.name").isNotNull())
+        .groupBy(F.col("r.name").alias("reaction"))
+        .agg(F.count(F.lit(1)).alias("elements"), F.count_if(differs).alias("mismatched"))
+    )
+
+
+MENTIONS_RECEIVED_SQL = (
+    "SELECT m.user, u.name, m.mentions FROM (SELECT user, count(*) AS mentions FROM (SELECT "
+    "unnest(regexp_extract_all(text, '<@([A-Z0-9]+)(?:\\|[^>]*)?>', 1)) AS user FROM chat_events "
+    "WHERE contains(text, '<@')) GROUP BY user) m LEFT JOIN chat_users u ON m.user = u.id"
+)
+REACTION_COUNT_MISMATCHES_SQL = (
+    "SELECT r.name AS reaction, count(*) AS elements, "
+    "count(*) FILTER (WHERE r.count IS DISTINCT FROM CAST(coalesce(len(r.users), 0) AS BIGINT)) AS mismatched "
+    "FROM chat_events e, UNNEST(e.reactions) AS t(r) WHERE r IS NOT NULL AND r.name IS NOT NULL GROUP BY r.name"
+)

@@ -199,3 +199,11 @@ def bot_activity(spark: SparkSession, root: str) -> DataFrame:
 
 def channel_member_activity(spark: SparkSession, root: str) -> DataFrame:
     return act.channel_member_activity(read_events(spark, root), read_channels(spark, root))
+
+
+def mentions_received(spark: SparkSession, root: str) -> DataFrame:
+    return reactions.mentions_received(read_events(spark, root), read_users(spark, root))
+
+
+def reaction_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    return reactions.reaction_count_mismatches(read_events(spark, root))
