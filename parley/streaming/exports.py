@@ -130,3 +130,29 @@ def stream_messages_by_channel(
     run_once(_message_counts(files), f"{checkpoint}/counts", publish_complete(out))
     run_once(files, f"{checkpoint}/quarantine", _quarantine(quarantine_path), mode="append")
     return spark.read.parquet(out)
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Load newly landed export files once, e.g. from a scheduler: ``python -m parley.streaming.exports``."""
+    import argparse
+
+    from parley.session import build_session
+
+    parser = argparse.ArgumentParser(description="Load newly landed export day files into an events table.")
+    parser.add_argument("landing", help="the landing exports/ folder")
+    parser.add_argument("events", help="events table to append to")
+    parser.add_argument("quarantine", help="table listing malformed files")
+    parser.add_argument("checkpoint", help="stream progress folder; keep it between runs")
+    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--master", default=None)
+    args = parser.parse_args(argv)
+    spark = build_session("parley-stream-ingest", args.master)
+    loaded = stream_ingest_export(
+        spark, args.landing, args.events, args.quarantine, args.checkpoint, args.max_files_per_trigger
+    )
+    print(f"events table now holds {loaded.count()} rows")
+    return 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
