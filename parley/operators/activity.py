@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions.time import epoch_micros, event_time, hour_of_day, month_start, utc_day
-from parley.operators.oracle import DAY, HOUR, MESSAGE, MONTH, SECS
+from parley.operators.duckdb_sql import DAY, HOUR, MESSAGE, MONTH, SECS
 from parley.schema import require_columns
 
 TEXT_SUBTYPES = ("me_message",)

@@ -1,4 +1,4 @@
-"""Fragments for the DuckDB statements that restate operators as plain SQL.
+"""DuckDB fragments shared by the SQL statements that restate operators.
 
 Each operator module keeps the SQL of what it computes next to its code;
 tests run those statements in DuckDB over the same Parquet tables and

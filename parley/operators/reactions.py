@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parley.functions.time import month_start
 from parley.operators.activity import with_user_name
-from parley.operators.oracle import EDGES, MONTH
+from parley.operators.duckdb_sql import EDGES, MONTH
 from parley.schema import require_columns
 
 

@@ -95,7 +95,10 @@ def test_scores_and_holdout(spark, model_and_root):
         s = model.scores(r["value"])[model.languages.index(r["language"])]
         assert r["score"] == pytest.approx(s, rel=1e-9, abs=1e-9)
     lines = corpus(spark, root)
-    held = lambda p: hashlib.md5(p.encode()).hexdigest()[0] in "01"
+
+    def held(p):
+        return hashlib.md5(p.encode()).hexdigest()[0] in "01"
+
     train = NumpyBayes([x for x in lines if not held(x[1])])
     want = defaultdict(lambda: [0, 0])
     for lang, path, _, value in lines:
