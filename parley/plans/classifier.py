@@ -103,7 +103,9 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
     else:
         raise RuntimeError(f"saving over the model at {path} was not refused")
     loaded = clf.load(spark, path)
-    after = clf.predict(loaded, lines).select("path", "line_no", "language")
+    out = scratch_path(spark, "round-trip")
+    clf.predict(loaded, lines).select("path", "line_no", "language").write.parquet(out)
+    after = spark.read.parquet(out)
     changed = (
         after.join(before, ["path", "line_no"], "full_outer")
         .filter(~F.col("language").eqNullSafe(F.col("before")))
