@@ -81,10 +81,10 @@ def report_from_counts(
     return totals.unionByName(channels).unionByName(authors).unionByName(hours)
 
 
-def workspace_report_of(events: DataFrame, users: DataFrame) -> DataFrame:
-    """The report over an events table, sharing one narrow projection of it."""
+def workspace_report_of(events: DataFrame, users: DataFrame, tz: str = "UTC") -> DataFrame:
+    """The report over an events table, sharing one narrow projection of it (hours in ``tz``)."""
     slim = events.select(
-        "channel", "user", F.col("subtype").isNull() | (F.col("subtype") == "me_message"), hour_of_day("ts")
+        "channel", "user", F.col("subtype").isNull() | (F.col("subtype") == "me_message"), hour_of_day("ts", tz)
     ).toDF("channel", "user", "is_message", "hour")
     messages = slim.filter("is_message")
     return report_from_counts(
@@ -96,7 +96,9 @@ def workspace_report_of(events: DataFrame, users: DataFrame) -> DataFrame:
     )
 
 
-def run_report(events: DataFrame, users: DataFrame, out: str, predictions: DataFrame | None = None) -> DataFrame:
+def run_report(
+    events: DataFrame, users: DataFrame, out: str, predictions: DataFrame | None = None, tz: str = "UTC"
+) -> DataFrame:
     """Compute the report over one cached projection of events, write it to ``out``, read it back.
 
     With ``predictions`` a ``languages`` section (snippets per predicted
@@ -104,7 +106,7 @@ def run_report(events: DataFrame, users: DataFrame, out: str, predictions: DataF
     """
     slim = events.select("channel", "user", "subtype", "ts").persist()
     try:
-        report = workspace_report_of(slim, users)
+        report = workspace_report_of(slim, users, tz)
         if predictions is not None:
             report = report.unionByName(
                 _ranked(predictions.groupBy("language").count(), "languages", "language")
@@ -166,6 +168,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("workspace", help="folder holding chat_events.parquet and chat_users.parquet")
     parser.add_argument("--model", default=None, help="a saved classifier; adds predicted languages")
     parser.add_argument("--out", default=None, help="where to write the report table")
+    parser.add_argument("--tz", default="UTC", help="time zone of the hourly profile")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session("parley-report", args.master)
@@ -177,7 +180,7 @@ def main(argv: list[str] | None = None) -> int:
 
         model = clf.load(spark, args.model)
         predictions = clf.predict(model, code_snippets(events).select(F.col("code").alias("value")))
-    report = run_report(events, users, args.out or scratch_path(spark, "report"), predictions)
+    report = run_report(events, users, args.out or scratch_path(spark, "report"), predictions, args.tz)
     report.orderBy("section", "position").show(1000, truncate=False)
     return 0
 
