@@ -47,10 +47,10 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
 
 
 def classify_paths(files: DataFrame) -> DataFrame:
-    """Add ``drop``, ``kind`` (day, users, channels, other), ``channel`` and ``date``.
+    """Add ``drop``, ``kind`` (day, users, channels, other), ``file_channel`` and ``file_date``.
 
-    Day files are exactly ``exports/<drop>/<channel>/<file>.json``; ``date`` is
-    the file name without ``.json``.
+    Day files are exactly ``exports/<drop>/<channel>/<file>.json``; their
+    channel is the folder and their date the file name without ``.json``.
     """
     require_columns(files, "path", "content")
     parts = F.split(F.col("path"), "/")
