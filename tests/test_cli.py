@@ -31,6 +31,7 @@ def test_command_lines(tmp_path):
     out = run("parley.plans.ingest", exports, os.path.join(root, "tables"))
     assert "events" in out and "loaded" in out
 
+    # A made-up two-language corpus.
     corpus = os.path.join(root, "training_data")
     for language, text in (("python", "def f x\n  return x\n"), ("sql", "select x from t\n")):
         os.makedirs(os.path.join(corpus, language))

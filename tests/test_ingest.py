@@ -58,6 +58,7 @@ def test_truncated_file_fails_its_whole_drop(spark, tmp_out):
 
 
 def test_schema_inference_and_samples(spark):
+    # Made-up day files: mixed number types, an explicit null, a payload channel and a broken file.
     rows = [("exports/d/general/2020-01-01.json", json.dumps([{"a": 1, "b": None}, {"a": 2.5, "c": "x", "channel": "zz"}]), dt.datetime(2020, 1, 1)),
             ("exports/d/general/2020-01-02.json", "[oops", dt.datetime(2020, 1, 1)),
             ("exports/d/users.json", json.dumps([{"id": "U"}]), dt.datetime(2020, 1, 1))]
@@ -90,6 +91,7 @@ def test_partitioned_round_trip_keeps_names_and_rewrites_one_partition(spark, tm
 
 @pytest.fixture()
 def history(spark):
+    # Made-up loaded events: a repeated row, a kept day and days to be replaced.
     rows = [
         ("general", "2019-01-01", "1546336800.000200", "U1", None, "old a"),
         ("general", "2019-01-01", "1546336800.000200", "U1", None, "old a"),
@@ -105,6 +107,7 @@ def history(spark):
 
 
 def test_reload_replaces_only_carried_channel_days(spark, tmp_out, history):
+    # Made-up drops: two files for one channel-day, an empty day and a truncated file.
     t0, t1 = dt.datetime(2020, 1, 1), dt.datetime(2020, 1, 2)
     files = spark.createDataFrame(
         [
@@ -149,6 +152,7 @@ def test_refreshed_summaries_equal_a_full_recomputation(spark, tmp_out, history)
 
 
 def test_user_upsert_latest_file_wins(spark, tmp_out):
+    # Made-up user lists from three drops, one of them malformed.
     users = spark.createDataFrame([("U1", "ana", False), ("U2", "bo", False)], "id string, name string, deleted boolean")
     files = spark.createDataFrame(
         [

@@ -45,6 +45,7 @@ def test_event_counts_survive_restarts(spark, sf001, tmp_out):
     assert sorted(map(tuple, rgot.collect())) == sorted(map(tuple, want.collect()))
 
 
+# Made-up day files for the export stream tests.
 DAY1 = [{"user": "U1", "ts": "1577836800.000001", "text": "a"}, {"user": "U2", "ts": 1577840400, "subtype": "me_message"}]
 DAY2 = [{"ts": "1577923200.5", "subtype": "bot_message"}, {"user": "U1", "text": "no ts"}]
 
@@ -116,6 +117,7 @@ def brute_windows(files, delay_hours=48):
 
 @pytest.mark.parametrize("per_trigger", [1, 3])
 def test_hourly_windows_match_brute_force(spark, tmp_out, per_trigger):
+    # Made-up landing files whose event times straddle the watermark.
     t0 = dt.datetime(2020, 3, 1)
     base = 1583020800  # 2020-03-01 00:00:00 UTC
 
