@@ -50,14 +50,18 @@ def reactor_reaction_counts(edges: DataFrame) -> DataFrame:
     return edges.groupBy("reactor", "reaction").agg(F.count(F.lit(1)).alias("reaction_count"))
 
 
+def with_pair_names(pairs: DataFrame, users: DataFrame) -> DataFrame:
+    """Name both ids of ``(reactee_id, reactor_id, …)`` rows; pairs with an unknown id drop out."""
+    named = with_user_name(pairs, users, "reactee_id", "reactee")
+    return with_user_name(named, users, "reactor_id", "reactor")
+
+
 def reaction_pairs(edges: DataFrame, users: DataFrame) -> DataFrame:
     """Directed edge counts per ``(reactee id, reactor id)``, both ids known, with names."""
     counts = edges.groupBy(
         F.col("reactee").alias("reactee_id"), F.col("reactor").alias("reactor_id")
     ).count()
-    named = with_user_name(counts, users, "reactee_id", "reactee")
-    named = with_user_name(named, users, "reactor_id", "reactor")
-    return named.select("reactee_id", "reactor_id", "reactee", "reactor", "count").orderBy(
+    return with_pair_names(counts, users).select("reactee_id", "reactor_id", "reactee", "reactor", "count").orderBy(
         F.desc("count"), "reactee_id", "reactor_id"
     )
 

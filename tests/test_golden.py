@@ -99,3 +99,11 @@ def test_local_time_zone_hours(loaded):
     assert hours == {None: 1, 5: 4, 6: 2, 18: 1}
     months = {str(m) if m else None: c for m, c in act.events_by_month(events, tz="Asia/Tokyo").collect()}
     assert months == {None: 1, "2018-12-01": 1, "2019-01-01": 6}
+
+
+def test_sql_form_equals_dataframe_form(spark, loaded):
+    from parley.sources.tables import run_sql
+
+    events, _, _ = loaded
+    by_sql = run_sql(spark, "SELECT channel, count(*) AS count FROM events GROUP BY channel", events=events)
+    assert sorted(map(tuple, by_sql.collect())) == sorted(map(tuple, act.events_by_channel(events).collect()))
