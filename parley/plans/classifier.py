@@ -154,13 +154,16 @@ def _snippets(spark: SparkSession, root: str, keep: tuple[str, ...] = ()) -> Dat
 def classify_snippets(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Label every snippet, publish ``(language, value)`` JSON and read it back.
 
-    Scoring runs once, into the published files; the returned DataFrame and
-    any counts over it read those files instead of re-scoring.
+    Scoring runs once, into the published files; the snippet counts per
+    language are written next to them (``<out>_counts``), and the returned
+    DataFrame reads the files instead of re-scoring.
     """
     model = _model(spark, root)
     out = out or scratch_path(spark, "predictions")
     write_predictions(clf.predict(model, _snippets(spark, root)), out)
-    return read_predictions(spark, out)
+    published = read_predictions(spark, out)
+    language_counts_of(published).coalesce(1).write.mode("overwrite").parquet(out.rstrip("/") + "_counts")
+    return published
 
 
 def language_counts_of(predictions: DataFrame) -> DataFrame:

@@ -166,19 +166,28 @@ def report_from_summaries(summaries: DataFrame, users: DataFrame) -> DataFrame:
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Print the workspace summary report.")
     parser.add_argument("workspace", help="folder holding chat_events.parquet and chat_users.parquet")
-    parser.add_argument("--model", default=None, help="a saved classifier; adds predicted languages")
+    parser.add_argument(
+        "--model", default=None, help="a saved classifier (default: <workspace>/model if present); adds predicted languages"
+    )
     parser.add_argument("--out", default=None, help="where to write the report table")
     parser.add_argument("--tz", default="UTC", help="time zone of the hourly profile")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session("parley-report", args.master)
     events, users = read_events(spark, args.workspace), read_users(spark, args.workspace)
+    from parley.operators import classifier as clf
+    from parley.operators.snippets import code_snippets
+
     predictions = None
+    model = None
     if args.model:
-        from parley.operators import classifier as clf
-        from parley.operators.snippets import code_snippets
-
         model = clf.load(spark, args.model)
+    else:
+        try:
+            model = clf.load(spark, args.workspace.rstrip("/") + "/model")
+        except Exception:  # no saved model in the workspace: report without languages
+            model = None
+    if model is not None:
         predictions = clf.predict(model, code_snippets(events).select(F.col("code").alias("value")))
     report = run_report(events, users, args.out or scratch_path(spark, "report"), predictions, args.tz)
     report.orderBy("section", "position").show(1000, truncate=False)
