@@ -145,3 +145,20 @@ def test_hourly_windows_match_brute_force(spark, tmp_out, per_trigger):
     )
     rows = {(r["channel"], int(r["ws"])): r["count"] for r in got.select("channel", F.unix_seconds("window_start").alias("ws"), "count").collect()}
     assert rows == dict(brute_windows(files))
+
+
+def test_hourly_windows_restart_from_saved_state(spark, tmp_out):
+    # Made-up arrivals over six hours; the job stops after the first three and restarts.
+    t0 = dt.datetime(2021, 5, 1)
+    base = 1619827200  # 2021-05-01 00:00:00 UTC
+    files = [
+        (f"exports/d/c{i % 2}/{i}.json", json.dumps([{"ts": f"{base + 3600 * h}.5"} for h in (i * 20, i * 20 - 70, 3)]), t0 + dt.timedelta(hours=i))
+        for i in range(6)
+    ]
+    paths = [os.path.join(tmp_out, n) for n in ("w", "state", "ck")]
+    land(tmp_out, files[:3])
+    windows.stream_hourly_windows(spark, os.path.join(tmp_out, "exports"), *paths, max_files_per_trigger=2)
+    land(tmp_out, files[3:])
+    got = windows.stream_hourly_windows(spark, os.path.join(tmp_out, "exports"), *paths, max_files_per_trigger=2)
+    rows = {(r["channel"], int(r["ws"])): r["count"] for r in got.select("channel", F.unix_seconds("window_start").alias("ws"), "count").collect()}
+    assert rows == dict(brute_windows(files))
