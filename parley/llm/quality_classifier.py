@@ -180,6 +180,18 @@ def trusted_positives(labels: DataFrame) -> DataFrame:
     return labels.filter(~held_out() & (F.col("quality") == 1)).select("doc_id")
 
 
+def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    """The rows of ``docs``, all columns unchanged, whose text scores one half or more."""
+    model = train(docs, trusted_positives(labels))
+
+    def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            keep = model.score(form_features(W.texts(batch["text"]))) >= 0.5
+            yield batch.filter(pa.array(keep))
+
+    return docs.mapInArrow(good, docs.schema)
+
+
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
     """Every document's quality score: doc_id, held_out, score, predicted (1 from a score of one half)."""
     docs = documents(spark, root)

@@ -21,7 +21,9 @@ from parley.llm.textstats import text_counts
 #: For each rule, when it votes bad and, if it doesn't, when it votes good.
 RULES = {
     "symbols": ("n_symbols * 10 > n_words", "n_symbols * 50 <= n_words"),
-    "repeated_passages": ("n_repeat_words * 5 > n_words", "n_repeat_words * 50 <= n_words"),
+    "plain_words": ("n_plain_words * 10 < n_words * 7", "n_plain_words * 10 >= n_words * 9"),
+    "short_words": ("n_words >= 50 and n_short_words * 10 < n_words", "n_short_words * 6 >= n_words"),
+    "repeated_passages": ("n_repeat_words * 4 > n_words", "n_repeat_words * 50 <= n_words"),
     "repeated_lines": ("n_dup_lines * 10 > n_lines * 3", "n_lines >= 4 and n_dup_lines * 20 <= n_lines"),
     "word_length": ("word_chars < n_words * 3 or word_chars > n_words * 12", "word_chars between n_words * 4 and n_words * 9"),
     "capitals": ("n_capitals * 10 > n_letters * 3", "n_capitals * 10 <= n_letters"),

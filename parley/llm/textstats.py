@@ -14,6 +14,7 @@ from parley.llm.tables import id_and_text
 COUNTS = (
     "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
     "n_lines", "n_distinct_words", "n_letters", "n_capitals", "n_exclamations",
+    "n_plain_words", "n_short_words",
 )
 
 #: Words of a passage that counts as repeated when it occurs twice in a text.
@@ -30,6 +31,8 @@ _SYMBOLS = _bytes_in(b"#*$%&|<>")
 _CAPITALS = _bytes_in(bytes(range(65, 91)))
 _LETTERS = _CAPITALS | _bytes_in(bytes(range(97, 123)))
 _EXCLAMATIONS = _bytes_in(b"!?")
+_SYMBOLS_OR_DIGITS = _SYMBOLS | _bytes_in(b"0123456789")
+_WORD_STARTS = _LETTERS | _bytes_in(bytes(range(0xC0, 0x100)))
 #: Bytes that begin a character other than white space; the rest of a character's bytes are 0x80 to 0xBF.
 _CHARACTERS = ~_bytes_in(W.SPACES + bytes(range(0x80, 0xC0)))
 
@@ -54,6 +57,11 @@ def count_texts(batch: W.Texts) -> dict[str, np.ndarray]:
     found = W.words(batch)
     runs = W.windows(found.hash, REPEAT_WINDOW)
     first, offsets, data = found.first, batch.offsets, batch.data
+    # A plain word holds no symbol or digit; a short one begins with a letter and has three bytes at most.
+    odd = np.concatenate(([0], np.cumsum(_SYMBOLS_OR_DIGITS[data], dtype=np.int64)))
+    plain = odd[found.end] == odd[found.start]
+    short = (found.end - found.start <= 3) & _WORD_STARTS[data[found.start]]
+    per_word = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[first])
     per_text = lambda table: np.diff(np.concatenate(([0], np.cumsum(table[data], dtype=np.int64)))[offsets])
     out = {name: np.zeros(batch.rows, dtype=np.int64) for name in COUNTS}
     out |= {
@@ -63,6 +71,8 @@ def count_texts(batch: W.Texts) -> dict[str, np.ndarray]:
         "n_letters": per_text(_LETTERS),
         "n_capitals": per_text(_CAPITALS),
         "n_exclamations": per_text(_EXCLAMATIONS),
+        "n_plain_words": per_word(plain),
+        "n_short_words": per_word(short),
     }
     for i in np.flatnonzero(out["n_words"]):
         a, b = first[i], first[i + 1]
