@@ -135,7 +135,7 @@ def sample_features(docs: DataFrame, rows: int, seed: int) -> np.ndarray:
     picked = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) < share * 1_000_003)
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.portions(batches):
             found = form_features(W.texts(batch["text"])).astype("<f4")
             yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], type=pa.binary())], names=["features"])
 
@@ -163,7 +163,7 @@ def score_documents(docs: DataFrame, model: QualityModel) -> DataFrame:
     """``doc_id`` and ``score`` (0 to 1) of every document, null and empty texts too."""
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.portions(batches):
             scores = model.score(form_features(W.texts(batch["text"])))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(scores)], names=["doc_id", "score"])
 
@@ -185,7 +185,7 @@ def keep_good(docs: DataFrame, labels: DataFrame) -> DataFrame:
     model = train(docs, trusted_positives(labels))
 
     def good(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.portions(batches):
             keep = model.score(form_features(W.texts(batch["text"]))) >= 0.5
             yield batch.filter(pa.array(keep))
 

@@ -58,11 +58,11 @@ def count_texts(batch: W.Texts) -> dict[str, np.ndarray]:
     runs = W.windows(found.hash, REPEAT_WINDOW)
     first, offsets, data = found.first, batch.offsets, batch.data
     # A plain word holds no symbol or digit; a short one begins with a letter and has three bytes at most.
-    odd = np.concatenate(([0], np.cumsum(_SYMBOLS_OR_DIGITS[data], dtype=np.int64)))
+    odd = np.concatenate(([0], np.cumsum(_SYMBOLS_OR_DIGITS[data], dtype=np.uint32)))
     plain = odd[found.end] == odd[found.start]
     short = (found.end - found.start <= 3) & _WORD_STARTS[data[found.start]]
     per_word = lambda flags: np.diff(np.concatenate(([0], np.cumsum(flags)))[first])
-    per_text = lambda table: np.diff(np.concatenate(([0], np.cumsum(table[data], dtype=np.int64)))[offsets])
+    per_text = lambda table: np.diff(np.append(np.uint32(0), np.cumsum(table[data], dtype=np.uint32))[offsets].astype(np.int64))
     out = {name: np.zeros(batch.rows, dtype=np.int64) for name in COUNTS}
     out |= {
         "n_words": np.diff(first),
@@ -88,7 +88,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
     """One row a document: doc_id and ``COUNTS``.  A null text has no words and no lines."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.portions(batches):
             counts = count_texts(W.texts(batch["text"]))
             yield pa.RecordBatch.from_arrays(
                 [batch["doc_id"], *(pa.array(counts[c], type=pa.int64()) for c in COUNTS)], names=["doc_id", *COUNTS]

@@ -8,10 +8,12 @@ nanoseconds a byte whatever the length of the texts.
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 SPACES = b"\t\n\x0b\x0c\r "
 
@@ -74,6 +76,21 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
+def portions(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``size`` bytes of text, which bounds a task's memory.
+
+    A longer text makes a batch of its own.
+    """
+    for batch in batches:
+        ends = np.cumsum(pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        at = 0
+        while at < batch.num_rows:
+            before = ends[at - 1] if at else 0
+            to = max(at + 1, int(np.searchsorted(ends, before + size, side="right")))
+            yield batch.slice(at, to - at)
+            at = to
+
+
 def texts(column: pa.Array) -> Texts:
     """The bytes of a string or binary column; a null counts as an empty text."""
     if isinstance(column, pa.ChunkedArray):
@@ -88,8 +105,8 @@ def texts(column: pa.Array) -> Texts:
     return Texts(np.frombuffer(data, dtype=np.uint8)[at[0] : at[-1]], at - at[0])
 
 
-def words(batch: Texts, fold_case: bool = False) -> Words:
-    """The words of each text with a 64-bit hash; ``fold_case`` makes A-Z equal to a-z."""
+def bounds(batch: Texts) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Where each word of the batch starts and ends, and the first word of each text; see ``Words``."""
     data, offsets = batch
     solid = ~_IS_SPACE[data]
     begins = solid.copy()
@@ -100,6 +117,13 @@ def words(batch: Texts, fold_case: bool = False) -> Words:
     ends[:-1] &= ~solid[1:] | begins[1:]
     start = np.flatnonzero(begins)
     end = np.flatnonzero(ends) + 1
+    return start, end, np.searchsorted(start, offsets)
+
+
+def words(batch: Texts, fold_case: bool = False) -> Words:
+    """The words of each text with a 64-bit hash; ``fold_case`` makes A-Z equal to a-z."""
+    data = batch.data
+    start, end, first = bounds(batch)
     codes = _FOLDED_CODES if fold_case else _BYTE_CODES
     out = np.empty(len(start), dtype=np.uint64)
     i = 0
@@ -113,7 +137,7 @@ def words(batch: Texts, fold_case: bool = False) -> Words:
         s, e = start[i:j] - a, end[i:j] - a
         out[i:j] = (total[e - 1] - total[s] + term[s]) * inverse[s]
         i = j
-    return Words(mix(out + (end - start).astype(np.uint64)), start, end, np.searchsorted(start, offsets))
+    return Words(mix(out + (end - start).astype(np.uint64)), start, end, first)
 
 
 def windows(word_hash: np.ndarray, n: int) -> np.ndarray:
