@@ -11,8 +11,11 @@ nearly full.
 
 from __future__ import annotations
 
+import functools
 import os
+import string
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,20 +25,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm.tables import documents, id_and_text, staged
+from parley.llm.words import portions
 
 END_TOKEN = 2
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 #: Words whose ids a task remembers before it starts anew.
-_REMEMBERED = 400_000
+_REMEMBERED = 800_000
 
 
 class WordIds:
-    """Token ids of texts, word by word, each as little-endian 32-bit numbers.
+    """Token ids of texts, word by word, each as 32-bit numbers.
 
     The vocabulary's splitting rule never joins characters across white space,
-    so a text's ids are its words' ids in a row, and most words recur.
+    nor a letter and the punctuation after it.  So a text's ids are its
+    words' ids in a row, and most words recur.  New words of letters alone are
+    tokenised a thousand at a time; their ids part after each token that ends a word.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -43,19 +49,53 @@ class WordIds:
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
         self._ids: dict[bytes, bytes] = {}
-
-    def encode(self, text: bytes) -> bytes:
-        words = text.split()
-        try:
-            return b"".join([self._ids[w] for w in words])
-        except KeyError:
-            pass
+        vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
+        self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self._marks: dict[str, bytes] = {}
+
+    def _one(self, text: str) -> bytes:
+        return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def _learn(self, new: set[bytes]) -> None:
+        plain: dict[str, list[tuple[bytes, str]]] = {}
+        for word in new:
+            text = word.decode()
+            letters = text.rstrip(string.punctuation)
+            mark = text[len(letters) :]
+            letters = letters.lower()
+            if letters.isalpha() and "\u03c2" not in letters:  # a final sigma depends on its place
+                if mark not in self._marks:
+                    self._marks[mark] = self._one(mark)
+                plain.setdefault(letters, []).append((word, mark))
+            else:
+                self._ids[word] = self._one(text)
+        new_words = list(plain)
+        texts = [" ".join(new_words[i : i + 1000]) for i in range(0, len(new_words), 1000)]
+        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.array([i for x in found for i in x.ids], dtype=np.uint32)
+        ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
+        raw, start = ids.tobytes(), 0
+        for end, words in zip(ends, plain.values(), strict=True):
+            for word, mark in words:
+                self._ids[word] = raw[start:end] + self._marks[mark]
+            start = end
+
+    def encode(self, texts: list[bytes]) -> Iterator[bytes]:
+        """The ids of each text."""
         if len(self._ids) > _REMEMBERED:
             self._ids.clear()
-        new = list({w for w in words if w not in self._ids})
-        found = self._tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        self._ids.update((w, np.array(x.ids, dtype="<u4").tobytes()) for w, x in zip(new, found))
-        return b"".join([self._ids[w] for w in words])
+        split = [text.split() for text in texts]
+        self._learn(set().union(*split).difference(self._ids))
+        ids = self._ids
+        for words in split:
+            yield b"".join([ids[w] for w in words])
+
+
+@functools.cache
+def word_ids(tokenizer_file: str) -> WordIds:
+    """One vocabulary for each Python worker, which keeps its words from task to task."""
+    return WordIds(tokenizer_file)
 
 
 def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFrame:
@@ -66,12 +106,13 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        words = WordIds(tokenizer_file)
-        end = np.array([END_TOKEN], dtype="<u4").tobytes()
-        for batch in batches:
+        words = word_ids(tokenizer_file)
+        end = array("I", [END_TOKEN]).tobytes()
+        for batch in portions(batches):
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
-                ids = words.encode(text.as_py() or b"") + end
+            texts = [text or b"" for text in batch["text"].to_pylist()]
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(texts)):
+                ids += end
                 n = len(ids) // 4
                 for at in range(0, n, capacity):
                     part = ids[4 * at : 4 * (at + capacity)]

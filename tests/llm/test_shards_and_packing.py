@@ -88,3 +88,18 @@ def test_costs_are_balanced():
     sequence, _ = packing.place(lengths, 4096)
     cost = np.bincount(sequence, weights=lengths + lengths**2 / 4096)
     assert np.std(cost) / np.mean(cost) < 0.15
+
+
+def test_word_by_word_ids_equal_whole_text_ids(tokenizer_file):
+    from tokenizers import Tokenizer
+
+    texts = [
+        "Don't stop... it's 3.14%, ÉTÉ! naïve»; x<|endoftext|>y, (a)b[c]. ΣΟΦΟΣ İstanbul 'quoted' foo's.",
+        "ét́  non breaking\x1fseparator  wide a''' ''b it'll.'re 世界、 ﬁne",
+        "",
+        "###---### $$$word$$$ word$$$ WORD,%%%",
+    ]
+    whole = Tokenizer.from_file(tokenizer_file)
+    got = packing.WordIds(tokenizer_file).encode([x.encode() for x in texts])
+    for text, ids in zip(texts, got, strict=True):
+        assert np.frombuffer(ids, dtype=np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids
