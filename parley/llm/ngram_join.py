@@ -30,6 +30,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import words as W
+from parley.llm.bitmaps import is_marked, marked
 from parley.llm.tables import documents, staged
 from parley.operators.graph import connected_components
 
@@ -158,24 +159,6 @@ def _prefixes(docs: DataFrame, counts: np.ndarray) -> DataFrame:
     return _with_text_id(docs).mapInArrow(build, schema)
 
 
-def _marked(values: DataFrame, bits: int) -> np.ndarray:
-    """Which remainders of ``values.v`` modulo ``2 ** bits`` occur: a bitmap of fixed size, built by Spark."""
-    place = F.pmod("v", F.lit(1 << bits)) + 1
-    rows = values.groupBy(F.bitmap_bucket_number(place).alias("b")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position(place)).alias("bits")
-    )
-    out = np.zeros((1 << bits) // 8, dtype=np.uint8)
-    for r in rows.collect():
-        at = (r["b"] - 1) * 4096
-        out[at : at + 4096] = np.frombuffer(r["bits"], dtype=np.uint8)[: len(out) - at]
-    return out
-
-
-def _is_marked(bitmap: np.ndarray, values: np.ndarray) -> np.ndarray:
-    at = values & (8 * len(bitmap) - 1)
-    return (bitmap[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1
-
-
 def _similar(common: Column, n_a: Column, n_b: Column) -> Column:
     """Whether sets with so many common members reach the threshold."""
     return 100 * common >= 80 * (n_a + n_b - common)
@@ -191,12 +174,12 @@ def _linked(pairs: DataFrame, classes: DataFrame, prefixes: DataFrame, docs: Dat
         "candidate-pairs",
     )
     wanted = pairs.select(F.col("a").alias("class_id")).union(pairs.select("b")).distinct()
-    bitmap = _marked(classes.join(wanted, "class_id", "left_semi").select(F.col("text_id").alias("v")), 24)
+    bitmap = marked(classes.join(wanted, "class_id", "left_semi").select(F.col("text_id").alias("v")), 24)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         done: set[int] = set()
         for batch in W.portions(batches):
-            batch = batch.filter(pa.array(_is_marked(bitmap, batch["text_id"].to_numpy())))
+            batch = batch.filter(pa.array(is_marked(bitmap, batch["text_id"].to_numpy())))
             found = {_class_id(s): s.view(np.int64) for s in shingle_sets(W.texts(batch["text"])) if len(s)}
             new = [c for c in found if c not in done]
             done.update(new)
@@ -243,13 +226,13 @@ def _prefix_pairs(prefixes: DataFrame, components: DataFrame) -> DataFrame:
         joined.select(F.explode("prefix").alias("v"), "component").groupBy("v")
         .agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("v")
     )
-    bitmap = _marked(shared, 27)
+    bitmap = marked(shared, 27)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             prefix = batch["prefix"]
             values, starts = prefix.flatten().to_numpy(), np.asarray(prefix.offsets) - prefix.offsets[0].as_py()
-            at = np.flatnonzero(_is_marked(bitmap, values))
+            at = np.flatnonzero(is_marked(bitmap, values))
             row = np.searchsorted(starts, at, side="right") - 1
             yield pa.RecordBatch.from_arrays(
                 [pa.array(values[at]), pa.array((at - starts[row]).astype(np.int64)), *(batch[c].take(pa.array(row)) for c in ("class_id", "n", "component"))],
