@@ -102,7 +102,8 @@ def drop_recurring_lines(
     text = F.array_join(F.transform(kept, lambda i: F.get("_all", i)), "\n")
     return (
         docs.withColumn("_key", key)
-        .join(cuts.select(F.col("key").alias("_key"), F.col("lines").alias("_lines")), "_key", "left")
+        # A merge join at every size: the cuts grow with the documents.
+        .join(cuts.select(F.col("key").alias("_key"), F.col("lines").alias("_lines")).hint("merge"), "_key", "left")
         .withColumn("_all", F.when(F.col("_lines").isNotNull(), lines))
         .withColumn("_new", F.when(F.col("_lines").isNull(), F.col("text")).otherwise(text))
         .select(

@@ -281,7 +281,7 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
 def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` that are the first of their component; rows without an id or words all stay."""
     rest = near_duplicates(docs).filter("n_shingles > 0 and doc_id != component_id").select("doc_id").distinct()
-    return docs.join(rest, "doc_id", "left_anti").select(docs.columns)
+    return docs.join(staged(rest, "copies").hint("merge"), "doc_id", "left_anti").select(docs.columns)
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
