@@ -35,7 +35,7 @@ STEPS = 4
 #: Bits of a word's hash that tell words apart in the table of telling words.
 TERM_BITS = 22
 #: The rarest words of an item that stand for it.
-ITEM_TERMS = 24
+ITEM_TERMS = 12
 
 
 class Item(NamedTuple):
@@ -114,6 +114,7 @@ class LatentIndex(NamedTuple):
     vectors: np.ndarray  # (terms, rank): a term's latent vector times its weight
     items: np.ndarray  # (items, rank), of length one
     texts: list[Item]
+    shares: np.ndarray  # for each item, the squares of its terms' weights, which add up to 1, falling
 
 
 def _item_weights(column: pa.Array, terms: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -168,11 +169,12 @@ def build_index(docs: DataFrame, items: DataFrame, rank: int) -> LatentIndex:
     keep = np.array(sorted(telling), dtype=np.int64)
     terms, weight = terms[keep], weight[keep]
     if not len(terms):
-        return LatentIndex(terms, np.zeros((0, 1)), np.zeros((0, 1)), [])
+        return LatentIndex(terms, np.zeros((0, 1)), np.zeros((0, 1)), [], np.zeros((0, 1)))
     basis = latent_basis(items, terms, weight, rank)
-    latent = _item_weights(column, terms, weight) @ basis
+    exact = _item_weights(column, terms, weight)
+    latent = exact @ basis
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    return LatentIndex(terms, (basis * weight[:, None]).astype(np.float32), latent.astype(np.float32), texts)
+    return LatentIndex(terms, (basis * weight[:, None]).astype(np.float32), latent.astype(np.float32), texts, -np.sort(-exact * exact, axis=1))
 
 
 class Leak(NamedTuple):
@@ -187,6 +189,9 @@ def search(index: LatentIndex, min_cosine: float, min_covered: float) -> Callabl
     """A function that finds the leaks in a batch of texts."""
     place_of = np.full(1 << TERM_BITS, -1, dtype=np.int32)
     place_of[index.terms] = np.arange(len(index.terms))
+    # So many terms in common with some item are the least that its cosine can come from.
+    enough = np.cumsum(index.shares, axis=1) >= min_cosine**2
+    fewest = int(enough.argmax(axis=1).min(initial=index.shares.shape[1])) + 1
 
     def find(batch: W.Texts) -> list[Leak]:
         own, first = _terms(batch)
@@ -203,6 +208,12 @@ def search(index: LatentIndex, min_cosine: float, min_covered: float) -> Callabl
         order = np.argsort(key, kind="stable")
         key, term, row, window = key[order], term[inside][order], row[inside][order], window[inside][order]
         start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
+        size = np.diff(np.append(start, len(key)))
+        many = np.repeat(size >= fewest, size)
+        if not many.any():
+            return []
+        key, term, row, window = key[many], term[many], row[many], window[many]
+        start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         best: dict[tuple[int, int], tuple[float, int]] = {}
         for i in range(0, len(start), 4096):
             some = start[i : i + 4096]
@@ -238,7 +249,7 @@ def _blocks(items: DataFrame, size: int) -> list[DataFrame]:
 
 
 def leaks(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.4, min_covered: float = 0.75, block_items: int = 5000
+    docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.5, min_covered: float = 0.75, block_items: int = 5000
 ) -> DataFrame:
     """Each document and benchmark item found in it: doc_id, item_id, cosine, covered, has_answer.
 
@@ -264,7 +275,7 @@ def leaks(
     return found
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.4, min_covered: float = 0.75) -> DataFrame:
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.5, min_covered: float = 0.75) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that hold no benchmark item."""
     kept = docs
     for block in _blocks(benchmark.select("item_id", "text"), 5000):

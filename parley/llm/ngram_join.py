@@ -226,7 +226,7 @@ def _prefix_pairs(prefixes: DataFrame, components: DataFrame) -> DataFrame:
         joined.select(F.explode("prefix").alias("v"), "component").groupBy("v")
         .agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("v")
     )
-    bitmap = marked(shared, 27)
+    bitmap = marked(shared, 25)
 
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -144,7 +144,7 @@ def sample_features(docs: DataFrame, rows: int, seed: int) -> np.ndarray:
     return np.frombuffer(b"".join(r["features"] for r in got), dtype="<f4").reshape(-1, width).astype(float)
 
 
-def train(docs: DataFrame, positives: DataFrame, sample_rows: int = 20_000) -> QualityModel:
+def train(docs: DataFrame, positives: DataFrame, sample_rows: int = 10_000) -> QualityModel:
     """A model from the documents whose ids ``positives`` lists and from the whole of ``docs``.
 
     At most ``sample_rows`` documents of either kind are used, which bounds the driver's memory.
