@@ -118,4 +118,6 @@ def pagerank(
         dangling_mass = float(stats["dangling_mass"] or 0.0)
         if stats["delta"] < tol:
             break
+    else:
+        raise RuntimeError(f"scores did not converge in {max_iter} rounds")
     return ranks.select("id", "score")

@@ -283,7 +283,7 @@ def reaction_count_mismatches(events: DataFrame) -> DataFrame:
     """Per emoji: reaction elements, and those whose reported count differs from their user list."""
     require_columns(events, "reactions")
     elements = events.filter(F.col("reactions").isNotNull()).select(F.explode("reactions").alias("r"))
-    listed = F.coalesce(F.size("r.users"), F.lit(0))
+    listed = F.size(F.coalesce("r.users", F.array().cast("array<string>")))
     differs = ~F.col("r.count").eqNullSafe(listed.cast("bigint"))
     return (
         elements.filter(F.col("r.name").isNotNull())

@@ -98,7 +98,7 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
     clf.save(model, path)
     try:
         clf.save(model, path)
-    except Exception:  # expected: the model already exists
+    except FileExistsError:
         pass
     else:
         raise RuntimeError(f"saving over the model at {path} was not refused")

@@ -171,38 +171,18 @@ PARTITIONED_EVENTS_SCHEMA = (
 
 
 def write_partitioned(
-    events: DataFrame,
-    path: str,
-    by: tuple[str, ...] = ("date", "channel"),
-    mode: str = "overwrite",
-    num_partitions: int | None = None,
-    rows_per_file: int = 2_000_000,
+    events: DataFrame, path: str, by: tuple[str, ...] = ("date", "channel"), mode: str = "overwrite"
 ) -> None:
     """Write events partitioned by ``by``; with mode overwrite only the partitions present are replaced.
 
-    Rows are hash-partitioned by the partition columns into a fixed number of
-    writer tasks (the session's shuffle partitions by default), so a table
-    partition is normally written by one task as one file.  A partition value
-    holding more than ``rows_per_file`` rows is salted over several tasks
-    (one file each): the hot values are found by one count over the partition
-    columns, and there can be at most ``rows / rows_per_file`` of them.
+    One shuffle brings the rows of a table partition together.  Adaptive
+    execution splits a large partition over several tasks, so a hot date or
+    channel is written as several files, and merges small ones into one task.
     """
-    n = num_partitions or int(events.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    hot = (
-        events.groupBy(*by)
-        .agg(F.count(F.lit(1)).alias("_rows"))
-        .filter(F.col("_rows") > rows_per_file)
-        .select(*by, F.ceil(F.col("_rows") / rows_per_file).alias("_buckets"))
-    )
-    salt = F.coalesce(F.pmod(F.xxhash64(*events.columns), F.col("_buckets")), F.lit(0))
     (
-        events.join(hot, list(by), "left")
-        .withColumn("_salt", salt)
-        .repartition(n, *by, "_salt")
-        .drop("_buckets", "_salt")
+        events.hint("rebalance", *by)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", rows_per_file)
         .partitionBy(*by)
         .parquet(path)
     )

@@ -185,7 +185,7 @@ def main(argv: list[str] | None = None) -> int:
     else:
         try:
             model = clf.load(spark, args.workspace.rstrip("/") + "/model")
-        except Exception:  # no saved model in the workspace: report without languages
+        except FileNotFoundError:  # no saved model in the workspace: report without languages
             model = None
     if model is not None:
         predictions = clf.predict(model, code_snippets(events).select(F.col("code").alias("value")))

@@ -73,13 +73,27 @@ def classify_paths(files: DataFrame) -> DataFrame:
 
 
 def parsed_array(content: Column | str) -> Column:
-    """The file as ``array<variant>``, or null when it is not one valid JSON array."""
+    """The file as ``array<variant>``, or null when it is not exactly one valid JSON array.
+
+    The content is read as a field with another field after it, which only a
+    whole array lets through: text after the array, a second array or a cut
+    file make it null.  Each element is parsed on its own, so a file may be
+    larger than one variant value can hold.
+    """
     content = F.col(content) if isinstance(content, str) else content
-    return F.try_variant_get(F.try_parse_json(content), "$", "array<variant>")
+    wrapped = F.concat(F.lit('{"d":'), content, F.lit(',"end":true}'))
+    found = F.from_json(wrapped, "d array<string>, end boolean")
+    is_array = F.ltrim(content, F.lit("\ufeff \t\r\n")).startswith("[") & F.coalesce(found["end"], F.lit(False))
+    parse = lambda x: F.coalesce(F.try_parse_json(x), x.cast("variant"))
+    return F.when(is_array, F.transform(found["d"], parse))
 
 
 def with_document(files: DataFrame) -> DataFrame:
-    """Add ``elements`` (the parsed array) and ``valid``."""
+    """Add ``elements`` (the parsed array) and ``valid``.
+
+    An object may repeat a key, as JSON allows; the last value counts.
+    """
+    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     return files.drop("elements", "valid").withColumn("elements", parsed_array("content")).withColumn(
         "valid", F.col("elements").isNotNull()
     )

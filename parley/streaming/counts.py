@@ -12,11 +12,15 @@ from parley.operators.reactions import reaction_edges
 from parley.schema import EVENTS
 
 
+#: For the file source's ``maxFileAge``: a file that lands late is read however old its time stamp is.
+ANY_AGE = "36500d"
+
+
 def events_stream(
     spark: SparkSession, source_dir: str, glob: str = "*.parquet", max_files_per_trigger: int | None = None
 ) -> DataFrame:
     """Stream the Parquet files of ``source_dir`` matching ``glob`` as event rows."""
-    reader = spark.readStream.schema(EVENTS).option("pathGlobFilter", glob)
+    reader = spark.readStream.schema(EVENTS).option("pathGlobFilter", glob).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source_dir)

@@ -13,16 +13,19 @@ from pyspark.sql import functions as F
 
 from parley.sources import export as ex
 from parley.sources.paths import relative_path
-from parley.streaming.counts import publish_complete, run_once
-
+from parley.streaming.counts import ANY_AGE, publish_complete, run_once
 
 
 def export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """``(path, content, landed_at)`` of files arriving under ``landing`` (the ``exports`` folder)."""
-    reader = spark.readStream.format("text").option("wholetext", True).option("recursiveFileLookup", True)
+    """``(path, content, landed_at)`` of day files arriving under ``landing`` (the ``exports`` folder).
+
+    The pattern also reaches channel folders whose names start with ``_``, and
+    files are taken however old their time stamps are.
+    """
+    reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(landing)
+    files = reader.load(f"{landing.rstrip('/')}/*/*/*.json")
     return files.select(
         relative_path(F.col("_metadata.file_path"), landing).alias("path"),
         F.col("value").alias("content"),
