@@ -233,9 +233,12 @@ def search(index: LatentIndex, min_cosine: float, min_covered: float) -> Callabl
             a = (w - int(steps[r])) * STEP
             near = words[r][max(0, a - len(item.words)) : max(0, a + STEP * STEPS + len(item.words))]
             near = _plain(b" ".join(near).decode())
+            # The common subsequence has no more words than the two texts share; half an item is the least that counts.
+            if 2 * sum(map(set(near).__contains__, item.words)) < len(item.words):
+                continue
             covered = common_subsequence(item.words, near) / len(item.words)
             has_answer = _contains(near, item.answer)
-            if covered >= min_covered or covered >= 0.5 and has_answer and len(item.answer) >= 5:
+            if covered >= max(min_covered, 0.5) or covered >= 0.5 and has_answer and len(item.answer) >= 5:
                 out.append(Leak(r, item.item_id, cosine, covered, has_answer))
         return out
 
