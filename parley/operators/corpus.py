@@ -21,16 +21,13 @@ from parley.sources.corpus import corpus_files_kept
 
 NUM_FEATURES = 1 << 18  # HashingTF's default number of buckets
 
-# How an MLlib vector is stored: sparse (type 0) or dense (type 1).
-_VECTOR = "v struct<type:tinyint,size:int,indices:array<int>,values:array<double>>"
-
 
 def vector_entries(vector: str) -> Column:
-    """``struct<indices, values, size>`` of an MLlib vector column, read on the JVM.
+    """``struct<indices, values>`` of an MLlib vector column, read on the JVM.
 
     A dense vector (no indices) lists every position.
     """
-    parsed = F.from_json(F.to_json(F.struct(F.col(vector).alias("v"))), _VECTOR)["v"]
+    parsed = F.unwrap_udt(F.col(vector))
     indices = F.coalesce(parsed["indices"], F.sequence(F.lit(0), parsed["size"] - 1))
     return F.struct(indices.alias("indices"), parsed["values"].alias("values"))
 
