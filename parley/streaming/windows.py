@@ -7,14 +7,16 @@ This is applied per ``landed_at`` group inside each micro-batch, so the
 result does not depend on how the stream source cuts micro-batches.
 
 State between micro-batches (the arrival bookkeeping and the still-open
-windows) is versioned by batch id under ``state``; a replayed micro-batch
-reads the version before it and rewrites its own, so restarts are exact.
+windows) is kept under ``state`` in two slots, which even and odd batches
+write in turn; a replayed micro-batch reads the slot of the batch before it
+and rewrites its own, so restarts are exact and the state stays small.
 A window is emitted to ``out`` once its end is at or before the lowest
 watermark any later element can get, i.e. once it can no longer change.
 """
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -24,11 +26,25 @@ from parley.streaming.exports import export_stream
 
 HOUR_US = 3_600_000_000
 DELAY_US = 48 * HOUR_US
+#: Files of a micro-batch; each may have its own arrival time, and those pass through the driver.
+FILES_PER_BATCH = 10_000
 
 META_SCHEMA = "last_landed_us bigint, max_before_us bigint, max_last_us bigint, batch_id bigint"
 WINDOW_SCHEMA = "channel string, window_us bigint, count bigint, batch_id bigint"
 
 
+def _write_state(df: DataFrame, path: str, batch_id: int) -> None:
+    """Replace the older of the two versions under ``path``."""
+    (
+        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        .withColumn("slot", F.lit(batch_id % 2))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy("slot")
+        .parquet(path)
+    )
+
+
 def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -41,9 +57,11 @@ def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
 
 def _previous(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
     try:
-        versions = spark.read.schema(schema).parquet(path).filter(F.col("batch_id") < batch_id)
-    except Exception:  # nothing written yet
-        return None
+        versions = spark.read.schema(f"{schema}, slot int").parquet(path).filter(F.col("batch_id") < batch_id).drop("slot")
+    except AnalysisException as e:
+        if e.getCondition() == "PATH_NOT_FOUND":  # nothing written yet
+            return None
+        raise
     last = versions.agg(F.max("batch_id")).first()[0]
     if last is None:
         return None
@@ -90,9 +108,9 @@ def _windows_sink(out: str, state: str, delay_us: int):
             final = F.lit(False) if floor_us is None else (F.col("window_us") + HOUR_US <= floor_us)
             merged = merged.withColumn("final", final).persist()
             _write_version(merged.filter("final").drop("final"), out, batch_id)
-            _write_version(merged.filter(~F.col("final")).drop("final"), open_path, batch_id)
+            _write_state(merged.filter(~F.col("final")).drop("final"), open_path, batch_id)
             meta = spark.createDataFrame([(last, before, last_max)], "last_landed_us bigint, max_before_us bigint, max_last_us bigint")
-            _write_version(meta, meta_path, batch_id)
+            _write_state(meta, meta_path, batch_id)
             merged.unpersist()
         finally:
             els.unpersist()
@@ -106,7 +124,7 @@ def stream_hourly_windows(
     out: str,
     state: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int = FILES_PER_BATCH,
     delay_us: int = DELAY_US,
 ) -> DataFrame:
     """Run over the files landed so far; return emitted windows plus those still open.
