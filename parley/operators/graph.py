@@ -16,12 +16,22 @@ collected.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parley.session import checkpoint_dir
 
 
+def _per_key(df: DataFrame, key: str, agg: Column) -> DataFrame:
+    """``agg`` for each ``key``, to be joined back to rows of which one key may hold most.
+
+    Grouping by a struct keeps Spark from reusing the aggregation's partitions
+    for the join.  Both of its sides are then plain shuffles, and adaptive
+    execution can split the hot key.
+    """
+    return df.groupBy(F.struct(key).alias("_key")).agg(agg).select(F.col(f"_key.{key}").alias(key), F.col("*")).drop("_key")
+
+
 def _undirected(links: DataFrame) -> DataFrame:
     """Distinct undirected pairs ``(u, v)`` with ``u > v``; self links dropped."""
     return links.select(
@@ -31,14 +41,14 @@ def _undirected(links: DataFrame) -> DataFrame:
 
 def _large_star(e: DataFrame) -> DataFrame:
     both = e.select("u", "v").unionByName(e.select(F.col("v").alias("u"), F.col("u").alias("v")))
-    m = both.groupBy("u").agg(F.least(F.min("v"), F.first("u")).alias("m"))
+    m = _per_key(both, "u", F.min("v").alias("m")).select("u", F.least("u", "m").alias("m"))
     out = both.filter(F.col("v") > F.col("u")).join(m, "u").select(F.col("v").alias("u"), F.col("m").alias("v"))
     return out.distinct()
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     # e holds (u, v) with u > v: every vertex with its smaller neighbours.
-    m = e.groupBy("u").agg(F.min("v").alias("m"))
+    m = _per_key(e, "u", F.min("v").alias("m"))
     joined = e.join(m, "u")
     hooked = joined.filter(F.col("v") != F.col("m")).select(F.col("v").alias("u"), F.col("m").alias("v"))
     own = m.select("u", F.col("m").alias("v"))
@@ -65,7 +75,7 @@ def connected_components(links: DataFrame, max_rounds: int = 100) -> DataFrame:
     labelled = vertices.join(parent, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
     )
-    sizes = labelled.groupBy("component").agg(F.count(F.lit(1)).alias("size"))
+    sizes = _per_key(labelled, "component", F.count(F.lit(1)).alias("size"))
     return labelled.join(sizes, "component").select("id", "component", "size")
 
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parley.operators import activity as act
-from parley.operators import audit, reactions, snippets, words
-from parley.sources.tables import read_channels, read_events, read_users
+from parley.operators import archive, audit, engagement, reactions, snippets, words
+from parley.session import scratch_path
+from parley.sources.tables import read_channels, read_events, read_table, read_users
 
 
 def table_counts(spark: SparkSession, root: str) -> DataFrame:
@@ -207,3 +208,22 @@ def mentions_received(spark: SparkSession, root: str) -> DataFrame:
 
 def reaction_count_mismatches(spark: SparkSession, root: str) -> DataFrame:
     return reactions.reaction_count_mismatches(read_events(spark, root))
+
+
+def user_sessions(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.user_sessions(read_events(spark, root))
+
+
+def user_retention(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.user_retention(read_events(spark, root))
+
+
+def reaction_delays(spark: SparkSession, root: str) -> DataFrame:
+    return engagement.reaction_delays(read_events(spark, root), read_table(spark, root, "reaction_log"))
+
+
+def readable_archive(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the readable messages to ``out`` and return them as written."""
+    out = out or scratch_path(spark, "readable-archive")
+    archive.readable_archive(read_events(spark, root), read_users(spark, root)).write.parquet(out)
+    return spark.read.parquet(out)

@@ -4,8 +4,9 @@ Command line::
 
     python -m parley.plans.ingest <exports folder> <destination folder>
 
-loads every drop under the folder into ``<destination>/events``, ``users``
-and ``channels`` and prints the rows loaded per drop and table.
+loads every drop under the folder into the destination's tables
+``chat_events``, ``chat_users`` and ``chat_channels``, which all reports read,
+and prints the rows loaded per drop and table.
 """
 
 from __future__ import annotations
@@ -17,22 +18,28 @@ from pyspark.sql import functions as F
 
 from parley.session import build_session, scratch_path
 from parley.sources import export as ex
-from parley.sources.tables import read_events, read_table
+from parley.sources.tables import CHANNELS, EVENTS, USERS, read_events, read_table, table_path
 
-TABLES = ("events", "users", "channels")
+TABLES = {"events": EVENTS, "users": USERS, "channels": CHANNELS}
 _KIND_OF_TABLE = {"events": ex.DAY, "users": ex.USERS_FILE, "channels": ex.CHANNELS_FILE}
 
 
-def drop_status(files: DataFrame) -> DataFrame:
+def parsed_elements(files: DataFrame) -> DataFrame:
+    """One row per array element of a drop's files, and one with a null ``position`` for a file without any."""
+    parsed = ex.with_document(ex.classify_paths(files).filter(F.col("drop").isNotNull()))
+    wanted = F.when(F.col("kind") != ex.OTHER, F.col("elements"))
+    return parsed.select(
+        "drop", "path", "kind", "file_channel", "file_date", "valid", F.posexplode_outer(wanted).alias("position", "element")
+    )
+
+
+def drop_status(parsed: DataFrame) -> DataFrame:
     """``(drop, ok)``: a drop is loadable only if all its day, user and channel files parse as arrays."""
-    checked = ex.with_document(ex.classify_paths(files).filter(F.col("drop").isNotNull()))
-    relevant = F.col("kind") != ex.OTHER
-    return checked.groupBy("drop").agg(F.bool_and(~relevant | F.col("valid")).alias("ok"))
+    return parsed.groupBy("drop").agg(F.bool_and((F.col("kind") == ex.OTHER) | F.col("valid")).alias("ok"))
 
 
 def _table_rows(loaded: DataFrame, table: str) -> DataFrame:
-    kind = _KIND_OF_TABLE[table]
-    rows = ex.elements(loaded.filter(F.col("kind") == kind), keep=("drop", "path", "file_channel", "file_date"))
+    rows = loaded.filter((F.col("kind") == _KIND_OF_TABLE[table]) & F.col("position").isNotNull())
     el = F.col("element")
     if table == "events":
         cols = [
@@ -41,7 +48,7 @@ def _table_rows(loaded: DataFrame, table: str) -> DataFrame:
             *ex.event_columns(el),
         ]
     elif table == "users":
-        cols = ex.user_rows(el)
+        cols = [*ex.user_rows(el), F.col("position")]
     else:
         cols = ex.channel_rows(el)
     return rows.select("drop", *cols, el.alias("payload"))
@@ -52,17 +59,19 @@ def ingest_files(files: DataFrame, dst: str) -> DataFrame:
 
     A drop with any malformed day, user or channel file loads nothing and
     is reported as ``failed``.  Each table is replaced as a whole; counts are
-    read back from the written tables.
+    read back from the written tables.  Files are parsed once, into a staged table.
     """
     spark = files.sparkSession
+    stage = scratch_path(spark, "parsed-export")
+    parsed_elements(files).write.parquet(stage)
+    parsed = spark.read.parquet(stage)
     # One row per drop: a small, bounded list of drop names.
-    status = [(r["drop"], bool(r["ok"])) for r in drop_status(files).collect()]
+    status = [(r["drop"], bool(r["ok"])) for r in drop_status(parsed).collect()]
     good = [d for d, ok in status if ok]
-    loaded = ex.classify_paths(files).filter(F.col("drop").isin(good))
-    base = dst.rstrip("/")
+    loaded = parsed.filter(F.col("drop").isin(good))
     counts = None
-    for table in TABLES:
-        path = f"{base}/{table}"
+    for table, name in TABLES.items():
+        path = table_path(dst, name)
         _table_rows(loaded, table).write.mode("overwrite").parquet(path)
         c = spark.read.parquet(path).groupBy("drop").count().withColumn("table_name", F.lit(table))
         counts = c if counts is None else counts.unionByName(c)
@@ -202,7 +211,7 @@ def partition_events_by_date(spark: SparkSession, root: str, dst: str | None = N
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(description="Load raw export drops into Parquet tables.")
     parser.add_argument("source", help="the exports folder holding one folder per drop")
-    parser.add_argument("destination", help="folder for the events, users and channels tables")
+    parser.add_argument("destination", help="workspace folder for the loaded tables")
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session("parley-ingest", args.master)

@@ -155,6 +155,34 @@ def reload_days(files: DataFrame, table_path: str, malformed_path: str | None =
     return reload
 
 
+def reload_changes_of(files: DataFrame, events: DataFrame) -> DataFrame:
+    """What a reload of ``files`` would change in ``events``, for each channel-day it replaces.
+
+    Columns: channel, date, path (the replacing file), added, removed, changed
+    and unchanged.  A message is a distinct ``ts`` of a channel-day; it is
+    changed when its texts differ.
+    """
+    winners = winning_files(files).winners.select("channel", "date", "path")
+    by = ["channel", "date", "ts"]
+
+    def messages(rows: DataFrame, texts: str) -> DataFrame:
+        found = F.sort_array(F.collect_set(F.struct("text")))  # in a struct, as a null text counts too
+        return rows.filter(F.col("ts").isNotNull()).groupBy(*by).agg(found.alias(texts))
+
+    new = messages(ex.day_events(files.join(winners.select("path"), "path", "left_semi")), "new")
+    old = messages(events.join(winners.select("channel", "date"), ["channel", "date"], "left_semi"), "old")
+    kinds = {"added": "old is null", "removed": "new is null", "changed": "old != new", "unchanged": "old = new"}
+    counts = new.join(old, by, "full").groupBy("channel", "date").agg(*(F.count_if(F.expr(e)).alias(k) for k, e in kinds.items()))
+    return winners.join(counts, ["channel", "date"], "left").select(
+        "channel", "date", "path", *(F.coalesce(k, F.lit(0)).cast("bigint").alias(k) for k in kinds)
+    )
+
+
+def reload_changes(spark: SparkSession, root: str) -> DataFrame:
+    """Preview a reload of the ``export_files`` drops; the loaded events stay as they are."""
+    return reload_changes_of(read_table(spark, root, "export_files"), read_events(spark, root))
+
+
 def reload_export_days(spark: SparkSession, root: str, dst: str | None = None) -> DataFrame:
     """Load the history into a date-partitioned table, reload the drops' channel-days, read the result."""
     dst = dst or scratch_path(spark, "events")

@@ -24,7 +24,8 @@ def read_corpus_dir(spark: SparkSession, root: str) -> DataFrame:
     ``root`` is the folder holding the language folders; each file is read
     whole by one task.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+    # The pattern also reaches language folders whose names start with "_".
+    files = spark.read.option("recursiveFileLookup", True).text(f"{root.rstrip('/')}/*", wholetext=True)
     rel = relative_path(F.col("_metadata.file_path"), root.rstrip("/") + "/.")
     return files.select(F.concat(F.lit(CORPUS_PREFIX), rel).alias("path"), F.col("value").alias("content"))
 

@@ -36,9 +36,10 @@ def read_export_tree(spark: SparkSession, root: str) -> DataFrame:
 
     Paths are relative to the parent of ``root`` (``exports/<drop>/…`` when
     ``root`` is the ``exports`` folder); ``landed_at`` is the file's
-    modification time.
+    modification time.  The pattern also reaches drops and channels whose
+    names start with ``_``.
     """
-    files = spark.read.option("recursiveFileLookup", True).text(root, wholetext=True)
+    files = spark.read.option("recursiveFileLookup", True).text(f"{root.rstrip('/')}/*/*", wholetext=True)
     return files.select(
         relative_path(F.col("_metadata.file_path"), root).alias("path"),
         F.col("value").alias("content"),
@@ -156,7 +157,11 @@ def user_rows(element: Column) -> list[Column]:
 
 
 def channel_rows(element: Column) -> list[Column]:
-    return [field(element, "id").alias("id"), field(element, "name").alias("name")]
+    return [
+        field(element, "id").alias("id"),
+        field(element, "name").alias("name"),
+        field(element, "members", "array<string>").alias("members"),
+    ]
 
 
 def export_users(files: DataFrame) -> DataFrame:

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import shutil
 import subprocess
 import sys
 
@@ -40,11 +39,7 @@ def test_command_lines(tmp_path):
     model = os.path.join(root, "model")
     assert "python" in run("parley.plans.classifier", corpus, model)
 
-    workspace = os.path.join(root, "workspace")
-    os.makedirs(workspace)
-    shutil.copytree(os.path.join(root, "tables", "events"), os.path.join(workspace, "chat_events.parquet"))
-    shutil.copytree(os.path.join(root, "tables", "users"), os.path.join(workspace, "chat_users.parquet"))
-    report = run("parley.plans.report", workspace, "--model", model, "--out", os.path.join(root, "report"))
+    report = run("parley.plans.report", os.path.join(root, "tables"), "--model", model, "--out", os.path.join(root, "report"))
     assert "authors" in report and "languages" in report
 
     loaded = run(

@@ -22,9 +22,9 @@ def loaded(spark, tmp_path_factory):
     report = ingest_files(read_export_tree(spark, exports), dst)
     rows = {(r["table_name"], r["rows"], r["status"]) for r in report.collect()}
     assert rows == {("events", 8, "loaded"), ("users", 5, "loaded"), ("channels", 2, "loaded")}
-    events = spark.read.parquet(f"{dst}/events")
-    users = spark.read.parquet(f"{dst}/users")
-    channels = spark.read.parquet(f"{dst}/channels")
+    events = spark.read.parquet(f"{dst}/chat_events.parquet")
+    users = spark.read.parquet(f"{dst}/chat_users.parquet")
+    channels = spark.read.parquet(f"{dst}/chat_channels.parquet")
     return events, users, channels
 
 

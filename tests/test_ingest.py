@@ -36,7 +36,7 @@ def test_odd_export_loads_everything(spark, tmp_out):
     exports = write_export(tmp_out, "d1", ODD)
     report = ingest_files(read_export_tree(spark, exports), os.path.join(tmp_out, "t"))
     assert {(r["table_name"], r["rows"]) for r in report.collect()} == {("events", 3), ("users", 1), ("channels", 0)}
-    events = spark.read.parquet(os.path.join(tmp_out, "t", "events"))
+    events = spark.read.parquet(os.path.join(tmp_out, "t", "chat_events.parquet"))
     got = {r["channel"]: r for r in events.collect()}
     assert set(got) == {"c++", "café x", "007"}
     assert got["c++"]["ts"] == "1577836800.500000"
@@ -53,7 +53,7 @@ def test_truncated_file_fails_its_whole_drop(spark, tmp_out):
     assert got[("bad", "events")] == (None, "failed")
     assert got[("bad", "users")] == (None, "failed")
     assert got[("good", "events")] == (8, "loaded")
-    users = spark.read.parquet(os.path.join(tmp_out, "t", "users"))
+    users = spark.read.parquet(os.path.join(tmp_out, "t", "chat_users.parquet"))
     assert users.filter(F.col("drop") == "bad").count() == 0
 
 
@@ -168,3 +168,9 @@ def test_user_upsert_latest_file_wins(spark, tmp_out):
         "U2": ("bo", False, "history"),
         "U3": ("cy", None, "exports/a/users.json"),
     }
+
+
+def test_underscore_folders_are_read(spark, tmp_out):
+    exports = write_export(tmp_out, "_d", {"users.json": [], "_ops/2020-01-01.json": [{"user": "U1"}]})
+    paths = {r["path"] for r in read_export_tree(spark, exports).select("path").collect()}
+    assert paths == {"exports/_d/users.json", "exports/_d/_ops/2020-01-01.json"}
