@@ -162,3 +162,13 @@ def test_hourly_windows_restart_from_saved_state(spark, tmp_out):
     got = windows.stream_hourly_windows(spark, os.path.join(tmp_out, "exports"), *paths, max_files_per_trigger=2)
     rows = {(r["channel"], int(r["ws"])): r["count"] for r in got.select("channel", F.unix_seconds("window_start").alias("ws"), "count").collect()}
     assert rows == dict(brute_windows(files))
+
+
+def test_unreadable_window_state_is_an_error(spark, tmp_out):
+    assert windows._previous(spark, f"{tmp_out}/none", windows.META_SCHEMA, 1) is None
+    # A made-up damaged state file.
+    os.makedirs(f"{tmp_out}/meta/slot=0")
+    with open(f"{tmp_out}/meta/slot=0/part-0.parquet", "w", encoding="utf-8") as fh:
+        fh.write("not a table")
+    with pytest.raises(Exception, match="(?i)parquet"):
+        windows._previous(spark, f"{tmp_out}/meta", windows.META_SCHEMA, 1)
