@@ -137,7 +137,7 @@ def latent_basis(passages: DataFrame, terms: np.ndarray, weight: np.ndarray, ran
     def multiply(basis: np.ndarray) -> np.ndarray:
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
-            for batch in W.portions(batches):
+            for batch in W.portions(batches, size=1 << 15):  # the matrix is dense: some 100 passages at a time
                 matrix = _item_weights(batch["text"], terms, weight)
                 total += matrix.T @ (matrix @ basis)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["product"])
@@ -171,10 +171,15 @@ def build_index(docs: DataFrame, items: DataFrame, rank: int) -> LatentIndex:
     if not len(terms):
         return LatentIndex(terms, np.zeros((0, 1)), np.zeros((0, 1)), [], np.zeros((0, 1)))
     basis = latent_basis(items, terms, weight, rank)
-    exact = _item_weights(column, terms, weight)
-    latent = exact @ basis
+    # The rows are dense, so they are made a few at a time; an item has no more terms than words.
+    longest, latent, shares = int(np.diff(first).max()), [], []
+    for i in range(0, len(column), 128):
+        exact = _item_weights(column.slice(i, 128), terms, weight)
+        latent.append(exact @ basis)
+        shares.append(-np.sort(-exact * exact, axis=1)[:, :longest])
+    latent = np.concatenate(latent)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    return LatentIndex(terms, (basis * weight[:, None]).astype(np.float32), latent.astype(np.float32), texts, -np.sort(-exact * exact, axis=1))
+    return LatentIndex(terms, (basis * weight[:, None]).astype(np.float32), latent.astype(np.float32), texts, np.concatenate(shares))
 
 
 class Leak(NamedTuple):
@@ -215,9 +220,9 @@ def search(index: LatentIndex, min_cosine: float, min_covered: float) -> Callabl
         key, term, row, window = key[many], term[many], row[many], window[many]
         start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
         best: dict[tuple[int, int], tuple[float, int]] = {}
-        for i in range(0, len(start), 4096):
-            some = start[i : i + 4096]
-            to = start[i + 4096] if i + 4096 < len(start) else len(key)
+        for i in range(0, len(start), 1024):
+            some = start[i : i + 1024]
+            to = start[i + 1024] if i + 1024 < len(start) else len(key)
             latent = np.add.reduceat(index.vectors[term[some[0] : to]], some - some[0], axis=0)
             latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
             cosines = latent @ index.items.T

@@ -32,7 +32,7 @@ PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long"
 PACKED = PIECES + ", sequence_id long, offset long"
 
 #: Words whose ids a task remembers before it starts anew.
-_REMEMBERED = 800_000
+_REMEMBERED = 400_000
 
 
 class WordIds:
@@ -108,7 +108,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, capacity: int) -> DataFra
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         words = word_ids(tokenizer_file)
         end = array("I", [END_TOKEN]).tobytes()
-        for batch in portions(batches):
+        for batch in portions(batches, size=1 << 20):  # each word is a Python object of some 50 bytes
             rows = []
             texts = [text or b"" for text in batch["text"].to_pylist()]
             for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.encode(texts)):

@@ -18,7 +18,7 @@ import pyarrow.compute as pc
 SPACES = b"\t\n\x0b\x0c\r "
 
 #: Bytes hashed at a time; bounds the memory of the 8-byte arrays below.
-_BLOCK = 1 << 20
+_BLOCK = 1 << 18
 
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
@@ -76,7 +76,7 @@ class Words(NamedTuple):
         return np.repeat(np.arange(len(self.first) - 1), np.diff(self.first))
 
 
-def portions(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 4 << 20) -> Iterator[pa.RecordBatch]:
+def portions(batches: Iterable[pa.RecordBatch], column: str = "text", size: int = 2 << 20) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``size`` bytes of text, which bounds a task's memory.
 
     A longer text makes a batch of its own.
