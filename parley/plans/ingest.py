@@ -135,7 +135,8 @@ def field_samples_of(files: DataFrame, n: int = 11) -> DataFrame:
     """The first ``n`` values of every top-level field of the day files, in path and array order.
 
     ``channel`` and ``date`` take the path's values.  The row-number filter
-    keeps at most ``n`` rows per field in each task before the shuffle.
+    keeps at most ``n`` rows per field in each task before the shuffle; only
+    values that stay become JSON text.
     """
     els = ex.elements(
         ex.classify_paths(files).filter(F.col("kind") == ex.DAY),
@@ -146,23 +147,23 @@ def field_samples_of(files: DataFrame, n: int = 11) -> DataFrame:
         F.col("position").alias("element"),
         F.explode(F.try_variant_get("element", "$", "map<string,variant>")).alias("field", "value"),
     ).filter(~F.col("field").isin("channel", "date"))
-    payload = payload.select("field", "path", "element", F.to_json("value").alias("value_json"))
+    payload = payload.select("field", "path", "element", "value")
     added = els.select(
         "path",
         F.col("position").alias("element"),
         F.explode(
             F.array(
-                F.struct(F.lit("channel").alias("field"), F.to_json(F.col("file_channel").cast("variant")).alias("v")),
-                F.struct(F.lit("date").alias("field"), F.to_json(F.col("file_date").cast("variant")).alias("v")),
+                F.struct(F.lit("channel").alias("field"), F.col("file_channel").cast("variant").alias("v")),
+                F.struct(F.lit("date").alias("field"), F.col("file_date").cast("variant").alias("v")),
             )
         ).alias("s"),
-    ).select(F.col("s.field").alias("field"), "path", "element", F.col("s.v").alias("value_json"))
+    ).select(F.col("s.field").alias("field"), "path", "element", F.col("s.v").alias("value"))
     order = Window.partitionBy("field").orderBy("path", "element")
     return (
         payload.unionByName(added)
         .withColumn("position", F.row_number().over(order))
         .filter(F.col("position") <= n)
-        .select("field", F.col("position").cast("int").alias("position"), "path", F.col("element").cast("int").alias("element"), "value_json")
+        .select("field", F.col("position").cast("int").alias("position"), "path", F.col("element").cast("int").alias("element"), F.to_json("value").alias("value_json"))
     )
 
 
