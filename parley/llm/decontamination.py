@@ -3,9 +3,11 @@
 Passages are TF-IDF vectors over the benchmark's telling words, with document
 frequencies counted over all documents.  A randomised singular value
 decomposition (Halko, Martinsson and Tropp, SIAM Review 2011), whose products
-Spark computes part by part, gives a latent space of bounded rank.  Every
-document is cut into overlapping windows, and a window whose cosine with a
-benchmark item is high enough is a candidate.
+Spark computes part by part, gives a latent space of bounded rank.  No more
+items share a space than it has dimensions, so that none is blurred.  Every
+document is cut into overlapping windows, and each window whose cosine with a
+benchmark item is high enough is a candidate.  So is one that holds a run of
+the item's words unchanged, whatever its cosine: no verbatim copy is missed.
 
 Candidates are then checked on the words themselves: the longest common
 subsequence with the item must cover most of the item; or, for a paraphrase,
@@ -35,7 +37,9 @@ STEPS = 4
 #: Bits of a word's hash that tell words apart in the table of telling words.
 TERM_BITS = 22
 #: The rarest words of an item that stand for it.
-ITEM_TERMS = 12
+ITEM_TERMS = 24
+#: The most words of an item's run that makes a window a candidate.
+RUN = 8
 
 
 class Item(NamedTuple):
@@ -108,13 +112,14 @@ def passage_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[dict[int, i
 
 
 class LatentIndex(NamedTuple):
-    """A block of items in the latent space."""
+    """Some items in a latent space of their own."""
 
     terms: np.ndarray  # the terms, ascending
     vectors: np.ndarray  # (terms, rank): a term's latent vector times its weight
     items: np.ndarray  # (items, rank), of length one
     texts: list[Item]
     shares: np.ndarray  # for each item, the squares of its terms' weights, which add up to 1, falling
+    runs: list[tuple[int, int]]  # for each item, the length and hash of a run of its words
 
 
 def _item_weights(column: pa.Array, terms: np.ndarray, weight: np.ndarray) -> np.ndarray:
@@ -153,24 +158,24 @@ def latent_basis(passages: DataFrame, terms: np.ndarray, weight: np.ndarray, ran
     return basis @ turn[:, order]
 
 
-def build_index(docs: DataFrame, items: DataFrame, rank: int) -> LatentIndex:
-    """The index of one block of ``items`` (item_id, text); see ``leaks``."""
-    rows = [r for r in items.collect() if r["text"] and _plain(r["text"])]
-    texts = [Item(r["item_id"], _plain(r["text"]), _plain(answer_of(r["text"]))) for r in rows]
-    column = pa.array([r["text"] for r in rows], pa.string())
+def _run(terms: np.ndarray, weight: np.ndarray) -> tuple[int, int]:
+    """The length and hash of a run about the rarest word; the outermost words may touch other punctuation in a copy."""
+    n = min(RUN, max(1, len(terms) - 2))
+    least = min(1, len(terms) - n)
+    start = int(np.clip(weight.argmax() - n // 2, least, max(least, len(terms) - 1 - n)))
+    return n, int(W.windows(terms[start : start + n].astype(np.uint64), n)[0])
+
+
+def _latent_index(spark: SparkSession, texts: list[Item], column: pa.Array, terms: np.ndarray, weight: np.ndarray, rank: int) -> LatentIndex:
     own, first = _terms(W.texts(column))
-    terms = np.unique(own)
-    counts, total = passage_frequencies(docs, terms)
-    weight = np.log((1 + total) / (1 + np.array([counts.get(t, 0) for t in terms.tolist()], dtype=float))) + 0.01
-    telling = set()
+    place, telling, runs = np.searchsorted(terms, own), set(), []
     for a, b in zip(first[:-1], first[1:]):
-        at = np.searchsorted(terms, np.unique(own[a:b]))
+        at = np.unique(place[a:b])
         telling.update(at[np.argsort(-weight[at], kind="stable")[:ITEM_TERMS]].tolist())
+        runs.append(_run(own[a:b], weight[place[a:b]]))
     keep = np.array(sorted(telling), dtype=np.int64)
     terms, weight = terms[keep], weight[keep]
-    if not len(terms):
-        return LatentIndex(terms, np.zeros((0, 1)), np.zeros((0, 1)), [], np.zeros((0, 1)))
-    basis = latent_basis(items, terms, weight, rank)
+    basis = latent_basis(spark.createDataFrame([(x,) for x in column.to_pylist()], "text string"), terms, weight, rank)
     # The rows are dense, so they are made a few at a time; an item has no more terms than words.
     longest, latent, shares = int(np.diff(first).max()), [], []
     for i in range(0, len(column), 128):
@@ -179,7 +184,24 @@ def build_index(docs: DataFrame, items: DataFrame, rank: int) -> LatentIndex:
         shares.append(-np.sort(-exact * exact, axis=1)[:, :longest])
     latent = np.concatenate(latent)
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    return LatentIndex(terms, (basis * weight[:, None]).astype(np.float32), latent.astype(np.float32), texts, np.concatenate(shares))
+    vectors = (basis * weight[:, None]).astype(np.float32)
+    return LatentIndex(terms, vectors, latent.astype(np.float32), texts, np.concatenate(shares), runs)
+
+
+def build_index(docs: DataFrame, items: DataFrame, rank: int) -> list[LatentIndex]:
+    """The index of one block of ``items`` (item_id, text), ``rank`` items a latent space; see ``leaks``."""
+    rows = [r for r in items.collect() if r["text"] and _plain(r["text"])]
+    if not rows:
+        return []
+    texts = [Item(r["item_id"], _plain(r["text"]), _plain(answer_of(r["text"]))) for r in rows]
+    column = pa.array([r["text"] for r in rows], pa.string())
+    terms = np.unique(_terms(W.texts(column))[0])
+    counts, total = passage_frequencies(docs, terms)
+    weight = np.log((1 + total) / (1 + np.array([counts.get(t, 0) for t in terms.tolist()], dtype=float))) + 0.01
+    return [
+        _latent_index(docs.sparkSession, texts[i : i + rank], column.slice(i, rank), terms, weight, rank)
+        for i in range(0, len(rows), rank)
+    ]
 
 
 class Leak(NamedTuple):
@@ -190,13 +212,104 @@ class Leak(NamedTuple):
     has_answer: bool
 
 
-def search(index: LatentIndex, min_cosine: float, min_covered: float) -> Callable[[W.Texts], list[Leak]]:
+class _Hits(NamedTuple):
+    """Windows that may hold an item."""
+
+    row: np.ndarray
+    item: np.ndarray
+    word: np.ndarray  # the window's first word in its text; below 0 if the window begins before the text
+    cosine: np.ndarray
+
+
+def _candidates(
+    index: LatentIndex, fewest: int, min_cosine: float, term: np.ndarray, step: np.ndarray, base: np.ndarray, exact: np.ndarray
+) -> _Hits:
+    """The windows near an item, and those of ``exact`` (window, item).
+
+    ``term`` and ``step`` are those of each telling word, in order; a text's first window is in ``base``.
+    """
+    count = np.bincount(step, minlength=int(base[-1]) + STEPS)
+    begin = np.cumsum(count) - count
+    sums = np.append(0, np.cumsum(count))
+    window = np.union1d(np.flatnonzero(sums[STEPS:] - sums[:-STEPS] >= fewest), exact[:, 0])
+    found = []
+    for i in range(0, len(window), 1024):
+        some = window[i : i + 1024]
+        # Each step's words are added up once, and then the steps of each window.
+        steps = np.unique(some[:, None] + np.arange(STEPS))
+        steps = steps[count[steps] > 0]
+        size = count[steps]
+        to = np.cumsum(size)
+        words = np.arange(size.sum()) + np.repeat(begin[steps] - to + size, size)
+        parts = np.zeros((len(steps) + 1, index.vectors.shape[1]), dtype=np.float32)
+        if len(steps):
+            parts[:-1] = np.add.reduceat(index.vectors[term[words]], to - size, axis=0)
+        slot = np.full(some[-1] - some[0] + STEPS, len(steps))
+        slot[steps - some[0]] = np.arange(len(steps))
+        latent = sum(parts[slot[some - some[0] + k]] for k in range(STEPS))
+        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+        cosines = latent @ index.items.T
+        near = cosines >= min_cosine
+        own = exact[(exact[:, 0] >= some[0]) & (exact[:, 0] <= some[-1])]
+        near[np.searchsorted(some, own[:, 0]), own[:, 1]] = True
+        w, k = np.nonzero(near)
+        found.append((some[w], k, cosines[w, k]))
+    if not found:
+        return _Hits(*np.zeros((4, 0), dtype=np.int64))
+    at, item, cosine = map(np.concatenate, zip(*found))
+    row = np.searchsorted(base, at, side="right") - 1
+    order = np.lexsort((at, item, row))
+    return _Hits(row[order], item[order], ((at - base[row] - (STEPS - 1)) * STEP)[order], cosine[order])
+
+
+def search(indexes: list[LatentIndex], min_cosine: float, min_covered: float) -> Callable[[W.Texts], list[Leak]]:
     """A function that finds the leaks in a batch of texts."""
+    terms = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *(x.terms for x in indexes)]))
     place_of = np.full(1 << TERM_BITS, -1, dtype=np.int32)
-    place_of[index.terms] = np.arange(len(index.terms))
-    # So many terms in common with some item are the least that its cosine can come from.
-    enough = np.cumsum(index.shares, axis=1) >= min_cosine**2
-    fewest = int(enough.argmax(axis=1).min(initial=index.shares.shape[1])) + 1
+    place_of[terms] = np.arange(len(terms))
+    own_place, fewest = [], []
+    runs: dict[int, dict[int, list[tuple[int, int]]]] = {}
+    for g, index in enumerate(indexes):
+        own_place.append(np.full(len(terms), -1, dtype=np.int32))
+        own_place[-1][place_of[index.terms]] = np.arange(len(index.terms))
+        # So many terms in common with some item are the least that its cosine can come from.
+        enough = np.cumsum(index.shares, axis=1) >= min_cosine**2
+        fewest.append(int(enough.argmax(axis=1).min(initial=index.shares.shape[1])) + 1)
+        for k, (n, value) in enumerate(index.runs):
+            runs.setdefault(n, {}).setdefault(value, []).append((g, k))
+    marks = {}
+    for n, values in runs.items():
+        marks[n] = np.zeros(1 << TERM_BITS, dtype=bool)
+        marks[n][np.array(list(values), dtype=np.uint64) >> np.uint64(64 - TERM_BITS)] = True
+
+    def copies(own: np.ndarray) -> list[tuple[int, int, int]]:
+        """Where a run of an item's words stands: the word, the index and the item."""
+        out = []
+        for n, values in runs.items():
+            found = W.windows(own.astype(np.uint64), n)
+            at = np.flatnonzero(marks[n][found >> np.uint64(64 - TERM_BITS)])
+            out += [(i, g, k) for i, value in zip(at.tolist(), found[at].tolist()) for g, k in values.get(value, ())]
+        return out
+
+    def verified(words: list[bytes], item: Item, starts: list[int], cosines: list[float], row: int) -> Leak | None:
+        """The best of the windows at ``starts``, which overlap or touch, that hold the item."""
+
+        def near(first: int, last: int) -> list[str]:
+            part = words[max(0, first - len(item.words)) : max(0, last + STEP * STEPS + len(item.words))]
+            return _plain(b" ".join(part).decode())
+
+        # The common subsequence has no more words than the two texts share; half an item is the least that counts.
+        if 2 * sum(map(set(near(starts[0], starts[-1])).__contains__, item.words)) < len(item.words):
+            return None
+        best = None
+        for start, cosine in zip(starts, cosines):
+            text = near(start, start)
+            covered = common_subsequence(item.words, text) / len(item.words)
+            has_answer = _contains(text, item.answer)
+            if covered >= max(min_covered, 0.5) or covered >= 0.5 and has_answer and len(item.answer) >= 5:
+                leak = Leak(row, item.item_id, cosine, covered, has_answer)
+                best = max(best or leak, leak, key=lambda x: (x.covered, x.has_answer, x.cosine))
+        return best
 
     def find(batch: W.Texts) -> list[Leak]:
         own, first = _terms(batch)
@@ -204,48 +317,29 @@ def search(index: LatentIndex, min_cosine: float, min_covered: float) -> Callabl
         at = np.flatnonzero(place >= 0)
         if not len(at):
             return []
-        row, step = _places(at, first)
-        # A word counts in each window that covers its step; a window is named by its first step.
-        window = (step[:, None] - np.arange(STEPS)).ravel()
-        term, row = np.repeat(place[at], STEPS), np.repeat(row, STEPS)
-        inside = window >= _steps(first)[row] - (STEPS - 1)
-        key = row[inside] * (_steps(first)[-1] + STEPS) + window[inside] + STEPS
-        order = np.argsort(key, kind="stable")
-        key, term, row, window = key[order], term[inside][order], row[inside][order], window[inside][order]
-        start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        size = np.diff(np.append(start, len(key)))
-        many = np.repeat(size >= fewest, size)
-        if not many.any():
-            return []
-        key, term, row, window = key[many], term[many], row[many], window[many]
-        start = np.flatnonzero(np.append(True, key[1:] != key[:-1]))
-        best: dict[tuple[int, int], tuple[float, int]] = {}
-        for i in range(0, len(start), 1024):
-            some = start[i : i + 1024]
-            to = start[i + 1024] if i + 1024 < len(start) else len(key)
-            latent = np.add.reduceat(index.vectors[term[some[0] : to]], some - some[0], axis=0)
-            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-            cosines = latent @ index.items.T
-            for w, k in zip(*np.nonzero(cosines >= min_cosine)):
-                pair, value = (int(row[some[w]]), int(k)), (float(cosines[w, k]), int(window[some[w]]))
-                best[pair] = max(best.get(pair, value), value)
-        out, steps = [], _steps(first)
-        words: dict[int, list[bytes]] = {}
-        for (r, k), (cosine, w) in best.items():
-            if r not in words:
-                words = {r: batch.data[batch.offsets[r] : batch.offsets[r + 1]].tobytes().split()}
-            item = index.texts[k]
-            a = (w - int(steps[r])) * STEP
-            near = words[r][max(0, a - len(item.words)) : max(0, a + STEP * STEPS + len(item.words))]
-            near = _plain(b" ".join(near).decode())
-            # The common subsequence has no more words than the two texts share; half an item is the least that counts.
-            if 2 * sum(map(set(near).__contains__, item.words)) < len(item.words):
-                continue
-            covered = common_subsequence(item.words, near) / len(item.words)
-            has_answer = _contains(near, item.answer)
-            if covered >= max(min_covered, 0.5) or covered >= 0.5 and has_answer and len(item.answer) >= 5:
-                out.append(Leak(r, item.item_id, cosine, covered, has_answer))
-        return out
+        # Empty steps between the texts keep a window within one text; a window is named by its first step.
+        base = _steps(first) + (STEPS - 1) * np.arange(len(first))
+        padded = lambda row, step: step + (STEPS - 1) * (row + 1)
+        step, place = padded(*_places(at, first)), place[at]
+        exact = np.array(copies(own), dtype=np.int64).reshape(-1, 3)
+        exact[:, 0] = padded(*_places(exact[:, 0], first))
+        best: dict[tuple[int, int, int], Leak] = {}
+        words: tuple[int, list[bytes]] = (-1, [])
+        for g, index in enumerate(indexes):
+            term = own_place[g][place]
+            mine = term >= 0
+            hits = _candidates(index, fewest[g], min_cosine, term[mine], step[mine], base, exact[exact[:, 1] == g][:, ::2])
+            apart = (np.diff(hits.row) != 0) | (np.diff(hits.item) != 0)
+            edges = np.flatnonzero(np.concatenate([[True], apart, [True]])) if len(hits.row) else np.zeros(0, dtype=np.int64)
+            for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
+                r, k = int(hits.row[a]), int(hits.item[a])
+                if r != words[0]:
+                    words = r, batch.data[batch.offsets[r] : batch.offsets[r + 1]].tobytes().split()
+                top = a + int(hits.cosine[a:b].argmax())
+                leak = verified(words[1], index.texts[k], [int(hits.word[top])], [float(hits.cosine[top])], r)
+                if leak:
+                    best[r, g, k] = max(best.get((r, g, k), leak), leak, key=lambda x: (x.covered, x.has_answer, x.cosine))
+        return list(best.values())
 
     return find
 
@@ -257,7 +351,7 @@ def _blocks(items: DataFrame, size: int) -> list[DataFrame]:
 
 
 def leaks(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.5, min_covered: float = 0.75, block_items: int = 5000
+    docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.4, min_covered: float = 0.75, block_items: int = 5000
 ) -> DataFrame:
     """Each document and benchmark item found in it: doc_id, item_id, cosine, covered, has_answer.
 
@@ -269,7 +363,7 @@ def leaks(
     for block in _blocks(benchmark.select("item_id", "text"), block_items):
         index = build_index(docs, block, rank)
 
-        def find(batches: Iterator[pa.RecordBatch], index: LatentIndex = index) -> Iterator[pa.RecordBatch]:
+        def find(batches: Iterator[pa.RecordBatch], index: list[LatentIndex] = index) -> Iterator[pa.RecordBatch]:
             look = search(index, min_cosine, min_covered)
             for batch in W.portions(batches):
                 rows = look(W.texts(batch["text"]))
@@ -283,13 +377,13 @@ def leaks(
     return found
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.5, min_covered: float = 0.75) -> DataFrame:
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.4, min_covered: float = 0.75) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that hold no benchmark item."""
     kept = docs
     for block in _blocks(benchmark.select("item_id", "text"), 5000):
         index = build_index(docs, block, rank)
 
-        def clean(batches: Iterator[pa.RecordBatch], index: LatentIndex = index) -> Iterator[pa.RecordBatch]:
+        def clean(batches: Iterator[pa.RecordBatch], index: list[LatentIndex] = index) -> Iterator[pa.RecordBatch]:
             look = search(index, min_cosine, min_covered)
             for batch in W.portions(batches):
                 keep = np.ones(batch.num_rows, dtype=bool)

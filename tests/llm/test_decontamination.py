@@ -49,6 +49,14 @@ def test_blocks_find_the_same(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(i, i) for i in range(12)]
 
 
+def test_finds_copies_of_long_items(spark):
+    """Made-up items whose telling words lie far apart."""
+    items = [(i, " ".join(f"i{i}w{k}" for k in range(3000))) for i in range(6)]
+    docs = spark.createDataFrame([(i, f"start {text} end") for i, text in items], "doc_id long, text string")
+    got = decontamination.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(i, i) for i in range(6)]
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.leaks(odd_docs, none).count() == 0
