@@ -329,14 +329,13 @@ def search(indexes: list[LatentIndex], min_cosine: float, min_covered: float) ->
             term = own_place[g][place]
             mine = term >= 0
             hits = _candidates(index, fewest[g], min_cosine, term[mine], step[mine], base, exact[exact[:, 1] == g][:, ::2])
-            apart = (np.diff(hits.row) != 0) | (np.diff(hits.item) != 0)
+            apart = (np.diff(hits.row) != 0) | (np.diff(hits.item) != 0) | (np.diff(hits.word) > STEP * STEPS)
             edges = np.flatnonzero(np.concatenate([[True], apart, [True]])) if len(hits.row) else np.zeros(0, dtype=np.int64)
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
                 r, k = int(hits.row[a]), int(hits.item[a])
                 if r != words[0]:
                     words = r, batch.data[batch.offsets[r] : batch.offsets[r + 1]].tobytes().split()
-                top = a + int(hits.cosine[a:b].argmax())
-                leak = verified(words[1], index.texts[k], [int(hits.word[top])], [float(hits.cosine[top])], r)
+                leak = verified(words[1], index.texts[k], hits.word[a:b].tolist(), hits.cosine[a:b].tolist(), r)
                 if leak:
                     best[r, g, k] = max(best.get((r, g, k), leak), leak, key=lambda x: (x.covered, x.has_answer, x.cosine))
         return list(best.values())

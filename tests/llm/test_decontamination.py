@@ -57,6 +57,17 @@ def test_finds_copies_of_long_items(spark):
     assert sorted((r["doc_id"], r["item_id"]) for r in got) == [(i, i) for i in range(6)]
 
 
+def test_a_similar_window_does_not_hide_the_passage(spark):
+    """Made-up text: an item's words in reverse come first, and its copy stands among words of other items."""
+    items = [(i, " ".join(f"i{i}w{k}" for k in range(24))) for i in range(12)]
+    words = items[0][1].split()
+    others = " ".join(f"i{i}w{k}" for k in range(24) for i in range(1, 12))
+    text = " ".join([*words[::-1], *["filler"] * 300, others, *words, others])
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    got = decontamination.leaks(docs, spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert [(r["item_id"], r["covered"]) for r in got] == [(0, 1.0)]
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.leaks(odd_docs, none).count() == 0
