@@ -5,7 +5,8 @@ Online Log Parsing Approach with Fixed Depth Tree", ICWS 2017).  Words with
 digits count as variable fields.  A line's leaf is given by its number of words
 and its leading words.  A leaf's first line is its template; a line that agrees
 with it in most stretches of words follows it, with the differing stretches as
-variable fields, and any other line is a template of its own.
+variable fields, and any other line is a template of its own.  In lines with
+fewer words than stretches, the leading words, equal in a whole leaf, don't count.
 
 A template found in several documents is boilerplate.  Its lines stay in the
 first of these documents, so that no content vanishes from the corpus, and are
@@ -41,7 +42,7 @@ def _stretches(words: Column, n: Column) -> Column:
 
 
 def line_paths(rows: DataFrame, min_words: int) -> DataFrame:
-    """For each line of ``rows`` (key, place, text) with ``min_words`` or more: its leaf and stretches."""
+    """For each line of ``rows`` (key, place, text) with ``min_words`` or more: its leaf, number of words and stretches."""
     lines = rows.select("key", "place", F.posexplode(F.split("text", "\n")).alias("line", "content"))
     words = lines.select("key", "place", "line", _words(F.col("content")).alias("words")).withColumn("n", F.size("words"))
     return words.filter(F.col("n") >= min_words).select(
@@ -49,6 +50,7 @@ def line_paths(rows: DataFrame, min_words: int) -> DataFrame:
         "place",
         "line",
         F.xxhash64("n", F.slice("words", 1, LEADING_WORDS)).alias("leaf"),
+        "n",
         _stretches(F.col("words"), F.col("n")).alias("stretches"),
     )
 
@@ -68,7 +70,9 @@ def recurring_lines(rows: DataFrame, min_documents: int, min_words: int, agreeme
     equal = sum(
         (F.get("stretches", F.lit(i)) == F.get("template", F.lit(i))).cast("int") for i in range(STRETCHES)
     )
-    followed = F.when(equal >= agreement, F.col("template")).otherwise(F.col("stretches"))
+    # A short line has empty stretches, which are always equal; of its words after the leading ones, the same share must agree.
+    differing = F.when(F.col("n") < STRETCHES, F.floor((F.col("n") - LEADING_WORDS) * (STRETCHES - agreement) / STRETCHES))
+    followed = F.when(STRETCHES - equal <= F.coalesce(differing, F.lit(STRETCHES - agreement)), F.col("template")).otherwise(F.col("stretches"))
     found = staged(
         paths.join(first, "leaf").select("key", "place", "line", F.xxhash64("leaf", followed).alias("template")), "template-lines"
     )
@@ -90,7 +94,9 @@ def drop_recurring_lines(
     ``min_documents`` documents make a template recurring; shorter lines than
     ``min_words`` are no templates; a line follows a template when
     ``agreement`` of its ``STRETCHES`` stretches are equal.  Null and empty
-    texts stay as they are.  Rows without an id come last in the order of
+    ``agreement`` of its ``STRETCHES`` stretches are equal, or in a shorter line
+    that share of the words after the leading ones.  Null and empty
+  Rows without an id come last in the order of
     documents, and count as one.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))

@@ -25,6 +25,16 @@ def test_equal_leading_words_do_not_make_a_template(spark):
     assert line_templates.drop_recurring_lines(docs).agg(F.sum("lines_dropped")).first()[0] == 0
 
 
+def test_short_lines_with_other_endings_stay(spark):
+    ends = ["know", "care", "mind", "sleep"]
+    lines = ["I do not {0}", "You may not {0} {0}", "He has been {0} {0} today", "She will be {0} {0} at home"]
+    docs = [(i, "\n".join(lines).format(end)) for i, end in enumerate(ends)]
+    got = line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string"))
+    assert got.agg(F.sum("lines_dropped")).first()[0] == 0
+    same = spark.createDataFrame([(i, f"I do not know\nWe all met here on {end} morning") for i, end in enumerate(ends)], "doc_id long, text string")
+    assert sorted(r["lines_dropped"] for r in line_templates.drop_recurring_lines(same).collect()) == [0, 2, 2, 2]
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     got = line_templates.drop_recurring_lines(odd_docs).select("doc_id", "text").collect()
     key = lambda r: (r[0] is None, r[0] or 0, r[1] is None, r[1] or "")
