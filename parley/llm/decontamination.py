@@ -2,19 +2,19 @@
 
 Passages are TF-IDF vectors over the benchmark's telling words, with document
 frequencies counted over all documents.  A randomised singular value
-decomposition (Halko, Martinsson and Tropp, SIAM Review 2011), whose products
-Spark computes part by part, gives a latent space of bounded rank.  No more
-items share a space than it has dimensions, so that none is blurred.  Every
-document is cut into overlapping windows, and each window whose cosine with a
-benchmark item is high enough is a candidate.  So is one that holds a run of
-the item's words unchanged, whatever its cosine: no verbatim copy is missed.
-
-Candidates are then checked on the words themselves: the longest common
-subsequence with the item must cover most of the item; or, for a paraphrase,
-half of it together with the item's answer.
-
-The benchmark is searched for in blocks of bounded size, so neither its size
-nor the corpus's is limited.
+decomposition (Halko, Martinsson and Tropp, SIAM Review 2011) of passages of the
+corpus and of the benchmark gives a latent space of far fewer dimensions than
+there are words.  Spark computes its products part by part and adds them up.  Scaled by
+the singular values, a passage's place there depends on what sets it apart, not on
+what most passages share.
+
+Every document is cut into overlapping windows.  Each window whose cosine with a
+benchmark item is high enough is a candidate, and candidates are then checked on
+the words themselves: the longest common subsequence with the item must cover most
+of the item; or, for a paraphrase, half of it together with the item's answer.
+
+The benchmark is searched for in blocks of bounded size, one after the other, so neither
+its size nor the corpus's is limited by memory.
 """
 
 from __future__ import annotations
@@ -29,17 +29,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import words as W
-from parley.llm.tables import documents, id_and_text
+from parley.llm.tables import documents, id_and_text, staged
 
 #: Words of a step, and steps of a window: windows overlap by all but one step.
 STEP = 16
 STEPS = 4
 #: Bits of a word's hash that tell words apart in the table of telling words.
 TERM_BITS = 22
-#: The rarest words of an item that stand for it.
+#: The rarest words of an item, or of a part of it, that stand for it.
 ITEM_TERMS = 24
-#: The most words of an item's run that makes a window a candidate.
-RUN = 8
+#: Longer items are searched for in parts of at most so many words.
+PART = STEP * STEPS
+#: Parts of fewer words are compared with windows of ``SHORT_STEPS`` steps, which hold such a part whole.
+SHORT, SHORT_STEPS = 18, 2
+#: Items that share a latent space, and its dimensions.
+SPACE_ITEMS = 256
+RANK = 128
+#: Passages of the corpus from which the latent space is learned.
+SAMPLE = 8000
 
 
 class Item(NamedTuple):
@@ -111,96 +118,122 @@ def passage_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[dict[int, i
     return found, found.pop(-1, 0)
 
 
+def sample_passages(docs: DataFrame, rows: int = SAMPLE) -> DataFrame:
+    """One passage (``text``) each of about ``rows`` documents, picked evenly by a hash of their texts."""
+    total = docs.count()
+    picked = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < min(1.0, rows / max(total, 1)) * 1_000_003)
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in W.portions(batches):
+            data, offsets = W.texts(batch["text"])
+            start, end, first = W.bounds(W.Texts(data, offsets))
+            out = []
+            for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
+                if a < b:
+                    at = a + (b * 7919) % max(1, b - a - PART + 1)
+                    out.append(data[start[at] : end[min(b, at + PART) - 1]].tobytes())
+            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["text"])
+
+    return id_and_text(picked).mapInArrow(cut, "text binary")
+
+
 class LatentIndex(NamedTuple):
     """Some items in a latent space of their own."""
 
     terms: np.ndarray  # the terms, ascending
     vectors: np.ndarray  # (terms, rank): a term's latent vector times its weight
-    items: np.ndarray  # (items, rank), of length one
+    parts: np.ndarray  # (parts of items, rank), of length one
+    item: np.ndarray  # the item of each part
+    short: np.ndarray  # whether a part has fewer than ``SHORT`` words
     texts: list[Item]
-    shares: np.ndarray  # for each item, the squares of its terms' weights, which add up to 1, falling
-    runs: list[tuple[int, int]]  # for each item, the length and hash of a run of its words
 
 
-def _item_weights(column: pa.Array, terms: np.ndarray, weight: np.ndarray) -> np.ndarray:
+def _weights(column: pa.Array, terms: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """TF-IDF rows of length one, of passages over ``terms``."""
     own, first = _terms(W.texts(column))
     at = np.flatnonzero(np.isin(own, terms))
-    out = np.zeros((len(first) - 1, len(terms)))
+    out = np.zeros((len(first) - 1, len(terms)), dtype=np.float32)
     column_of = np.searchsorted(terms, own[at])
     np.add.at(out, (np.searchsorted(first, at, side="right") - 1, column_of), weight[column_of])
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 
-def latent_basis(passages: DataFrame, terms: np.ndarray, weight: np.ndarray, rank: int, rounds: int = 2) -> np.ndarray:
-    """The leading right singular vectors ``(terms, rank)`` of the passages' TF-IDF matrix.
+def latent_basis(passages: DataFrame, terms: np.ndarray, weight: np.ndarray, rank: int, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
+    """The leading right singular vectors ``(terms, rank)`` of the passages' TF-IDF matrix, and the singular values.
 
-    Each round multiplies the matrix and its transpose with the current basis,
-    one partition of passages at a time; only products of the basis's size leave a task.
+    ``passages`` has ``text`` and ``share``, how much a passage counts.  Each round multiplies the
+    matrix and its transpose with the current basis, some passages at a time.  Tasks give products
+    of the basis's size, which one task adds up as they stream by, so that a single one reaches the driver.
     """
 
     def multiply(basis: np.ndarray) -> np.ndarray:
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
-            for batch in W.portions(batches, size=1 << 15):  # the matrix is dense: some 100 passages at a time
-                matrix = _item_weights(batch["text"], terms, weight)
-                total += matrix.T @ (matrix @ basis)
+            for batch in W.portions(batches, size=1 << 16):  # the matrix is dense: some 200 passages at a time
+                matrix = _weights(batch["text"], terms, weight)
+                total += (matrix * batch["share"].to_numpy()[:, None].astype(np.float32)).T @ (matrix @ basis)
+            yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["product"])
+
+        def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            total = np.zeros_like(basis)
+            for batch in batches:
+                for product in batch["product"]:
+                    total += np.frombuffer(product.as_buffer(), dtype=np.float32).reshape(basis.shape)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["product"])
 
-        rows = passages.select(F.col("text").cast("binary").alias("text")).coalesce(8).mapInArrow(part, "product binary").collect()
-        return sum((np.frombuffer(r["product"]).reshape(basis.shape) for r in rows), np.zeros_like(basis))
+        whole = passages.coalesce(6).mapInArrow(part, "product binary").repartition(1).mapInArrow(add, "product binary")
+        return np.frombuffer(whole.first()["product"], dtype=np.float32).reshape(basis.shape)
 
-    basis = np.random.default_rng(7).normal(size=(len(terms), min(len(terms), rank + 16)))
+    basis = np.random.default_rng(7).normal(size=(len(terms), min(len(terms), rank + 16))).astype(np.float32)
     for _ in range(rounds):
         basis, _ = np.linalg.qr(multiply(basis))
-    squares, turn = np.linalg.eigh(basis.T @ multiply(basis))
+    squares, turn = np.linalg.eigh((basis.T @ multiply(basis)).astype(float))
     order = np.argsort(-squares)[:rank]
-    return basis @ turn[:, order]
+    # Directions that next to no passage has would only add noise once they are scaled up.
+    order = order[squares[order] > 1e-4 * squares[order[0]]]
+    return basis @ turn[:, order].astype(np.float32), np.sqrt(squares[order]).astype(np.float32)
 
 
-def _run(terms: np.ndarray, weight: np.ndarray) -> tuple[int, int]:
-    """The length and hash of a run about the rarest word; the outermost words may touch other punctuation in a copy."""
-    n = min(RUN, max(1, len(terms) - 2))
-    least = min(1, len(terms) - n)
-    start = int(np.clip(weight.argmax() - n // 2, least, max(least, len(terms) - 1 - n)))
-    return n, int(W.windows(terms[start : start + n].astype(np.uint64), n)[0])
+def _parts(text: str) -> list[bytes]:
+    """The text in parts of about equal length, of at most ``PART`` words."""
+    words = text.encode().split()
+    n = -(-len(words) // PART)
+    return [b" ".join(words[len(words) * i // n : len(words) * (i + 1) // n]) for i in range(n)]
 
 
-def _latent_index(spark: SparkSession, texts: list[Item], column: pa.Array, terms: np.ndarray, weight: np.ndarray, rank: int) -> LatentIndex:
+def _latent_index(sample: DataFrame, texts: list[Item], parts: list[list[bytes]], terms: np.ndarray, weight: np.ndarray) -> LatentIndex:
+    column = pa.array([x for own in parts for x in own], pa.binary())
     own, first = _terms(W.texts(column))
-    place, telling, runs = np.searchsorted(terms, own), set(), []
+    place, telling = np.searchsorted(terms, own), set()
     for a, b in zip(first[:-1], first[1:]):
         at = np.unique(place[a:b])
         telling.update(at[np.argsort(-weight[at], kind="stable")[:ITEM_TERMS]].tolist())
-        runs.append(_run(own[a:b], weight[place[a:b]]))
     keep = np.array(sorted(telling), dtype=np.int64)
-    terms, weight = terms[keep], weight[keep]
-    basis = latent_basis(spark.createDataFrame([(x,) for x in column.to_pylist()], "text string"), terms, weight, rank)
-    # The rows are dense, so they are made a few at a time; an item has no more terms than words.
-    longest, latent, shares = int(np.diff(first).max()), [], []
-    for i in range(0, len(column), 128):
-        exact = _item_weights(column.slice(i, 128), terms, weight)
-        latent.append(exact @ basis)
-        shares.append(-np.sort(-exact * exact, axis=1)[:, :longest])
-    latent = np.concatenate(latent)
+    terms, weight = terms[keep], weight[keep].astype(np.float32)
+    # The benchmark's passages count a quarter as much as the corpus's, however many there are.
+    share = max(1, sample.count()) / 4 / len(column)
+    items = sample.sparkSession.createDataFrame([(x, share) for x in column.to_pylist()], "text binary, share double")
+    basis, scale = latent_basis(sample.withColumn("share", F.lit(1.0)).union(items), terms, weight, RANK)
+    basis = basis / np.sqrt(scale)
+    latent = np.concatenate([_weights(column.slice(i, 256), terms, weight) @ basis for i in range(0, len(column), 256)])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-    vectors = (basis * weight[:, None]).astype(np.float32)
-    return LatentIndex(terms, vectors, latent.astype(np.float32), texts, np.concatenate(shares), runs)
+    item = np.repeat(np.arange(len(parts)), [len(x) for x in parts])
+    return LatentIndex(terms, basis * weight[:, None], latent, item, np.diff(first) < SHORT, texts)
 
 
-def build_index(docs: DataFrame, items: DataFrame, rank: int) -> list[LatentIndex]:
-    """The index of one block of ``items`` (item_id, text), ``rank`` items a latent space; see ``leaks``."""
+def build_index(docs: DataFrame, sample: DataFrame, items: DataFrame) -> list[LatentIndex]:
+    """The index of one block of ``items`` (item_id, text), ``SPACE_ITEMS`` a latent space."""
     rows = [r for r in items.collect() if r["text"] and _plain(r["text"])]
     if not rows:
         return []
     texts = [Item(r["item_id"], _plain(r["text"]), _plain(answer_of(r["text"]))) for r in rows]
-    column = pa.array([r["text"] for r in rows], pa.string())
-    terms = np.unique(_terms(W.texts(column))[0])
+    parts = [_parts(r["text"]) for r in rows]
+    terms = np.unique(_terms(W.texts(pa.array([r["text"] for r in rows], pa.string())))[0])
     counts, total = passage_frequencies(docs, terms)
     weight = np.log((1 + total) / (1 + np.array([counts.get(t, 0) for t in terms.tolist()], dtype=float))) + 0.01
     return [
-        _latent_index(docs.sparkSession, texts[i : i + rank], column.slice(i, rank), terms, weight, rank)
-        for i in range(0, len(rows), rank)
+        _latent_index(sample, texts[i : i + SPACE_ITEMS], parts[i : i + SPACE_ITEMS], terms, weight)
+        for i in range(0, len(rows), SPACE_ITEMS)
     ]
 
 
@@ -221,17 +254,15 @@ class _Hits(NamedTuple):
     cosine: np.ndarray
 
 
-def _candidates(
-    index: LatentIndex, fewest: int, min_cosine: float, term: np.ndarray, step: np.ndarray, base: np.ndarray, exact: np.ndarray
-) -> _Hits:
-    """The windows near an item, and those of ``exact`` (window, item).
+def _candidates(index: LatentIndex, min_cosine: float, term: np.ndarray, step: np.ndarray, base: np.ndarray) -> _Hits:
+    """The windows near an item.
 
     ``term`` and ``step`` are those of each telling word, in order; a text's first window is in ``base``.
     """
     count = np.bincount(step, minlength=int(base[-1]) + STEPS)
     begin = np.cumsum(count) - count
     sums = np.append(0, np.cumsum(count))
-    window = np.union1d(np.flatnonzero(sums[STEPS:] - sums[:-STEPS] >= fewest), exact[:, 0])
+    window = np.flatnonzero(sums[STEPS:] > sums[:-STEPS])
     found = []
     for i in range(0, len(window), 1024):
         some = window[i : i + 1024]
@@ -242,18 +273,15 @@ def _candidates(
         to = np.cumsum(size)
         words = np.arange(size.sum()) + np.repeat(begin[steps] - to + size, size)
         parts = np.zeros((len(steps) + 1, index.vectors.shape[1]), dtype=np.float32)
-        if len(steps):
-            parts[:-1] = np.add.reduceat(index.vectors[term[words]], to - size, axis=0)
+        parts[:-1] = np.add.reduceat(index.vectors[term[words]], to - size, axis=0)
         slot = np.full(some[-1] - some[0] + STEPS, len(steps))
         slot[steps - some[0]] = np.arange(len(steps))
-        latent = sum(parts[slot[some - some[0] + k]] for k in range(STEPS))
-        latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
-        cosines = latent @ index.items.T
-        near = cosines >= min_cosine
-        own = exact[(exact[:, 0] >= some[0]) & (exact[:, 0] <= some[-1])]
-        near[np.searchsorted(some, own[:, 0]), own[:, 1]] = True
-        w, k = np.nonzero(near)
-        found.append((some[w], k, cosines[w, k]))
+        for n, own in ((SHORT_STEPS, index.short), (STEPS, ~index.short)):
+            latent = sum(parts[slot[some - some[0] + k]] for k in range(n))
+            latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
+            cosines = latent @ index.parts[own].T
+            w, k = np.nonzero(cosines >= min_cosine)
+            found.append((some[w], index.item[own][k], cosines[w, k]))
     if not found:
         return _Hits(*np.zeros((4, 0), dtype=np.int64))
     at, item, cosine = map(np.concatenate, zip(*found))
@@ -267,29 +295,10 @@ def search(indexes: list[LatentIndex], min_cosine: float, min_covered: float) ->
     terms = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *(x.terms for x in indexes)]))
     place_of = np.full(1 << TERM_BITS, -1, dtype=np.int32)
     place_of[terms] = np.arange(len(terms))
-    own_place, fewest = [], []
-    runs: dict[int, dict[int, list[tuple[int, int]]]] = {}
-    for g, index in enumerate(indexes):
+    own_place = []
+    for index in indexes:
         own_place.append(np.full(len(terms), -1, dtype=np.int32))
         own_place[-1][place_of[index.terms]] = np.arange(len(index.terms))
-        # So many terms in common with some item are the least that its cosine can come from.
-        enough = np.cumsum(index.shares, axis=1) >= min_cosine**2
-        fewest.append(int(enough.argmax(axis=1).min(initial=index.shares.shape[1])) + 1)
-        for k, (n, value) in enumerate(index.runs):
-            runs.setdefault(n, {}).setdefault(value, []).append((g, k))
-    marks = {}
-    for n, values in runs.items():
-        marks[n] = np.zeros(1 << TERM_BITS, dtype=bool)
-        marks[n][np.array(list(values), dtype=np.uint64) >> np.uint64(64 - TERM_BITS)] = True
-
-    def copies(own: np.ndarray) -> list[tuple[int, int, int]]:
-        """Where a run of an item's words stands: the word, the index and the item."""
-        out = []
-        for n, values in runs.items():
-            found = W.windows(own.astype(np.uint64), n)
-            at = np.flatnonzero(marks[n][found >> np.uint64(64 - TERM_BITS)])
-            out += [(i, g, k) for i, value in zip(at.tolist(), found[at].tolist()) for g, k in values.get(value, ())]
-        return out
 
     def verified(words: list[bytes], item: Item, starts: list[int], cosines: list[float], row: int) -> Leak | None:
         """The best of the windows at ``starts``, which overlap or touch, that hold the item."""
@@ -319,16 +328,14 @@ def search(indexes: list[LatentIndex], min_cosine: float, min_covered: float) ->
             return []
         # Empty steps between the texts keep a window within one text; a window is named by its first step.
         base = _steps(first) + (STEPS - 1) * np.arange(len(first))
-        padded = lambda row, step: step + (STEPS - 1) * (row + 1)
-        step, place = padded(*_places(at, first)), place[at]
-        exact = np.array(copies(own), dtype=np.int64).reshape(-1, 3)
-        exact[:, 0] = padded(*_places(exact[:, 0], first))
+        row, step = _places(at, first)
+        step, place = step + (STEPS - 1) * (row + 1), place[at]
         best: dict[tuple[int, int, int], Leak] = {}
         words: tuple[int, list[bytes]] = (-1, [])
         for g, index in enumerate(indexes):
             term = own_place[g][place]
             mine = term >= 0
-            hits = _candidates(index, fewest[g], min_cosine, term[mine], step[mine], base, exact[exact[:, 1] == g][:, ::2])
+            hits = _candidates(index, min_cosine, term[mine], step[mine], base)
             apart = (np.diff(hits.row) != 0) | (np.diff(hits.item) != 0) | (np.diff(hits.word) > STEP * STEPS)
             edges = np.flatnonzero(np.concatenate([[True], apart, [True]])) if len(hits.row) else np.zeros(0, dtype=np.int64)
             for a, b in zip(edges[:-1].tolist(), edges[1:].tolist()):
@@ -349,9 +356,16 @@ def _blocks(items: DataFrame, size: int) -> list[DataFrame]:
     return [items.filter(F.pmod(F.xxhash64("item_id", "text"), F.lit(n)) == i) for i in range(n)]
 
 
-def leaks(
-    docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.4, min_covered: float = 0.75, block_items: int = 5000
-) -> DataFrame:
+def _searched(docs: DataFrame, benchmark: DataFrame, min_cosine: float, min_covered: float, block_items: int) -> Iterator[Callable]:
+    """For each block of the benchmark a maker of its search function, which tasks call."""
+    sample = None
+    for block in _blocks(benchmark.select("item_id", "text"), block_items):
+        sample = staged(sample_passages(docs), "corpus-passages") if sample is None else sample
+        index = build_index(docs, sample, block)
+        yield lambda index=index: search(index, min_cosine, min_covered)
+
+
+def leaks(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.5, min_covered: float = 0.65, block_items: int = 1024) -> DataFrame:
     """Each document and benchmark item found in it: doc_id, item_id, cosine, covered, has_answer.
 
     ``covered`` is the share of the item's words in the longest common
@@ -359,11 +373,10 @@ def leaks(
     """
     schema = "doc_id long, item_id long, cosine double, covered double, has_answer boolean"
     found = None
-    for block in _blocks(benchmark.select("item_id", "text"), block_items):
-        index = build_index(docs, block, rank)
+    for maker in _searched(docs, benchmark, min_cosine, min_covered, block_items):
 
-        def find(batches: Iterator[pa.RecordBatch], index: list[LatentIndex] = index) -> Iterator[pa.RecordBatch]:
-            look = search(index, min_cosine, min_covered)
+        def find(batches: Iterator[pa.RecordBatch], maker: Callable = maker) -> Iterator[pa.RecordBatch]:
+            look = maker()
             for batch in W.portions(batches):
                 rows = look(W.texts(batch["text"]))
                 own = batch["doc_id"].take(pa.array([x.row for x in rows], pa.int64()))
@@ -371,25 +384,26 @@ def leaks(
                 columns = [pa.array([x[1 + i] for x in rows], t) for i, t in enumerate(kinds)]
                 yield pa.RecordBatch.from_arrays([own, *columns], names=["doc_id", "item_id", "cosine", "covered", "has_answer"])
 
-        part = id_and_text(docs).mapInArrow(find, schema)
+        # Written at once, so that no two blocks' indexes are in memory together.
+        part = staged(id_and_text(docs).mapInArrow(find, schema), "leaks")
         found = part if found is None else found.union(part)
     return found
 
 
-def drop_leaking(docs: DataFrame, benchmark: DataFrame, rank: int = 256, min_cosine: float = 0.4, min_covered: float = 0.75) -> DataFrame:
+def drop_leaking(docs: DataFrame, benchmark: DataFrame, min_cosine: float = 0.5, min_covered: float = 0.65, block_items: int = 1024) -> DataFrame:
     """The rows of ``docs``, all columns unchanged, that hold no benchmark item."""
-    kept = docs
-    for block in _blocks(benchmark.select("item_id", "text"), 5000):
-        index = build_index(docs, block, rank)
+    kept = None
+    for maker in _searched(docs, benchmark, min_cosine, min_covered, block_items):
 
-        def clean(batches: Iterator[pa.RecordBatch], index: list[LatentIndex] = index) -> Iterator[pa.RecordBatch]:
-            look = search(index, min_cosine, min_covered)
+        def clean(batches: Iterator[pa.RecordBatch], maker: Callable = maker) -> Iterator[pa.RecordBatch]:
+            look = maker()
             for batch in W.portions(batches):
                 keep = np.ones(batch.num_rows, dtype=bool)
                 keep[[x.row for x in look(W.texts(batch["text"]))]] = False
                 yield batch.filter(pa.array(keep))
 
-        kept = kept.mapInArrow(clean, docs.schema)
+        before = docs if kept is None else staged(kept, "documents-without-leaks")
+        kept = before.mapInArrow(clean, docs.schema)
     return kept
 
 

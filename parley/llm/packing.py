@@ -70,16 +70,21 @@ class WordIds:
                 plain.setdefault(letters, []).append((word, mark))
             else:
                 self._ids[word] = self._one(text)
-        new_words = list(plain)
-        texts = [" ".join(new_words[i : i + 1000]) for i in range(0, len(new_words), 1000)]
-        found = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        ids = np.array([i for x in found for i in x.ids], dtype=np.uint32)
-        ends = (4 * (np.flatnonzero(self._ends_word[ids]) + 1)).tolist()
-        raw, start = ids.tobytes(), 0
-        for end, words in zip(ends, plain.values(), strict=True):
-            for word, mark in words:
-                self._ids[word] = raw[start:end] + self._marks[mark]
-            start = end
+        letters = list(plain)
+        groups = [letters[i : i + 1000] for i in range(0, len(letters), 1000)]
+        encoded = self._tokenizer.encode_batch_fast([" ".join(x) for x in groups], add_special_tokens=False)
+        for some, whole in zip(groups, encoded):
+            ids = np.array(whole.ids, dtype=np.uint32)
+            ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
+            # Every word has an end; some letters, such as U+0958, are split and have two.
+            if len(ends) == len(some):
+                raw = ids.tobytes()
+                found = [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
+            else:
+                found = [self._one(x) for x in some]
+            for word_ids, word in zip(found, some):
+                for own, mark in plain[word]:
+                    self._ids[own] = word_ids + self._marks[mark]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text."""

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import words as W
-from parley.llm.tables import documents, id_and_text
+from parley.llm.tables import documents, id_and_text, likely_sampled
 from parley.llm.textstats import count_texts
 
 _KINDS = (b" \t\r\x0b\x0c", b"\n", b".,;:", b"!?", b"#*$%&|<>", b"0123456789", bytes(range(65, 91)), bytes(range(97, 123)))
@@ -129,17 +129,15 @@ def fit(positive: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
 
 
 def sample_features(docs: DataFrame, rows: int, seed: int) -> np.ndarray:
-    """Features of about ``rows`` documents, picked evenly by a hash of their ids (null ids are left out)."""
-    total = docs.filter("doc_id is not null").count()
-    share = min(1.0, 1.1 * rows / max(total, 1))
-    picked = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) < share * 1_000_003)
+    """Features of ``rows`` documents, or of all if there are fewer: those whose ids have the smallest hashes (null ids are left out)."""
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in W.portions(batches):
             found = form_features(W.texts(batch["text"])).astype("<f4")
-            yield pa.RecordBatch.from_arrays([pa.array([x.tobytes() for x in found], type=pa.binary())], names=["features"])
+            yield pa.RecordBatch.from_arrays([batch["order"], pa.array([x.tobytes() for x in found], type=pa.binary())], names=["order", "features"])
 
-    got = id_and_text(picked).mapInArrow(features, "features binary").limit(rows).collect()
+    picked = likely_sampled(docs, rows, seed).select("order", F.col("text").cast("binary").alias("text"))
+    got = picked.mapInArrow(features, "order long, features binary").orderBy("order", "features").limit(rows).collect()
     width = _N * _N + 4
     return np.frombuffer(b"".join(r["features"] for r in got), dtype="<f4").reshape(-1, width).astype(float)
 

@@ -31,3 +31,13 @@ def id_and_text(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text")
     return docs.select(
         F.col(id_col).cast("long").alias("doc_id"), F.col(text_col).cast("binary").alias("text")
     )
+
+
+def likely_sampled(docs: DataFrame, rows: int, seed: int) -> DataFrame:
+    """The rows of ``docs`` (doc_id, ...) of smallest hash ``order``, some more than ``rows`` of them; null ids are left out.
+
+    ``ORDER BY order LIMIT rows`` then gives an even sample, whatever the order of the table.
+    """
+    known = docs.filter("doc_id is not null").withColumn("order", F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)))
+    share = min(1.0, (1.1 * rows + 100) / max(known.count(), 1))
+    return known.filter(F.col("order") < int(share * (1 << 40)))

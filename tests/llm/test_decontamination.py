@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import random
 
 from parley.llm import decontamination
@@ -20,26 +21,53 @@ def test_common_subsequence_matches_dynamic_programming():
         assert decontamination.common_subsequence(a, b) == row[-1]
 
 
+def planted(rng, items, prose):
+    """Made-up documents: a copy and a paraphrase of each item among other text, and texts without any.
+
+    A paraphrase changes a quarter of the question's words but keeps their order and the answer.
+    """
+    copies, paraphrases, rest = [], [], []
+    for i, (item, text) in enumerate(items):
+        answer = decontamination.answer_of(text)
+        words = text[: len(text) - len(answer)].split()
+        reworded = " ".join(prose(1) if rng.random() < 0.25 else w for w in words)
+        copies.append((10_000 + i, item, f"{prose(200)}\n{text} {prose(90)}"))
+        paraphrases.append((20_000 + i, item, f"{prose(70)} {reworded} {answer} {prose(70)}"))
+        rest.append((30_000 + i, None, prose(250)))
+    return copies, paraphrases, rest
+
+
+def shares_found(spark, items, plants, more=()):
+    """The shares of copies and of paraphrases found, and how much else was."""
+    rows = [(i, text) for kind in plants for i, _, text in kind] + list(more)
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, benchmark).collect()}
+    wants = [{(i, item) for i, item, _ in kind} for kind in plants[:2]]
+    return docs, benchmark, got, *(len(got & want) / len(want) for want in wants), len(got - wants[0] - wants[1])
+
+
 def test_finds_copies_and_paraphrases_and_leaves_the_rest(spark, odd_docs):
-    """Made-up items and texts; a paraphrase changes words but keeps their order and the answer."""
     rng = random.Random(6)
     vocabulary = [f"word{i}" for i in range(4000)]
     prose = lambda n: " ".join(rng.choice(vocabulary) for _ in range(n))
     items = [(i, f"{prose(rng.randrange(12, 60))}? {prose(5)}.") for i in range(40)]
-    rows, want = [], set()
-    for i, (item, text) in enumerate(items):
-        question, answer = text.split("? ")
-        words = question.split()
-        reworded = " ".join(rng.choice(vocabulary) if rng.random() < 0.25 else w for w in words)
-        rows += [(100 + i, f"{prose(200)}\n{text} {prose(90)}"), (200 + i, f"{prose(70)} {reworded}, {answer} {prose(70)}"), (300 + i, prose(250))]
-        want |= {(100 + i, item), (200 + i, item)}
-    rows += [(r["doc_id"], r["text"]) for r in odd_docs.collect()]
-    docs = spark.createDataFrame(rows, "doc_id long, text string")
-    benchmark = spark.createDataFrame([*items, (98, None), (99, " ")], "item_id long, text string")
-    got = {(r["doc_id"], r["item_id"]) for r in decontamination.leaks(docs, benchmark).collect()}
-    assert got <= want and {(d, i) for d, i in want if d < 200} <= got and len(got) >= 0.9 * len(want)
+    odd = [(r["doc_id"], r["text"]) for r in odd_docs.collect()]
+    docs, benchmark, got, copies, paraphrases, others = shares_found(spark, [*items, (98, None), (99, " ")], planted(rng, items, prose), odd)
+    assert copies == 1 and paraphrases >= 0.9 and others == 0
     kept = decontamination.drop_leaking(docs, benchmark)
-    assert kept.count() == len(rows) - len({d for d, _ in got})
+    assert kept.count() == docs.count() - len({d for d, _ in got})
+
+
+def test_finds_plants_of_the_given_benchmark(spark, sf001):
+    """Items and surrounding words come from the tables; the space has fewer dimensions than there are items."""
+    rng = random.Random(7)
+    words = " ".join(r["text"] or "" for r in spark.read.parquet(f"{sf001}/documents.parquet").select("text").limit(500).collect()).split()
+    prose = lambda n: " ".join(rng.choice(words) for _ in range(n))
+    benchmark = os.path.join(os.path.dirname(sf001), "sf0.1", "benchmark.parquet")
+    items = [(r["item_id"], r["text"]) for r in spark.read.parquet(benchmark).dropDuplicates(["text"]).collect() if r["text"]]
+    _, _, _, copies, paraphrases, others = shares_found(spark, items, planted(rng, items, prose))
+    assert len(items) > decontamination.RANK and copies == 1 and paraphrases >= 0.9 and others == 0
 
 
 def test_blocks_find_the_same(spark):

@@ -91,3 +91,13 @@ def test_prior_of_a_known_mixture():
     positive = rng.normal(2, 1, 5000)
     mixed = np.concatenate([rng.normal(2, 1, 3500), rng.normal(-2, 1, 1500)])
     assert abs(quality_classifier.estimate_prior(positive, mixed) - 0.7) < 0.06
+
+
+def test_the_sample_does_not_depend_on_the_tables_order(spark):
+    """Made-up texts: the good ones first, or mixed; a sample cut from the first rows would hold good ones only."""
+    rows = [(i, f"Words of good text number {i}." if i < 3000 else "#$% ### $$$ |||") for i in range(4000)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    by_quality = quality_classifier.sample_features(table.orderBy("doc_id"), 400, 3)
+    mixed = quality_classifier.sample_features(table.repartition(5, "text"), 400, 3)
+    assert np.array_equal(by_quality, mixed) and len(mixed) == 400
+    assert 0.18 < np.mean(np.all(mixed == mixed[mixed[:, -1].argmin()], axis=1)) < 0.32

@@ -103,3 +103,16 @@ def test_word_by_word_ids_equal_whole_text_ids(tokenizer_file):
     got = packing.WordIds(tokenizer_file).encode([x.encode() for x in texts])
     for text, ids in zip(texts, got, strict=True):
         assert np.frombuffer(ids, dtype=np.uint32).tolist() == whole.encode(text, add_special_tokens=False).ids
+
+
+def test_every_letter_of_unicode(tokenizer_file):
+    """Some letters are split into several tokens, alone and within words."""
+    from tokenizers import Tokenizer
+
+    letters = [c for c in map(chr, range(0x110000)) if c.isalpha()]
+    texts = [c for c in letters if not 0x3400 < ord(c) < 0xA000 and not 0xAC00 < ord(c) < 0xD7A4] + [f"a{c}b {c}c" for c in letters if ord(c) < 0x3000]
+    texts += [" ".join(letters[i : i + 500]) for i in range(0, len(letters), 500)]
+    whole = Tokenizer.from_file(tokenizer_file)
+    got = packing.WordIds(tokenizer_file).encode([x.encode() for x in texts])
+    for text, ids, want in zip(texts, got, whole.encode_batch(texts, add_special_tokens=False), strict=True):
+        assert np.frombuffer(ids, dtype=np.uint32).tolist() == want.ids, text
