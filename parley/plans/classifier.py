@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from parley.functions.text import strip_snippet
 from parley.operators import classifier as clf
 from parley.operators import corpus as cp
+from parley.operators import tuning
 from parley.operators.snippets import code_snippets
 from parley.session import build_session, scratch_path
 from parley.sources.corpus import corpus_lines, read_corpus_dir
@@ -117,6 +118,23 @@ def model_round_trip(spark: SparkSession, root: str) -> DataFrame:
     return after
 
 
+def tune_classifier(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Choose the smoothing by cross-validation over files, then train on every line and save that model.
+
+    Returns the accuracy of each value tried.  A corpus without lines has no accuracy, and no model is saved.
+    """
+    corpus = _lines(spark, root)
+    lines = corpus.withColumn("fold", tuning.fold_of(F.col("path")))
+    # Read several times; written once, so that lines aren't hashed anew each time.
+    counts = scratch_path(spark, "term-counts")
+    cp.term_frequencies(lines, keep=("language", "fold")).write.parquet(counts)
+    tried = tuning.cross_validate(lines.select("path", "line_no", "language", "fold"), spark.read.parquet(counts)).collect()
+    best = next(r for r in tried if r["chosen"])
+    if best["lines"]:
+        clf.save(clf.train(corpus, smoothing=best["smoothing"]), model_path or scratch_path(spark, "model"))
+    return spark.createDataFrame(tried, "smoothing double, lines long, correct long, accuracy double, chosen boolean")
+
+
 def _is_held_out(path_col: str = "path") -> F.Column:
     return F.substring(F.md5(F.encode(F.col(path_col), "UTF-8")), 1, 1).isin("0", "1")
 
