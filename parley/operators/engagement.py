@@ -70,16 +70,24 @@ def reaction_delays(events: DataFrame, reactions: DataFrame) -> DataFrame:
     ).filter("reacted is not null").distinct()
     delay = F.when(F.col("reacted") >= F.col("sent"), F.col("reacted") - F.col("sent"))
     first = messages.join(log, ["channel", "ts"], "left").groupBy("channel", "ts").agg(F.min(delay).alias("delay"))
+    # The median lies in one minute or two: messages are counted by minute, and only those minutes' are ranked,
+    # so that no task sorts all messages of a busy channel.
+    first = first.withColumn("minute", F.floor(F.col("delay") / 60_000_000))
     channel = Window.partitionBy("channel")
-    ranked = first.select(
+    earlier = channel.orderBy(F.asc_nulls_last("minute")).rowsBetween(Window.unboundedPreceding, -1)
+    minutes = first.groupBy("channel", "minute").agg(F.count(F.lit(1)).alias("here")).select(
         "channel",
-        "delay",
-        F.count("delay").over(channel).alias("n"),
-        F.row_number().over(channel.orderBy(F.asc_nulls_last("delay"))).alias("k"),
+        "minute",
+        "here",
+        F.coalesce(F.sum(F.when(F.col("minute").isNotNull(), F.col("here"))).over(channel), F.lit(0)).alias("n"),
+        F.coalesce(F.sum("here").over(earlier), F.lit(0)).alias("before"),
     )
-    middle = F.col("delay").isNotNull() & (2 * F.col("k")).between(F.col("n"), F.col("n") + 2)
-    return ranked.groupBy("channel").agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.count("delay").alias("reacted"),
-        (F.avg(F.when(middle, F.col("delay"))) / 1_000_000).alias("median_seconds"),
+    is_middle = lambda low, high: (2 * low <= F.col("n") + 2) & (2 * high >= F.col("n"))
+    central = minutes.filter("minute is not null").filter(is_middle(F.col("before") + 1, F.col("before") + F.col("here")))
+    rank = F.col("before") + F.row_number().over(Window.partitionBy("channel", "minute").orderBy("delay"))
+    medians = (
+        first.join(central, ["channel", "minute"]).withColumn("k", rank).filter(is_middle(F.col("k"), F.col("k")))
+        .groupBy("channel").agg((F.avg("delay") / 1_000_000).alias("median_seconds"))
     )
+    totals = minutes.groupBy("channel").agg(F.sum("here").alias("messages"), F.max("n").alias("reacted"))
+    return totals.join(medians, "channel", "left")

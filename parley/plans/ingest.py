@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from parley.session import build_session, scratch_path
 from parley.sources import export as ex
-from parley.sources.tables import CHANNELS, EVENTS, USERS, read_events, read_table, table_path
+from parley.sources.tables import CHANNELS, EVENTS, USERS, read_events, read_table, table_path, write_table
 
 TABLES = {"events": EVENTS, "users": USERS, "channels": CHANNELS}
 _KIND_OF_TABLE = {"events": ex.DAY, "users": ex.USERS_FILE, "channels": ex.CHANNELS_FILE}
@@ -72,7 +72,7 @@ def ingest_files(files: DataFrame, dst: str) -> DataFrame:
     counts = None
     for table, name in TABLES.items():
         path = table_path(dst, name)
-        _table_rows(loaded, table).write.mode("overwrite").parquet(path)
+        write_table(_table_rows(loaded, table), path)
         c = spark.read.parquet(path).groupBy("drop").count().withColumn("table_name", F.lit(table))
         counts = c if counts is None else counts.unionByName(c)
     status_df = spark.createDataFrame(status, "drop string, ok boolean")

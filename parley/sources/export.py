@@ -76,25 +76,32 @@ def classify_paths(files: DataFrame) -> DataFrame:
 def parsed_array(content: Column | str) -> Column:
     """The file as ``array<variant>``, or null when it is not exactly one valid JSON array.
 
-    The content is read as a field with another field after it, which only a
-    whole array lets through: text after the array, a second array or a cut
-    file make it null.  Each element is parsed on its own, so a file may be
-    larger than one variant value can hold.
+    The content is read as the first of two elements of an array.  The second is the
+    content's own digest, which the content can't hold: a cut file, text after the array or a
+    second array leave it out of place and make the file null.  Each element is parsed on
+    its own, so a file may be larger than one variant value can hold.
     """
     content = F.col(content) if isinstance(content, str) else content
-    wrapped = F.concat(F.lit('{"d":'), content, F.lit(',"end":true}'))
-    found = F.from_json(wrapped, "d array<string>, end boolean")
-    is_array = F.ltrim(content, F.lit("\ufeff \t\r\n")).startswith("[") & F.coalesce(found["end"], F.lit(False))
+    end = F.md5(content.cast("binary"))
+    wrapped = F.concat(F.lit("["), F.ltrim(content, F.lit("\ufeff")), F.lit(',["'), end, F.lit('"]]'))
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    found = F.from_json(wrapped, "array<array<string>>", strict)
+    is_array = (F.size(found) == 2) & F.coalesce(F.get(F.get(found, F.lit(1)), F.lit(0)) == end, F.lit(False))
     parse = lambda x: F.coalesce(F.try_parse_json(x), x.cast("variant"))
-    return F.when(is_array, F.transform(found["d"], parse))
+    return F.when(is_array, F.transform(F.get(found, F.lit(0)), parse))
+
+
+def allow_repeated_keys(spark: SparkSession) -> None:
+    """Let an object repeat a key, as JSON allows; the last value counts.  A stream needs this before it starts."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
 
 def with_document(files: DataFrame) -> DataFrame:
     """Add ``elements`` (the parsed array) and ``valid``.
 
-    An object may repeat a key, as JSON allows; the last value counts.
+    See ``allow_repeated_keys``.
     """
-    files.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    allow_repeated_keys(files.sparkSession)
     return files.drop("elements", "valid").withColumn("elements", parsed_array("content")).withColumn(
         "valid", F.col("elements").isNotNull()
     )

@@ -22,6 +22,7 @@ def export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     The pattern also reaches channel folders whose names start with ``_``, and
     files are taken however old their time stamps are.
     """
+    ex.allow_repeated_keys(spark)
     reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)

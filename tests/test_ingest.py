@@ -9,6 +9,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from parley.sources.tables import write_table
 from parley.plans.ingest import (
     field_samples_of,
     infer_schema_of,
@@ -174,3 +175,12 @@ def test_underscore_folders_are_read(spark, tmp_out):
     exports = write_export(tmp_out, "_d", {"users.json": [], "_ops/2020-01-01.json": [{"user": "U1"}]})
     paths = {r["path"] for r in read_export_tree(spark, exports).select("path").collect()}
     assert paths == {"exports/_d/users.json", "exports/_d/_ops/2020-01-01.json"}
+
+
+def test_write_table_replaces_and_counts(spark, tmp_out):
+    path = f"{tmp_out}/table"
+    assert write_table(spark.range(7).toDF("x"), path) == 7
+    assert write_table(spark.range(3).filter("id > 0").toDF("x"), path) == 2
+    assert sorted(r["x"] for r in spark.read.parquet(path).collect()) == [1, 2]
+    assert write_table(spark.createDataFrame([], "x long"), path) == 0
+    assert spark.read.parquet(path).count() == 0

@@ -172,3 +172,14 @@ def test_unreadable_window_state_is_an_error(spark, tmp_out):
         fh.write("not a table")
     with pytest.raises(Exception, match="(?i)parquet"):
         windows._previous(spark, f"{tmp_out}/meta", windows.META_SCHEMA, 1)
+
+
+def test_repeated_keys_in_a_new_session(spark, tmp_path):
+    """Made-up messages; one repeats a key, and its last subtype counts."""
+    day = tmp_path / "exports" / "drop" / "general"
+    day.mkdir(parents=True)
+    (day / "2024-01-01.json").write_text('[{"subtype": "x", "subtype": "channel_join"}, {"text": "a"}]', encoding="utf-8")
+    session = spark.newSession()
+    paths = [str(tmp_path / x) for x in ("exports", "out", "quarantine", "checkpoint")]
+    got = exports.stream_messages_by_channel(session, *paths).collect()
+    assert [tuple(r)[:2] for r in got] == [("general", 1)]

@@ -25,6 +25,16 @@ ONE = '[{"ts": "1.5", "text": "a"}]'
         (ONE + ONE, None),
         (ONE + " <html>502</html>", None),
         (ONE[:-1], None),
+        ("[{'ts': '1.0'}]", None),
+        ('[{"ts": NaN}]', None),
+        ('[{"ts": "1.0"}],"x":[{"ts": "2.0"}]', None),
+        ('[{"ts": "1.0"}],"d":[{"ts": "9"}]', None),
+        (f"{ONE},{ONE}", None),
+        (f"{ONE},[]],[[1]", None),
+        ("[{ts: 1}]", None),
+        ("[1, 01]", None),
+        ("[[1], 2, null]", 3),
+        ("\ufeff[]", 0),
         ('{"ts": "1.5"}', None),
         ("", None),
         (None, None),
