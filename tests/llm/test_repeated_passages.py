@@ -6,6 +6,8 @@ import hashlib
 import random
 import re
 
+import pytest
+
 from parley.llm import repeated_passages
 
 
@@ -23,7 +25,11 @@ def brute(rows):
         yield doc_id, len(w), len(gone), hashlib.sha256(kept.encode()).hexdigest()
 
 
-def test_matches_brute_force(spark, odd_docs):
+@pytest.mark.parametrize("crowd", [repeated_passages.CROWD, 3])
+def test_matches_brute_force(spark, odd_docs, monkeypatch, crowd):
+    """Also with anchors of more than three stretches split by longer prefixes."""
+    monkeypatch.setattr(repeated_passages, "CROWD", crowd)
+    monkeypatch.setattr(repeated_passages, "_TREE_WORDS", 1 << 10)
     rng = random.Random(8)
     fresh = lambda n: [f"n{rng.random()}" for _ in range(n)]
     passages = [fresh(n) for n in (49, 50, 51, 80, 200)]
@@ -42,5 +48,16 @@ def test_matches_brute_force(spark, odd_docs):
     assert sorted(map(tuple, got), key=key) == sorted(brute(rows), key=key)
 
 
+def test_a_passage_that_a_third_of_all_documents_hold(spark):
+    """Made-up texts: one passage among words of their own, whole copies, and near copies."""
+    rng = random.Random(9)
+    fresh = lambda n: [f"n{rng.random()}" for _ in range(n)]
+    hot, copy = fresh(90), fresh(300)
+    rows = [(i, " ".join(fresh(20) + hot + fresh(20) if i % 3 == 0 else copy if i % 3 == 1 else fresh(60))) for i in range(600)]
+    rows += [(1000 + i, " ".join(w if rng.random() > 0.01 else "changed" for w in copy)) for i in range(60)]
+    got = repeated_passages.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).drop("kept_text").collect()
+    assert sorted(map(tuple, got)) == sorted(brute(rows))
+
+
 def test_empty_table(no_docs):
     assert repeated_passages.remove_repeats(no_docs).count() == 0
