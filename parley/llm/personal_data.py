@@ -1,11 +1,11 @@
 """Personal data in text: fixed patterns, and a conditional random field for what they miss.
 
 The patterns find e-mail addresses, IP addresses, payment cards and phone
-numbers in their usual form.  A linear-chain conditional random field over the
-shapes of words (digits, dots, leading sign, length, ...) learns from a small
-labelled table how such data look in context, and adds further spans, such as
-phone numbers without a country code.  A span it proposes is added only if it
-passes the same validity rules as the patterns' matches and overlaps none.
+numbers in their usual form.  A linear-chain conditional random field adds what is written
+otherwise: phone numbers without a country code, cards with other separators, addresses
+spelled out.  Such strings look like order numbers or plain words, so the field goes by the shapes
+of words (digits, dots, leading sign, length, ...) and by the words around them.  It learns both
+from a small labelled table.  A span it proposes is added only if it could be such data and overlaps none of the patterns' matches.
 
 Spans are ``kind:start:end`` in code points, the end exclusive.
 """
@@ -13,6 +13,7 @@ Spans are ``kind:start:end`` in code points, the end exclusive.
 from __future__ import annotations
 
 import hashlib
+import random
 import re
 from collections.abc import Iterator
 from typing import NamedTuple
@@ -23,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.llm import words as W
-from parley.llm.tables import documents, id_and_text
+from parley.llm.tables import documents, id_and_text, likely_sampled
 
 KINDS = ("email", "ip", "card", "phone")
 Span = tuple[int, int, int]  # start, place in KINDS, end
@@ -33,6 +34,8 @@ _DOMAIN = re.compile(r"@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
 # A match never starts inside a run of digits, so long runs are read once.
 _IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 _CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
+# An address spelled out: a name, "at", a domain with a dot or the word for it.
+_SPELLED = re.compile(r"[A-Za-z0-9._%+-]+ ?[(\[]?at[)\]]? ?[A-Za-z0-9-]+(?: ?[(\[]?dot[)\]]? ?[A-Za-z0-9-]+|\.[A-Za-z0-9-]+)+")
 _PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 
 
@@ -49,10 +52,10 @@ def valid(kind: int, text: str) -> bool:
     """Whether a string of the right form can be such data."""
     digits = re.sub("[^0-9]", "", text)
     if KINDS[kind] == "email":
-        return re.fullmatch(r"[^@\s]+@[^@\s]+\.[^@\s]+", text) is not None
+        return re.fullmatch(r"[^@\s]+@[^@\s]+\.[^@\s]+", text) is not None or _SPELLED.fullmatch(text) is not None
     if KINDS[kind] == "ip":
         parts = text.split(".")
-        return len(parts) == 4 and all(re.fullmatch("[0-9]+", p) and len(p.lstrip("0")) <= 3 and int(p) <= 255 for p in parts)
+        return len(parts) == 4 and all(re.fullmatch("[0-9]+", p) and len(p.lstrip("0")) <= 3 and int(p.lstrip("0") or 0) <= 255 for p in parts)
     if KINDS[kind] == "card":
         return 14 <= len(digits) <= 19 and passes_luhn(digits)
     return 10 <= len(digits) <= 15
@@ -123,6 +126,33 @@ def word_shapes(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndar
     return np.ravel_multi_index([np.asarray(v, dtype=np.int64) for v in values], _SIZES)
 
 
+#: Buckets for words by their letters; 0 is for words without any and for the outside of a text.
+_BUCKETS = 1024
+#: The places, relative to a word, of the words that say what it is.
+_AROUND = (-3, -2, -1, 0, 1)
+_LETTER = np.zeros(256, dtype=np.uint64)
+_LETTER[65:91] = _LETTER[97:123] = np.arange(1, 27)
+
+
+def letter_buckets(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
+    """A bucket for each word by its pairs of neighbouring letters, whatever their case and the punctuation."""
+    own = _LETTER[data]
+    after = np.append(own[1:], np.uint64(0))
+    pairs = np.where(own > 0, W.mix(own * np.uint64(32) + after), np.uint64(0))
+    total = np.append(np.uint64(0), np.cumsum(pairs, dtype=np.uint64))
+    found = total[end] - total[start]
+    return np.where(found > 0, W.mix(found) % np.uint64(_BUCKETS - 1) + np.uint64(1), np.uint64(0)).astype(np.int64)
+
+
+def _neighbours(buckets: np.ndarray, first: np.ndarray) -> Iterator[np.ndarray]:
+    """For each of ``_AROUND`` the bucket of the word there, 0 beyond the text."""
+    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    for k in _AROUND:
+        at = np.arange(len(buckets)) + k
+        there = np.clip(at, 0, max(len(buckets) - 1, 0))
+        yield np.where((at == there) & (row[there] == row), buckets[there], 0)
+
+
 def _one_hot() -> np.ndarray:
     """A row of 0/1 features for each shape; the outside has none."""
     out = np.zeros((_SHAPES + 1, sum(_SIZES)))
@@ -137,17 +167,19 @@ _LABELS = 1 + len(KINDS)  # 0: outside any span
 
 
 class ShapeField(NamedTuple):
-    """Scores of labels for the shapes of the word before, the word itself and the next, and of label pairs."""
+    """Scores of labels for the shapes of the word before, the word itself and the next, for the words around, and of label pairs."""
 
     shapes: np.ndarray  # (3, shapes, labels)
+    around: np.ndarray  # (places of _AROUND, buckets, labels)
     steps: np.ndarray  # (labels, labels)
 
 
-def fit_field(shapes: np.ndarray, labels: np.ndarray, rounds: int = 250, decay: float = 1e-4) -> ShapeField:
+def fit_field(shapes: np.ndarray, around: np.ndarray, labels: np.ndarray, rounds: int = 250, decay: float = 1e-4) -> ShapeField:
     """The field of greatest likelihood, by Adam over all examples.
 
     ``shapes`` and ``labels`` have a row for each example, all equally long,
-    filled up with the outside shape and label 0.  Every example starts and ends outside.
+    filled up with the outside shape and label 0; ``around`` has the buckets of the words around each.
+    Every example starts and ends outside.
     """
     one_hot = _one_hot()
     n, length = shapes.shape
@@ -157,11 +189,15 @@ def fit_field(shapes: np.ndarray, labels: np.ndarray, rounds: int = 250, decay:
     truth = np.eye(_LABELS)[labels]
     pairs = np.zeros((_LABELS, _LABELS))
     np.add.at(pairs, (labels[:, :-1], labels[:, 1:]), 1 / max(n, 1))
-    w = np.zeros((inputs.shape[2] * _LABELS + _LABELS * _LABELS))
+    size = inputs.shape[2] * _LABELS
+    places = np.arange(len(_AROUND)) * _BUCKETS + around  # a column of its own for each place
+    seen, column = np.unique(places, return_inverse=True)
+    column = column.reshape(-1, len(_AROUND))
+    w = np.zeros(size + len(seen) * _LABELS + _LABELS * _LABELS)
     m, v = np.zeros_like(w), np.zeros_like(w)
     for t in range(1, rounds + 1 if n else 1):
-        weights, steps = w[: -_LABELS * _LABELS].reshape(-1, _LABELS), w[-_LABELS * _LABELS :].reshape(_LABELS, _LABELS)
-        score = np.exp(inputs @ weights)
+        weights, words, steps = w[:size].reshape(-1, _LABELS), w[size : -_LABELS * _LABELS].reshape(-1, _LABELS), w[-_LABELS * _LABELS :].reshape(_LABELS, _LABELS)
+        score = np.exp(inputs @ weights + words[column].sum(axis=1).reshape(n, length, _LABELS))
         move = np.exp(steps)
         ahead, behind = np.empty_like(score), np.ones_like(score)
         for i in range(length):
@@ -174,17 +210,24 @@ def fit_field(shapes: np.ndarray, labels: np.ndarray, rounds: int = 250, decay:
         belief /= belief.sum(axis=2, keepdims=True)
         both = ahead[:, :-1, :, None] * move * (score * behind)[:, 1:, None, :]
         both /= both.sum(axis=(2, 3), keepdims=True)
+        error = (belief - truth).reshape(-1, _LABELS)
+        per_word = np.stack([np.bincount(column.ravel(), np.repeat(error[:, k], len(_AROUND)), len(seen)) for k in range(_LABELS)], axis=1)
         slope = np.concatenate([
             np.einsum("nlf,nlk->fk", inputs, belief - truth, optimize=True).ravel() / n,
+            per_word.ravel() / n,
             (both.sum(axis=(0, 1)) / n - pairs).ravel(),
         ]) + decay * w
         m, v = 0.9 * m + 0.1 * slope, 0.999 * v + 0.001 * slope * slope
         w = w - 0.1 * (m / (1 - 0.9**t)) / (np.sqrt(v / (1 - 0.999**t)) + 1e-8)
-    weights = w[: -_LABELS * _LABELS].reshape(3, -1, _LABELS)
-    return ShapeField(np.einsum("sf,kfl->ksl", one_hot, weights), w[-_LABELS * _LABELS :].reshape(_LABELS, _LABELS))
+    weights = w[:size].reshape(3, -1, _LABELS)
+    words = np.zeros((len(_AROUND) * _BUCKETS, _LABELS))
+    words[seen] = w[size : -_LABELS * _LABELS].reshape(-1, _LABELS)
+    return ShapeField(
+        np.einsum("sf,kfl->ksl", one_hot, weights), words.reshape(len(_AROUND), _BUCKETS, _LABELS), w[-_LABELS * _LABELS :].reshape(_LABELS, _LABELS)
+    )
 
 
-def decode(field: ShapeField, shapes: np.ndarray, first: np.ndarray) -> np.ndarray:
+def decode(field: ShapeField, shapes: np.ndarray, buckets: np.ndarray, first: np.ndarray) -> np.ndarray:
     """The most likely labels of all words of a batch (Viterbi), whole texts at a time.
 
     A word whose lead for label 0 exceeds all that label pairs can add is
@@ -201,6 +244,8 @@ def decode(field: ShapeField, shapes: np.ndarray, first: np.ndarray) -> np.ndarr
     after = np.where(begins[1:], _SHAPES, np.roll(shapes, -1))
     after[-1] = _SHAPES
     score = field.shapes[0][before] + field.shapes[1][shapes] + field.shapes[2][after]
+    for table, there in zip(field.around, _neighbours(buckets, first)):
+        score += table[there]
     open_ = score[:, 0] - score[:, 1:].max(axis=1) <= 2 * (field.steps.max() - field.steps.min())
     at = np.flatnonzero(open_)
     if not len(at):
@@ -231,62 +276,99 @@ def decode(field: ShapeField, shapes: np.ndarray, first: np.ndarray) -> np.ndarr
 EXAMPLE_WORDS = 16
 LABELLED = "text string, spans string"
 
+# Made-up examples of what the patterns miss: # stands for any digit.  The same numbers after other words are no personal data.
+_PHONES = ("(###) ###-####", "###-###-####", "###.###.####", "0### ### ####", "0##/#######", "1-###-###-####", "00## ### #######")
+_PHONE_CUES = ("call {}", "call me at {}", "phone: {}", "phone number {}", "tel. {}", "Telephone {}", "fax {}", "my mobile is {}", "mobile: {}", "ring {} after six", "text us on {}", "WhatsApp {}", "cell {}", "Contact: {}", "reach her on {}")
+_OTHER_CUES = ("order {}", "invoice no. {}", "ISBN {}", "part number {}", "ticket {}", "serial {}", "item {} is sold out", "see section {}", "version {}", "between {} and later", "account code {}", "reference: {}", "a total of {} units", "patent {}", "row {} of the table")
+_CARDS = ("####.####.####.####", "####/####/####/####", "####_####_####_####")
+_CARD_CUES = ("card {}", "credit card: {}", "Visa {}", "my card number is {}", "Mastercard {}", "pay with card {}")
+_ADDRESSES = ("{0} at {1} dot {2}", "{0} (at) {1}.{2}", "{0}[at]{1}[dot]{2}", "{0} [at] {1} [dot] {2}")
+_ADDRESS_CUES = ("mail {}", "email: {}", "e-mail me: {}", "write to {}", "send it to {}", "contact {}")
+_PLAIN = ("we met at noon and left", "look at this dot on the map", "she arrived at home late", "contact us for more", "the call was short", "he works at school now")
+
+
+def made_up_examples(seed: int = 5, rounds: int = 4) -> list[tuple[str, str]]:
+    """``(text, spans)`` of made-up sentences with data that the patterns miss, and of similar ones without."""
+    rng = random.Random(seed)
+    word = lambda: "".join(rng.choice("aeioubdfglmnprst") for _ in range(rng.randrange(2, 9)))
+    digits = lambda form: re.sub("#", lambda _: rng.choice("0123456789"), form)
+    out = []
+
+    def add(cue: str, found: str, kind: int | None) -> None:
+        head = " ".join(word() for _ in range(rng.randrange(5)))
+        text = f"{head} {cue.format(found)} {' '.join(word() for _ in range(rng.randrange(5)))}{rng.choice(['', '.'])}"
+        at = text.index(found)
+        out.append((text, "" if kind is None else spell([(at, kind, at + len(found))])))
+
+    for _ in range(rounds):
+        for form in _PHONES:
+            for cue in _PHONE_CUES:
+                add(cue, digits(form), 3)
+            for cue in _OTHER_CUES:
+                add(cue, digits(form), None)
+        for cue in _CARD_CUES:
+            for form in _CARDS:
+                add(cue, digits(form), 2)
+        for cue in _ADDRESS_CUES:
+            for form in _ADDRESSES:
+                add(cue, form.format(word(), word(), rng.choice(["com", "org", "net"])), 0)
+        for text in _PLAIN:
+            add("{}", text, None)
+    return out
 
-def labelled_excerpts(docs: DataFrame, rows: int = 2000, seed: int = 11) -> DataFrame:
-    """A small labelled table ``(text, spans)`` cut from documents around the patterns' matches.
 
-    At most ``rows`` excerpts of about ``EXAMPLE_WORDS`` words.  Phone numbers are also given without
-    their country code, labelled as before, so that the field learns this form; some excerpts hold no personal data.
+def labelled_excerpts(docs: DataFrame, rows: int = 1000, seed: int = 11) -> DataFrame:
+    """A small labelled table ``(text, spans)``: excerpts of documents around the patterns' matches, and made-up examples.
+
+    At most ``rows`` excerpts of about ``EXAMPLE_WORDS`` words, of documents picked evenly; some hold no personal data.
     """
-    total = docs.count()
-    share = min(1.0, 10 * rows / max(total, 1))
-    picked = docs.filter(F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1_000_003)) < share * 1_000_003)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in W.portions(batches):
             out = []
-            for i, value in enumerate(batch["text"]):
+            for i, (order, value) in enumerate(zip(batch["order"].to_pylist(), batch["text"])):
                 text = (value.as_py() or b"").decode()
-                spans = pattern_spans(text)
-                middles = [a for a, _, _ in spans[:3]] or [len(text) // 2] * (i % 8 == 0)
-                for middle in middles:
+                for middle in [a for a, _, _ in pattern_spans(text)[:3]] or [len(text) // 2] * (i % 8 == 0):
                     a, b = text.rfind(" ", 0, max(0, middle - 40)) + 1, text.find(" ", middle + 60)
                     part = text[a : b if b >= 0 else None][:400]
-                    out.append((part, spell(pattern_spans(part))))
-                    bare = re.sub(r"\+[0-9]+ (?=\()", "", part)
-                    if bare != part:
-                        again = [(m.start(), 3, m.end()) for m in re.finditer(r"\([0-9]+\) [0-9][0-9-]+", bare)]
-                        out.append((bare, spell(sorted(x for x in pattern_spans(bare) if x[1] != 3) + again)))
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=pa.string()) for c in zip(*out)] or [pa.array([], pa.string())] * 2, names=["text", "spans"])
+                    out.append((order, part, spell(pattern_spans(part))))
+            kinds = (pa.int64(), pa.string(), pa.string())
+            yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(list(zip(*out)) or [()] * 3, kinds)], names=["order", "text", "spans"])
 
-    return id_and_text(picked).mapInArrow(cut, LABELLED).limit(rows)
+    picked = likely_sampled(docs, 10 * rows, seed).select("order", F.col("text").cast("binary").alias("text"))
+    excerpts = picked.mapInArrow(cut, "order long, text string, spans string").orderBy("order", "text").limit(rows).select("text", "spans")
+    return excerpts.union(docs.sparkSession.createDataFrame(made_up_examples(), LABELLED))
 
 
 def train_field(labelled: DataFrame) -> ShapeField:
     """The field learned from a small table ``(text, spans)``; spans as ``spell`` writes them."""
-    shapes, labels = [], []
+    shapes, around, labels = [], [], []
     for row in labelled.collect():
         text = row["text"] or ""
         batch = W.texts(pa.array([text]))
-        start, end, _ = W.bounds(batch)
+        start, end, first = W.bounds(batch)
         own = np.zeros(len(start), dtype=np.int64)
         for item in filter(None, (row["spans"] or "").split(",")):
             kind, a, b = item.split(":")
             a, b = (len(text[: int(x)].encode()) for x in (a, b))
             own[(start < b) & (end > a)] = 1 + KINDS.index(kind)
         seen = word_shapes(batch.data, start, end)
+        near = np.stack(list(_neighbours(letter_buckets(batch.data, start, end), first)), axis=1)
         for i in range(0, len(own), EXAMPLE_WORDS):
             fill = (0, EXAMPLE_WORDS - len(own[i : i + EXAMPLE_WORDS]))
             shapes.append(np.pad(seen[i : i + EXAMPLE_WORDS], fill, constant_values=_SHAPES))
+            around.append(np.pad(near[i : i + EXAMPLE_WORDS], (fill, (0, 0))))
             labels.append(np.pad(own[i : i + EXAMPLE_WORDS], fill))
     empty = np.zeros((0, EXAMPLE_WORDS), dtype=np.int64)
-    return fit_field(np.array(shapes) if shapes else empty, np.array(labels) if labels else empty)
+    if not shapes:
+        return fit_field(empty, np.zeros((0, len(_AROUND)), dtype=np.int64), empty)
+    return fit_field(np.array(shapes), np.concatenate(around), np.array(labels))
 
 
 def added_spans(field: ShapeField, batch: W.Texts) -> dict[int, list[Span]]:
     """For each row with any, the valid spans that the field finds, in code points."""
     start, end, first = W.bounds(batch)
-    labels = decode(field, word_shapes(batch.data, start, end), first)
+    labels = decode(field, word_shapes(batch.data, start, end), letter_buckets(batch.data, start, end), first)
     at = np.flatnonzero(labels)
     out: dict[int, list[Span]] = {}
     rows = np.searchsorted(first, at, side="right") - 1
