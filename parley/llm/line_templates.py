@@ -3,9 +3,11 @@
 Lines are parsed by a log-template tree of fixed depth (He et al., "Drain: An
 Online Log Parsing Approach with Fixed Depth Tree", ICWS 2017).  Words with
 digits count as variable fields.  A line's leaf is given by its number of words
-and its leading words.  A leaf's first line is its template; a line that agrees
+and its leading words.  A leaf's first line is a template; a line that agrees
 with it in most stretches of words follows it, with the differing stretches as
-variable fields, and any other line is a template of its own.  In lines with
+variable fields.  The leaf's other lines are parted by one more step of the tree: lines that agree
+in most stretches have one of three bands of stretches in common, and
+the first line of a band is a template, too.  A line that follows none is a template of its own.  In lines with
 fewer words than stretches, the leading words, equal in a whole leaf, don't count.
 
 A template found in several documents is boilerplate.  Its lines stay in the
@@ -26,6 +28,8 @@ from parley.llm.tables import documents, staged
 LEADING_WORDS = 3
 #: Stretches of words into which a line is cut to compare it with a template.
 STRETCHES = 8
+#: Bands of stretches; lines that differ in fewer stretches than there are bands have one in common.
+BANDS = 3
 
 
 def _words(line: Column) -> Column:
@@ -55,6 +59,40 @@ def line_paths(rows: DataFrame, min_words: int) -> DataFrame:
     )
 
 
+def _agree(template: Column | str, agreement: int) -> Column:
+    """Whether a line (n, stretches) follows ``template``."""
+    equal = sum((F.get("stretches", F.lit(i)) == F.get(template, F.lit(i))).cast("int") for i in range(STRETCHES))
+    # A short line has empty stretches, which are always equal; of its words after the leading ones, the same share must agree.
+    differing = F.when(F.col("n") < STRETCHES, F.floor((F.col("n") - LEADING_WORDS) * (STRETCHES - agreement) / STRETCHES))
+    return STRETCHES - equal <= F.coalesce(differing, F.lit(STRETCHES - agreement))
+
+
+def further_templates(lines: DataFrame, agreement: int) -> DataFrame:
+    """``leaf``, ``stretches`` and the ``template`` they follow, for lines that don't follow their leaf's first one.
+
+    Lines of equal stretches are summed up first.  Of a band's lines, only the first can be a template.
+    """
+    patterns = lines.groupBy("leaf", "n", "stretches").agg(
+        F.min(F.struct("place", "line")).alias("at"), F.min("place").alias("low"), F.max("place").alias("high")
+    )
+    size = -(-STRETCHES // BANDS)
+    bands = patterns.select(
+        "*", F.explode(F.array(*(F.xxhash64("leaf", F.lit(b), F.slice("stretches", b * size + 1, size)) for b in range(BANDS)))).alias("band")
+    )
+    first = (
+        bands.groupBy("band").agg(F.min(F.struct("at", "stretches")).alias("first"), F.min("low").alias("low"), F.max("high").alias("high"))
+        .filter("low < high").select("band", "first")
+    )
+    followed = staged(
+        bands.join(first, "band").filter(_agree("first.stretches", agreement)).groupBy("leaf", "stretches").agg(F.min("first").alias("first"))
+        .select("leaf", "stretches", F.col("first.stretches").alias("template")),
+        "further-templates",
+    )
+    # A template may itself follow an earlier one, which then stands for both.
+    earlier = followed.select("leaf", F.col("stretches").alias("template"), F.col("template").alias("earlier"))
+    return followed.join(earlier, ["leaf", "template"], "left").select("leaf", "stretches", F.coalesce("earlier", "template").alias("template"))
+
+
 def recurring_lines(rows: DataFrame, min_documents: int, min_words: int, agreement: int) -> DataFrame:
     """``key`` and ``lines``, the places of the lines to drop, for each row with any."""
     paths = staged(line_paths(rows, min_words), "line-paths")
@@ -67,14 +105,15 @@ def recurring_lines(rows: DataFrame, min_documents: int, min_words: int, agreeme
         paths.groupBy("leaf").agg(F.min(F.struct("place", "line", "stretches")).alias("first")).select("leaf", F.col("first.stretches").alias("template")),
         "templates",
     )
-    equal = sum(
-        (F.get("stretches", F.lit(i)) == F.get("template", F.lit(i))).cast("int") for i in range(STRETCHES)
+    judged = staged(
+        paths.join(first, "leaf").withColumn("template", F.when(_agree("template", agreement), F.col("template"))), "judged-lines"
     )
-    # A short line has empty stretches, which are always equal; of its words after the leading ones, the same share must agree.
-    differing = F.when(F.col("n") < STRETCHES, F.floor((F.col("n") - LEADING_WORDS) * (STRETCHES - agreement) / STRETCHES))
-    followed = F.when(STRETCHES - equal <= F.coalesce(differing, F.lit(STRETCHES - agreement)), F.col("template")).otherwise(F.col("stretches"))
+    others = judged.filter("template is null").drop("template")
+    others = others.join(further_templates(others, agreement), ["leaf", "stretches"], "left")
     found = staged(
-        paths.join(first, "leaf").select("key", "place", "line", F.xxhash64("leaf", followed).alias("template")), "template-lines"
+        judged.filter("template is not null").unionByName(others)
+        .select("key", "place", "line", F.xxhash64("leaf", F.coalesce("template", "stretches")).alias("template")),
+        "template-lines",
     )
     common = staged(
         found.groupBy("template", "place").agg(F.lit(1).alias("one"))
@@ -93,10 +132,9 @@ def drop_recurring_lines(
 
     ``min_documents`` documents make a template recurring; shorter lines than
     ``min_words`` are no templates; a line follows a template when
-    ``agreement`` of its ``STRETCHES`` stretches are equal.  Null and empty
     ``agreement`` of its ``STRETCHES`` stretches are equal, or in a shorter line
     that share of the words after the leading ones.  Null and empty
-  Rows without an id come last in the order of
+    texts have no lines and stay as they are.  Rows without an id come last in the order of
     documents, and count as one.
     """
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit(2**63 - 1))

@@ -35,6 +35,18 @@ def test_short_lines_with_other_endings_stay(spark):
     assert sorted(r["lines_dropped"] for r in line_templates.drop_recurring_lines(same).collect()) == [0, 2, 2, 2]
 
 
+def test_an_unlike_line_first_hides_no_template(spark):
+    """Made-up notices with a variable name; lines of as many words and the same beginning stand in earlier documents."""
+    notices = ["This page was written by {} for the members of our old town club", "This page was last seen in {} when nobody had any reason to look"]
+    unlike = ["This page was blank apart from some small drawings of birds and green trees", "This page was torn and nobody could tell what had once been on it"]
+    names = ["Ann", "Bo", "Cy", "Di", "Ed"]
+    docs = [(i, f"{x}\nown words of text {'abc'[i]}") for i, x in enumerate(unlike)]
+    docs += [(10 + i, "\n".join([f"some {name} wrote here", *(x.format(name) for x in notices)])) for i, name in enumerate(names)]
+    got = {r["doc_id"]: r["text"] for r in line_templates.drop_recurring_lines(spark.createDataFrame(docs, "doc_id long, text string")).collect()}
+    assert [got[i] for i in (0, 1, 10)] == [docs[i][1] for i in (0, 1, 2)]
+    assert [got[11 + i] for i in range(4)] == [f"some {name} wrote here" for name in names[1:]]
+
+
 def test_odd_and_empty_tables(spark, odd_docs, no_docs):
     got = line_templates.drop_recurring_lines(odd_docs).select("doc_id", "text").collect()
     key = lambda r: (r[0] is None, r[0] or 0, r[1] is None, r[1] or "")
