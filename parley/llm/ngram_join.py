@@ -7,7 +7,9 @@ once.  Classes are joined by prefix filtering, as in PPJoin+ (Xiao et al.,
 
 * Shingles have one global order, rare before frequent, from a table of bucket
   counts over all documents.  Similar sets share a shingle among the first
-  fifth of either, so only those are joined.
+  ninth of the smaller and the first fifth of the larger, so only those are
+  joined, and only with sets of a size that the shingle's place allows.  Thus
+  documents that share much text, but too little to link, do not meet on it.
 * A pair must also pass the filters on length, on the position of the shared
   shingle and on the rest of the sets (how many shingles fall into each of 128
   parts of the hash range bounds how many can be common).
@@ -215,16 +217,24 @@ def _leader_pairs(prefixes: DataFrame) -> DataFrame:
     )
 
 
+def _size_band(n: Column) -> Column:
+    """Sizes in bands, each an eighth wider than the last."""
+    return F.floor(F.log(n.cast("double")) / F.log(F.lit(1.125)))
+
+
 def _prefix_pairs(prefixes: DataFrame, components: DataFrame) -> DataFrame:
-    """Pairs of classes of different components that share a prefix shingle and pass length and position."""
+    """Pairs of classes of different components, the smaller first, that share a prefix shingle and pass length and position."""
     joined = staged(
         prefixes.select("class_id", "n", "prefix").join(components.select(F.col("id").alias("class_id"), "component"), "class_id", "left")
         .withColumn("component", F.coalesce("component", "class_id")),
         "prefixes-of-components",
     )
+    # Sets of a and b >= a members need 4/9 of a + b in common, so the first one stands in the smaller set's first ninth.
+    leads = F.expr("9 * place <= n")
     shared = (
-        joined.select(F.explode("prefix").alias("v"), "component").groupBy("v")
-        .agg(F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("v")
+        joined.select(F.posexplode("prefix").alias("place", "v"), "n", "component").groupBy("v")
+        .agg(F.min("component").alias("low"), F.max("component").alias("high"), F.bool_or(leads).alias("led"))
+        .filter("led and low < high").select("v")
     )
     bitmap = marked(shared, 25)
 
@@ -240,11 +250,13 @@ def _prefix_pairs(prefixes: DataFrame, components: DataFrame) -> DataFrame:
             )
 
     postings = staged(joined.mapInArrow(post, "shingle long, place long, class_id long, n long, component long"), "postings")
-    a, b = postings.alias("a"), postings.alias("b")
+    largest = F.floor((9 * (F.col("n") - F.col("place")) - 4 * F.col("n")) / 4)
+    a = postings.filter(leads).withColumn("band", F.explode(F.sequence(_size_band(F.col("n")), _size_band(largest)))).alias("a")
+    b = postings.withColumn("band", _size_band(F.col("n"))).alias("b")
     most = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
     return (
-        a.join(b, F.col("a.shingle") == F.col("b.shingle"))
-        .filter("a.class_id < b.class_id and a.component != b.component")
+        a.join(b, (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.band") == F.col("b.band")))
+        .filter("(a.n < b.n or a.n = b.n and a.class_id < b.class_id) and a.component != b.component")
         .filter(_similar(most, F.col("a.n"), F.col("b.n")))
         .select(F.col("a.class_id").alias("a"), F.col("b.class_id").alias("b"))
         .distinct()

@@ -52,6 +52,19 @@ def test_components_match_brute_force(spark, odd_docs):
     assert sorted(map(tuple, got), key=key) == sorted(brute(rows), key=key)
 
 
+def test_text_shared_by_unlinked_documents_makes_no_pairs(spark):
+    """Made-up documents around one common text, each with too much of its own to link."""
+    rng = random.Random(5)
+    common = " ".join(f"common{i}" for i in range(200))
+    texts = [f"{common} {' '.join(str(rng.random()) for _ in range(rng.randrange(32, 50)))}" for _ in range(300)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    counted = ngram_join._count_shingles(docs)
+    prefixes = ngram_join._prefixes(docs, ngram_join._bucket_counts(counted.filter("block is not null")))
+    alone = prefixes.selectExpr("class_id id", "class_id component")
+    assert ngram_join._prefix_pairs(prefixes, alone).count() == 0
+    assert all(r["doc_id"] == r["component_id"] for r in ngram_join.near_duplicates(docs).collect())
+
+
 def test_empty_table(no_docs):
     assert ngram_join.near_duplicates(no_docs).count() == 0
 
