@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from parley.operators import activity as act
-from parley.operators import archive, audit, engagement, reactions, snippets, words
+from parley.operators import archive, audit, engagement, reactions, snippets, suggestions, trends, words
+from parley.operators import reaction_history as history
 from parley.session import scratch_path
 from parley.sources.tables import read_channels, read_events, read_table, read_users
 
@@ -227,3 +228,18 @@ def readable_archive(spark: SparkSession, root: str, out: str | None = None) ->
     out = out or scratch_path(spark, "readable-archive")
     archive.readable_archive(read_events(spark, root), read_users(spark, root)).write.parquet(out)
     return spark.read.parquet(out)
+
+
+def channel_suggestions(spark: SparkSession, root: str) -> DataFrame:
+    return suggestions.channel_suggestions(read_events(spark, root), read_channels(spark, root))
+
+
+def explain_month_changes(spark: SparkSession, root: str) -> DataFrame:
+    return trends.month_changes(read_events(spark, root))
+
+
+def reaction_history(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Write the merged reactions to ``out`` and return them as written."""
+    out = out or scratch_path(spark, "reaction-history")
+    history.reaction_history(read_events(spark, root), read_table(spark, root, "reaction_log")).write.parquet(out)
+    return spark.read.parquet(out)

@@ -16,6 +16,7 @@ import argparse
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from parley.operators import export_checks
 from parley.session import build_session, scratch_path
 from parley.sources import export as ex
 from parley.sources.tables import CHANNELS, EVENTS, USERS, read_events, read_table, table_path, write_table
@@ -92,6 +93,11 @@ def ingest_export(spark: SparkSession, root: str, dst: str | None = None) -> Dat
     return ingest_files(read_table(spark, root, "export_files"), dst or scratch_path(spark, "ingest"))
 
 
+def check_exports(spark: SparkSession, root: str) -> DataFrame:
+    """List what is wrong with the files of the workspace's ``export_files`` table; loads nothing."""
+    return export_checks.check_exports(read_table(spark, root, "export_files"))
+
+
 def infer_schema_of(files: DataFrame) -> DataFrame:
     """``(field, occurrences, data_type)`` over all elements of valid day files.
 

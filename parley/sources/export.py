@@ -78,17 +78,17 @@ def parsed_array(content: Column | str) -> Column:
 
     The content is read as the first of two elements of an array.  The second is the
     content's own digest, which the content can't hold: a cut file, text after the array or a
-    second array leave it out of place and make the file null.  Each element is parsed on
-    its own, so a file may be larger than one variant value can hold.
+    second array leave it out of place and make the file null.  Each element is a variant
+    value of its own, so a file may be larger than one such value can hold.
     """
     content = F.col(content) if isinstance(content, str) else content
     end = F.md5(content.cast("binary"))
     wrapped = F.concat(F.lit("["), F.ltrim(content, F.lit("\ufeff")), F.lit(',["'), end, F.lit('"]]'))
     strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-    found = F.from_json(wrapped, "array<array<string>>", strict)
-    is_array = (F.size(found) == 2) & F.coalesce(F.get(F.get(found, F.lit(1)), F.lit(0)) == end, F.lit(False))
-    parse = lambda x: F.coalesce(F.try_parse_json(x), x.cast("variant"))
-    return F.when(is_array, F.transform(F.get(found, F.lit(0)), parse))
+    found = F.from_json(wrapped, "array<array<variant>>", strict)
+    mark = F.try_variant_get(F.get(F.get(found, F.lit(1)), F.lit(0)), "$", "string")
+    is_array = (F.size(found) == 2) & F.coalesce(mark == end, F.lit(False))
+    return F.when(is_array, F.get(found, F.lit(0)))
 
 
 def allow_repeated_keys(spark: SparkSession) -> None:

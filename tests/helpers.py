@@ -18,6 +18,7 @@ TABLES = (
     "export_files",
     "corpus_files",
     "source_files",
+    "reaction_log",
 )
 
 
