@@ -26,11 +26,15 @@ class TopicModel:
 
 
 def topic_texts(messages: DataFrame) -> DataFrame:
-    """``(channel, month, words)`` of each different message with a time; single characters and numbers don't count."""
+    """``(channel, month, words)`` of each different message with a time.
+
+    Code between fences, links, single characters and numbers tell no topic.
+    """
+    prose = F.regexp_replace("readable", r"(?s)```.*?(```|\z)|https?://\S+", " ")
     telling = lambda word: (F.length(word) > 1) & ~word.rlike(r"^\p{N}+\z")
     return (
         messages.select("channel", "ts", "readable").distinct()
-        .select("channel", month_start("ts").alias("month"), F.filter(words_of(F.col("readable")), telling).alias("words"))
+        .select("channel", month_start("ts").alias("month"), F.filter(words_of(prose), telling).alias("words"))
         .filter("month is not null")
     )
 
@@ -57,15 +61,29 @@ def topic_words(model: TopicModel, n: int = 8) -> DataFrame:
 def topic_shares(model: TopicModel, texts: DataFrame) -> DataFrame:
     """``(month, channel, topic, messages, share, change)``: each topic's part of a channel's month.
 
-    A message counts for its topics in parts that add up to one; one without any
-    word of the vocabulary counts for none.  ``change`` is the share minus that
-    of the channel's month before, where it has messages.
+    A message counts for its strongest topic; one without any word of the
+    vocabulary has none and is left out.  ``change`` is the share minus that of
+    the channel's month before, where it has messages.  Topics that appear in
+    neither month have no row.
     """
-    mixed = model.topics.transform(model.vocabulary.transform(texts))
-    parts = mixed.select("month", "channel", F.posexplode(vector_to_array("topicDistribution")).alias("topic", "part"))
-    sums = parts.groupBy("month", "channel", "topic").agg(F.sum("part").alias("messages")).filter("messages > 0")
-    whole = F.sum("messages").over(Window.partitionBy("month", "channel"))
-    shares = sums.withColumn("share", F.col("messages") / whole)
+    mixed = model.topics.transform(model.vocabulary.transform(texts)).select(
+        "month", "channel", vector_to_array("topicDistribution").alias("parts")
+    )
+    strongest = F.array_position("parts", F.array_max("parts")) - 1
+    counts = mixed.filter(F.array_max("parts") > 0).groupBy("month", "channel", strongest.alias("topic")).agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    # All topics of a channel's month, those without messages too, so that a topic that vanishes shows its fall.
+    counted = counts.groupBy("month", "channel").agg(
+        F.map_from_entries(F.collect_list(F.struct("topic", "n"))).alias("found"), F.sum("n").alias("all")
+    )
+    topics = F.sequence(F.lit(0), F.lit(model.topics.getK() - 1))
+    each = counted.select("month", "channel", "found", "all", F.explode(topics).alias("topic"))
+    messages = F.coalesce(F.try_element_at("found", F.col("topic").cast("long")), F.lit(0))
     history = Window.partitionBy("channel", "topic").orderBy("month")
     follows = F.lag("month").over(history) == F.add_months("month", -1)
-    return shares.withColumn("change", F.when(follows, F.col("share") - F.lag("share").over(history)))
+    return (
+        each.select("month", "channel", "topic", messages.alias("messages"), (messages / F.col("all")).alias("share"))
+        .withColumn("change", F.when(follows, F.col("share") - F.lag("share").over(history)))
+        .filter("messages > 0 or change < 0")
+    )

@@ -20,7 +20,7 @@ def texts(spark):
     for start, baking in ((JANUARY, 90), (FEBRUARY, 30)):
         for i in range(120):
             words = rng.sample(SUBJECTS[i >= baking], 4)
-            rows.append(("a", str(start + i), f"7 x {' '.join(words)}!"))
+            rows.append(("a", str(start + i), f"7 x {' '.join(words)}! ```code {i}``` https://x.y/sail"))
     rows += [("a", None, "bread"), ("b", str(JANUARY), "?"), ("b", str(JANUARY), "")]
     return topic_texts(spark.createDataFrame(rows, "channel string, ts string, readable string"))
 
@@ -33,5 +33,6 @@ def test_topics_and_their_months(texts, monkeypatch):
     baking = next(t for t, words in found.items() if "bread" in words)
     rows = topic_shares(model, texts).filter(F.col("topic") == baking).orderBy("month").collect()
     assert [r["channel"] for r in rows] == ["a", "a"]
-    assert [r["share"] for r in rows] == pytest.approx([0.75, 0.25], abs=0.1)
-    assert rows[0]["change"] is None and rows[1]["change"] == pytest.approx(rows[1]["share"] - rows[0]["share"])
+    assert [r["share"] for r in rows] == pytest.approx([0.75, 0.25])
+    assert [r["messages"] for r in rows] == [90, 30]
+    assert rows[0]["change"] is None and rows[1]["change"] == pytest.approx(-0.5)
