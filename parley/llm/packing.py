@@ -42,6 +42,7 @@ class WordIds:
     nor a letter and the punctuation after it.  So a text's ids are its
     words' ids in a row, and most words recur.  New words of letters alone are
     tokenised a thousand at a time; their ids part after each token that ends a word.
+    They are remembered apart from the marks after them, in lower case as the vocabulary has them.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -53,6 +54,7 @@ class WordIds:
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
         self._ends_word[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self._marks: dict[str, bytes] = {}
+        self._letters: dict[str, bytes] = {}
 
     def _one(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
@@ -64,10 +66,14 @@ class WordIds:
             letters = text.rstrip(string.punctuation)
             mark = text[len(letters) :]
             letters = letters.lower()
-            if letters.isalpha() and "\u03c2" not in letters:  # a final sigma depends on its place
+            known = self._letters.get(letters)
+            if known is not None or letters.isalpha() and "\u03c2" not in letters:  # a final sigma depends on its place
                 if mark not in self._marks:
                     self._marks[mark] = self._one(mark)
-                plain.setdefault(letters, []).append((word, mark))
+                if known is not None:
+                    self._ids[word] = known + self._marks[mark]
+                else:
+                    plain.setdefault(letters, []).append((word, mark))
             else:
                 self._ids[word] = self._one(text)
         letters = list(plain)
@@ -82,6 +88,7 @@ class WordIds:
                 found = [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
             else:
                 found = [self._one(x) for x in some]
+            self._letters.update(zip(some, found))
             for word_ids, word in zip(found, some):
                 for own, mark in plain[word]:
                     self._ids[own] = word_ids + self._marks[mark]
@@ -90,6 +97,8 @@ class WordIds:
         """The ids of each text."""
         if len(self._ids) > _REMEMBERED:
             self._ids.clear()
+        if len(self._letters) > _REMEMBERED:
+            self._letters.clear()
         split = [text.split() for text in texts]
         self._learn(set().union(*split).difference(self._ids))
         ids = self._ids
