@@ -46,9 +46,12 @@ class WordIds:
     """
 
     def __init__(self, tokenizer_file: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, pre_tokenizers
 
         self._tokenizer = Tokenizer.from_file(tokenizer_file)
+        # The letters a to z are never changed or parted before the vocabulary is applied.
+        self._unaccented = Tokenizer(self._tokenizer.model)
+        self._unaccented.pre_tokenizer = pre_tokenizers.WhitespaceSplit()
         self._ids: dict[bytes, bytes] = {}
         vocabulary = self._tokenizer.get_vocab(with_added_tokens=False)
         self._ends_word = np.zeros(max(vocabulary.values()) + 1, dtype=bool)
@@ -59,6 +62,16 @@ class WordIds:
     def _one(self, text: str) -> bytes:
         return array("I", self._tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
 
+    def _parted(self, words: list[str], ids: list[int]) -> list[bytes]:
+        """The ids of each word, from those of all in a row."""
+        numbers = np.array(ids, dtype=np.uint32)
+        ends = (4 * (np.flatnonzero(self._ends_word[numbers]) + 1)).tolist()
+        # Every word has an end; some letters, such as U+0958, are split and have two.
+        if len(ends) != len(words):
+            return [self._one(x) for x in words]
+        raw = numbers.tobytes()
+        return [raw[a:b] for a, b in zip([0, *ends], ends)]
+
     def _learn(self, new: set[bytes]) -> None:
         plain: dict[str, list[tuple[bytes, str]]] = {}
         for word in new:
@@ -76,22 +89,15 @@ class WordIds:
                     plain.setdefault(letters, []).append((word, mark))
             else:
                 self._ids[word] = self._one(text)
-        letters = list(plain)
-        groups = [letters[i : i + 1000] for i in range(0, len(letters), 1000)]
-        encoded = self._tokenizer.encode_batch_fast([" ".join(x) for x in groups], add_special_tokens=False)
-        for some, whole in zip(groups, encoded):
-            ids = np.array(whole.ids, dtype=np.uint32)
-            ends = 4 * (np.flatnonzero(self._ends_word[ids]) + 1)
-            # Every word has an end; some letters, such as U+0958, are split and have two.
-            if len(ends) == len(some):
-                raw = ids.tobytes()
-                found = [raw[a:b] for a, b in zip([0, *ends.tolist()], ends.tolist())]
-            else:
-                found = [self._one(x) for x in some]
-            self._letters.update(zip(some, found))
-            for word_ids, word in zip(found, some):
-                for own, mark in plain[word]:
-                    self._ids[own] = word_ids + self._marks[mark]
+        for tokenizer, unaccented in ((self._unaccented, True), (self._tokenizer, False)):
+            letters = [x for x in plain if x.isascii() == unaccented]
+            groups = [letters[i : i + 1000] for i in range(0, len(letters), 1000)]
+            encoded = tokenizer.encode_batch_fast([" ".join(x) for x in groups], add_special_tokens=False)
+            for some, whole in zip(groups, encoded):
+                self._letters.update(zip(some, self._parted(some, whole.ids)))
+        for letters, words in plain.items():
+            for word, mark in words:
+                self._ids[word] = self._letters[letters] + self._marks[mark]
 
     def encode(self, texts: list[bytes]) -> Iterator[bytes]:
         """The ids of each text."""
