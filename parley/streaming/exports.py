@@ -15,14 +15,19 @@ from parley.sources import export as ex
 from parley.sources.paths import relative_path
 from parley.streaming.counts import ANY_AGE, publish_complete, run_once
 
+#: Files of a micro-batch.  Each batch takes seconds however small it is, so a backlog must not be cut too finely.
+FILES_PER_BATCH = 10_000
 
-def export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
+
+def export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = FILES_PER_BATCH) -> DataFrame:
     """``(path, content, landed_at)`` of day files arriving under ``landing`` (the ``exports`` folder).
 
     The pattern also reaches channel folders whose names start with ``_``, and
     files are taken however old their time stamps are.
     """
     ex.allow_repeated_keys(spark)
+    # Spark would list up to 10,000 files in a task each, which takes longer than reading them.
+    spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", ANY_AGE)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
@@ -72,7 +77,7 @@ def stream_ingest_export(
     events_path: str,
     quarantine_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Append the elements of newly landed day files to ``events_path``, quarantining malformed files.
 
@@ -122,7 +127,7 @@ def stream_messages_by_channel(
     out: str,
     quarantine_path: str,
     checkpoint: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = FILES_PER_BATCH,
 ) -> DataFrame:
     """Running text-message counts per channel directory from landed day files.
 
@@ -147,7 +152,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("events", help="events table to append to")
     parser.add_argument("quarantine", help="table listing malformed files")
     parser.add_argument("checkpoint", help="stream progress folder; keep it between runs")
-    parser.add_argument("--max-files-per-trigger", type=int, default=None)
+    parser.add_argument("--max-files-per-trigger", type=int, default=FILES_PER_BATCH)
     parser.add_argument("--master", default=None)
     args = parser.parse_args(argv)
     spark = build_session("parley-stream-ingest", args.master)

@@ -183,3 +183,15 @@ def test_repeated_keys_in_a_new_session(spark, tmp_path):
     paths = [str(tmp_path / x) for x in ("exports", "out", "quarantine", "checkpoint")]
     got = exports.stream_messages_by_channel(session, *paths).collect()
     assert [tuple(r)[:2] for r in got] == [("general", 1)]
+
+
+def test_backlog_is_read_in_few_batches_and_listing_tasks(spark, tmp_out):
+    """Made-up day files; a batch and a listing task each cost far more than a small file."""
+    t0 = dt.datetime(2020, 1, 5)
+    land(tmp_out, [(f"exports/d/c/{i}.json", '[{"ts": "1"}]', t0) for i in range(120)])
+    paths = [os.path.join(tmp_out, n) for n in ("exports", "ev", "q", "ck")]
+    spark.conf.unset("spark.sql.sources.parallelPartitionDiscovery.parallelism")
+    assert exports.stream_ingest_export(spark, *paths).count() == 120
+    assert [n for n in os.listdir(f"{paths[3]}/commits") if n.isdigit()] == ["0"]
+    tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
+    assert tasks <= 4 * spark.sparkContext.defaultParallelism
