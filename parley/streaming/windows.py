@@ -22,12 +22,10 @@ from pyspark.sql import functions as F
 
 from parley.functions.time import epoch_micros
 from parley.sources import export as ex
-from parley.streaming.exports import export_stream
+from parley.streaming.exports import FILES_PER_BATCH, export_stream
 
 HOUR_US = 3_600_000_000
 DELAY_US = 48 * HOUR_US
-#: Files of a micro-batch; each may have its own arrival time, and those pass through the driver.
-FILES_PER_BATCH = 10_000
 
 META_SCHEMA = "last_landed_us bigint, max_before_us bigint, max_last_us bigint, batch_id bigint"
 WINDOW_SCHEMA = "channel string, window_us bigint, count bigint, batch_id bigint"
@@ -87,7 +85,7 @@ def _windows_sink(out: str, state: str, delay_us: int):
             prev_meta = _previous(spark, meta_path, META_SCHEMA, batch_id)
             m = prev_meta.first() if prev_meta is not None else None
             last, before, last_max = (m["last_landed_us"], m["max_before_us"], m["max_last_us"]) if m else (None, None, None)
-            # One row per landed_at group of this micro-batch: a handful of numbers.
+            # One row per landed_at group of this micro-batch: a few numbers for each of its files at most.
             groups = els.groupBy("landed_us").agg(F.max("event_us").alias("mx")).orderBy("landed_us").collect()
             marks = []
             for g in groups:
