@@ -15,31 +15,41 @@ def words_of(text: Column) -> Column:
 
 
 def message_words(messages: DataFrame) -> DataFrame:
-    """``(channel, ts, words)`` of each different readable text of a message; rows without a time are left out."""
-    return messages.filter("ts is not null").select("channel", "ts", "readable").distinct().select(
-        "channel", "ts", words_of(F.col("readable")).alias("words")
+    """``(channel, ts, length, words)``: each message's number of words, and how often (``f``) it has each ``word``.
+
+    All different readable texts of a message count; rows without a time are left out.
+    Spark brings a message's rows together once, for all three steps.
+    """
+    message = ["channel", "ts"]
+    texts = messages.filter("ts is not null").groupBy(*message).agg(F.collect_set("readable").alias("texts"))
+    words = texts.select(*message, F.explode_outer(words_of(F.array_join("texts", "\n"))).alias("word"))
+    return words.groupBy(*message, "word").agg(F.count("word").alias("f")).groupBy(*message).agg(
+        F.sum("f").alias("length"), F.collect_list(F.when(F.col("f") > 0, F.struct("word", "f"))).alias("words")
     )
 
 
-def word_weights(texts: DataFrame) -> DataFrame:
+def repeated_words(texts: DataFrame) -> DataFrame:
+    """``(word, n)``: in how many messages each word occurs, of the words that occur in several."""
+    words = texts.select(F.explode("words.word").alias("word"))
+    return words.groupBy("word").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
+
+
+def word_weights(texts: DataFrame, repeated: DataFrame | None = None) -> DataFrame:
     """``(word, channel, ts, weight)`` from :func:`message_words`, which is read several times.
 
-    Two numbers, how many messages there are and their mean length, pass through the driver.
+    ``repeated`` is the stored result of :func:`repeated_words`: Spark knows its size then, and
+    need not shuffle every word of every message to look up a short list.  Two numbers, how many
+    messages there are and their mean length, pass through the driver.
     """
-    lengths = texts.groupBy("channel", "ts").agg(F.sum(F.size("words")).alias("length"))
-    total = lengths.agg(F.count(F.lit(1)).alias("messages"), F.avg("length").alias("mean")).first()
-    found = texts.select("channel", "ts", F.explode("words").alias("word")).groupBy("word", "channel", "ts").agg(
-        F.count(F.lit(1)).alias("f")
-    )
-    spread = found.groupBy("word").agg(F.count(F.lit(1)).alias("n"))
-    rarity = F.log(1 + (total["messages"] - F.col("n") + 0.5) / (F.col("n") + 0.5))
+    total = texts.agg(F.count(F.lit(1)).alias("messages"), F.avg("length").alias("mean")).first()
+    repeated = repeated_words(texts) if repeated is None else repeated
+    n = F.coalesce("n", F.lit(1))
+    rarity = F.log(1 + (total["messages"] - n + 0.5) / (n + 0.5))
     # Without any word there is no row, and the mean isn't used.
     length = 1 - LENGTH_SHARE + LENGTH_SHARE * F.col("length") / F.lit(total["mean"] or 1.0)
     weight = rarity * (SATURATION + 1) * F.col("f") / (F.col("f") + SATURATION * length)
-    return (
-        found.join(lengths, ["channel", "ts"]).join(spread, "word")
-        .select("word", "channel", "ts", weight.alias("weight"))
-    )
+    found = texts.select("channel", "ts", "length", F.inline("words"))
+    return found.join(repeated, "word", "left").select("word", "channel", "ts", weight.alias("weight"))
 
 
 def write_index(weights: DataFrame, path: str) -> None:

@@ -22,7 +22,9 @@ def search_index(spark: SparkSession, root: str, out: str | None = None) -> Data
     """Index every readable message under ``out`` and return the index as written."""
     out, staged = out or scratch_path(spark, "search-index"), scratch_path(spark, "message-words")
     search.message_words(readable_archive(read_events(spark, root), read_users(spark, root))).write.parquet(staged)
-    search.write_index(search.word_weights(spark.read.parquet(staged)), out)
+    texts, repeated = spark.read.parquet(staged), scratch_path(spark, "repeated-words")
+    search.repeated_words(texts).write.parquet(repeated)
+    search.write_index(search.word_weights(texts, spark.read.parquet(repeated)), out)
     return spark.read.parquet(out)
 
 

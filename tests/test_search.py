@@ -70,3 +70,8 @@ def test_files_hold_separate_ranges_of_words(spark, tmp_out):
 
 def test_nothing_to_index(texts):
     assert search.word_weights(texts.limit(0)).count() == 0
+
+
+def test_a_message_is_brought_together_once(spark, capsys):
+    search.message_words(spark.createDataFrame(MESSAGES, "channel string, ts string, readable string")).explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
