@@ -8,12 +8,13 @@ modification time as ``landed_at``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.sources import export as ex
 from parley.sources.paths import relative_path
 from parley.streaming.counts import ANY_AGE, publish_complete, run_once
+from parley.streaming.state import previous_state, write_state
 
 #: Files of a micro-batch.  Each batch takes seconds however small it is, so a backlog must not be cut too finely.
 FILES_PER_BATCH = 10_000
@@ -23,15 +24,18 @@ def export_stream(spark: SparkSession, landing: str, max_files_per_trigger: int
     """``(path, content, landed_at)`` of day files arriving under ``landing`` (the ``exports`` folder).
 
     The pattern also reaches channel folders whose names start with ``_``, and
-    files are taken however old their time stamps are.
+    files are taken however old their time stamps are.  It names folders, as listing
+    each file by itself takes far longer; JSON files beside or below the channel
+    folders come along, and ``classify_paths`` tells them apart.
     """
     ex.allow_repeated_keys(spark)
     # Spark would list up to 10,000 files in a task each, which takes longer than reading them.
     spark.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", 4 * spark.sparkContext.defaultParallelism)
     reader = spark.readStream.format("text").option("wholetext", True).option("maxFileAge", ANY_AGE)
+    reader = reader.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    files = reader.load(f"{landing.rstrip('/')}/*/*/*.json")
+    files = reader.load(f"{landing.rstrip('/')}/*/*")
     return files.select(
         relative_path(F.col("_metadata.file_path"), landing).alias("path"),
         F.col("value").alias("content"),
@@ -98,25 +102,43 @@ def stream_ingest_export(
     return spark.read.schema(STREAMED_EVENT_SCHEMA).parquet(events_path).drop("batch_id")
 
 
-def _message_counts(files: DataFrame) -> DataFrame:
-    days = ex.classify_paths(files).filter(F.col("kind") == ex.DAY)
-    els = days.select(
-        F.col("file_channel").alias("channel"), F.explode(ex.parsed_array("content")).alias("element")
-    )
-    subtype = ex.field(F.col("element"), "subtype")
-    return els.filter(subtype.isNull() | (subtype == "me_message")).groupBy("channel").count()
+TOTALS_SCHEMA = "channel string, count bigint, batch_id bigint"
+
+
+def _is_message(element: Column) -> Column:
+    subtype = ex.field(element, "subtype")
+    return subtype.isNull() | (subtype == "me_message")
+
 
+def _count_messages(out: str, quarantine_path: str, totals_path: str):
+    publish = publish_complete(out)
 
-def _quarantine(path: str):
     def sink(batch: DataFrame, batch_id: int) -> None:
-        bad = ex.with_document(ex.classify_paths(batch).filter(F.col("kind") == ex.DAY)).filter(~F.col("valid"))
-        (
-            bad.select("path", "landed_at", F.lit(batch_id).cast("bigint").alias("batch_id"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
-            .parquet(path)
-        )
+        spark = batch.sparkSession
+        days = ex.with_document(ex.classify_paths(batch).filter(F.col("kind") == ex.DAY))
+        # One short row a file, so that each file is read and parsed once.
+        files = days.select(
+            "path", "landed_at", "valid", F.col("file_channel").alias("channel"),
+            F.size(F.filter("elements", _is_message)).cast("bigint").alias("count"),
+        ).persist()
+        try:
+            (
+                files.filter(~F.col("valid"))
+                .select("path", "landed_at", F.lit(batch_id).cast("bigint").alias("batch_id"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy("batch_id")
+                .parquet(quarantine_path)
+            )
+            counts = files.filter("valid and count > 0").select("channel", "count")
+            before = previous_state(spark, totals_path, TOTALS_SCHEMA, batch_id)
+            counts = counts if before is None else counts.unionByName(before)
+            write_state(counts.groupBy("channel").agg(F.sum("count").alias("count")), totals_path, batch_id)
+        finally:
+            files.unpersist()
+        totals = previous_state(spark, totals_path, TOTALS_SCHEMA, batch_id + 1)
+        # Without any message so far there is no version yet.
+        publish(spark.createDataFrame([], "channel string, count bigint") if totals is None else totals, batch_id)
 
     return sink
 
@@ -131,13 +153,13 @@ def stream_messages_by_channel(
 ) -> DataFrame:
     """Running text-message counts per channel directory from landed day files.
 
-    Two queries share the landing folder: a stateful count (its state and
-    progress in ``checkpoint``/counts) and a quarantine of malformed files.
+    Each file is read once, both for the counts and for the quarantine of malformed
+    files; progress and totals so far lie in ``checkpoint``.
     A message is an element whose subtype is absent, null or ``me_message``.
     """
     files = export_stream(spark, landing, max_files_per_trigger)
-    run_once(_message_counts(files), f"{checkpoint}/counts", publish_complete(out))
-    run_once(files, f"{checkpoint}/quarantine", _quarantine(quarantine_path), mode="append")
+    sink = _count_messages(out, quarantine_path, f"{checkpoint}/totals")
+    run_once(files, f"{checkpoint}/files", sink, mode="append")
     return spark.read.parquet(out)
 
 

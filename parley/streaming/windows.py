@@ -16,13 +16,14 @@ watermark any later element can get, i.e. once it can no longer change.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parley.functions.time import epoch_micros
 from parley.sources import export as ex
 from parley.streaming.exports import FILES_PER_BATCH, export_stream
+from parley.streaming.state import previous_state as _previous
+from parley.streaming.state import write_state as _write_state
 
 HOUR_US = 3_600_000_000
 DELAY_US = 48 * HOUR_US
@@ -31,18 +32,6 @@ META_SCHEMA = "last_landed_us bigint, max_before_us bigint, max_last_us bigint,
 WINDOW_SCHEMA = "channel string, window_us bigint, count bigint, batch_id bigint"
 
 
-def _write_state(df: DataFrame, path: str, batch_id: int) -> None:
-    """Replace the older of the two versions under ``path``."""
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .withColumn("slot", F.lit(batch_id % 2))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("slot")
-        .parquet(path)
-    )
-
-
 def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
     (
         df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
@@ -53,19 +42,6 @@ def _write_version(df: DataFrame, path: str, batch_id: int) -> None:
     )
 
 
-def _previous(spark: SparkSession, path: str, schema: str, batch_id: int) -> DataFrame | None:
-    try:
-        versions = spark.read.schema(f"{schema}, slot int").parquet(path).filter(F.col("batch_id") < batch_id).drop("slot")
-    except AnalysisException as e:
-        if e.getCondition() == "PATH_NOT_FOUND":  # nothing written yet
-            return None
-        raise
-    last = versions.agg(F.max("batch_id")).first()[0]
-    if last is None:
-        return None
-    return versions.filter(F.col("batch_id") == last).drop("batch_id")
-
-
 def _max(a, b):
     return b if a is None else a if b is None else max(a, b)
 

@@ -195,3 +195,20 @@ def test_backlog_is_read_in_few_batches_and_listing_tasks(spark, tmp_out):
     assert [n for n in os.listdir(f"{paths[3]}/commits") if n.isdigit()] == ["0"]
     tasks = int(spark.conf.get("spark.sql.sources.parallelPartitionDiscovery.parallelism"))
     assert tasks <= 4 * spark.sparkContext.defaultParallelism
+
+
+def test_message_counts_read_each_file_once(spark, tmp_out):
+    """Made-up day files, a cut one first; counts go on after a restart, and one query reads the folder."""
+    t0 = dt.datetime(2020, 1, 5)
+    days = ['[{"text": ', '[{"text": "a"}, {"subtype": "bot_message"}]', '[{"subtype": null}, 7]', "[]", '[{"subtype": "me_message"}]']
+    files = [(f"exports/d/_c{i % 2}/{i}.json", text, t0 + dt.timedelta(minutes=i)) for i, text in enumerate(days)]
+    files.append(("exports/d/_c0/deeper/6.json", '[{"text": "no day file"}]', t0))
+    paths = [os.path.join(tmp_out, n) for n in ("exports", "out", "q", "ck")]
+    land(tmp_out, files[:1])
+    assert exports.stream_messages_by_channel(spark, *paths).collect() == []
+    land(tmp_out, files[1:])
+    for _ in range(2):
+        got = exports.stream_messages_by_channel(spark, *paths, max_files_per_trigger=1)
+        assert sorted(map(tuple, got.collect())) == [("_c0", 3), ("_c1", 1)]
+    assert [r["path"] for r in spark.read.parquet(paths[2]).collect()] == ["exports/d/_c0/0.json"]
+    assert len([n for n in os.listdir(paths[3]) if os.path.isdir(f"{paths[3]}/{n}/commits")]) == 1
