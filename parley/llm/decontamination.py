@@ -2,7 +2,7 @@
 
 Passages are TF-IDF vectors over the benchmark's telling words, with document
 frequencies counted over all documents.  A randomised singular value
-decomposition (Halko, Martinsson and Tropp, SIAM Review 2011) of passages of the
+decomposition (Halko, Martinsson and Tropp, SIAM Review 2011) of all passages of the
 corpus and of the benchmark gives a latent space of far fewer dimensions than
 there are words.  Spark computes its products part by part and adds them up.  Scaled by
 the singular values, a passage's place there depends on what sets it apart, not on
@@ -45,8 +45,8 @@ SHORT, SHORT_STEPS = 18, 2
 #: Items that share a latent space, and its dimensions.
 SPACE_ITEMS = 256
 RANK = 128
-#: Passages of the corpus from which the latent space is learned.
-SAMPLE = 8000
+#: Weights multiplied with the basis at a time, so that their matrix stays small.
+BLOCK = 1024
 
 
 class Item(NamedTuple):
@@ -118,23 +118,47 @@ def passage_frequencies(docs: DataFrame, terms: np.ndarray) -> tuple[dict[int, i
     return found, found.pop(-1, 0)
 
 
-def sample_passages(docs: DataFrame, rows: int = SAMPLE) -> DataFrame:
-    """One passage (``text``) each of about ``rows`` documents, picked evenly by a hash of their texts."""
-    total = docs.count()
-    picked = docs.filter(F.pmod(F.xxhash64("text"), F.lit(1_000_003)) < min(1.0, rows / max(total, 1)) * 1_000_003)
+PASSAGES = "term binary, value binary, size binary"
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _sparse(batch: W.Texts, place_of: np.ndarray, weight: np.ndarray) -> pa.RecordBatch:
+    """One row (``PASSAGES``) with the TF-IDF weights of all passages of a batch.
+
+    Texts are cut into passages of about equal length, of at most ``PART`` words.  Each
+    passage has length one; ``size`` tells how many terms each has, and those without any are left out.
+    """
+    own, first = _terms(batch)
+    place = place_of[own]
+    at = np.flatnonzero(place >= 0)
+    length = np.diff(first)
+    parts = -(-length // PART)
+    row = np.searchsorted(first, at, side="right") - 1
+    passage = (np.cumsum(parts) - parts)[row] + (at - first[row]) * parts[row] // length[row]
+    cells, times = np.unique(passage * len(weight) + place[at], return_counts=True)
+    passage, term = np.divmod(cells, len(weight))
+    value = times * weight[term]
+    value /= np.sqrt(np.bincount(passage, value * value))[passage]
+    size = np.bincount(passage)
+    columns = (term.astype(np.int32), value.astype(np.float32), size[size > 0].astype(np.int32))
+    return pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in columns], names=["term", "value", "size"])
+
+
+def _place_of(terms: np.ndarray) -> np.ndarray:
+    """The place of each possible term among ``terms``, or -1."""
+    place = np.full(1 << TERM_BITS, -1, dtype=np.int32)
+    place[terms] = np.arange(len(terms))
+    return place
+
+
+def telling_passages(docs: DataFrame, terms: np.ndarray, weight: np.ndarray) -> DataFrame:
+    """The TF-IDF weights over ``terms`` of every passage of all documents, many passages a row; see ``_sparse``."""
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        place_of = _place_of(terms)
         for batch in W.portions(batches):
-            data, offsets = W.texts(batch["text"])
-            start, end, first = W.bounds(W.Texts(data, offsets))
-            out = []
-            for a, b in zip(first[:-1].tolist(), first[1:].tolist()):
-                if a < b:
-                    at = a + (b * 7919) % max(1, b - a - PART + 1)
-                    out.append(data[start[at] : end[min(b, at + PART) - 1]].tobytes())
-            yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], names=["text"])
+            yield _sparse(W.texts(batch["text"]), place_of, weight)
 
-    return id_and_text(picked).mapInArrow(cut, "text binary")
+    return id_and_text(docs).mapInArrow(weigh, PASSAGES)
 
 
 class LatentIndex(NamedTuple):
@@ -158,20 +182,38 @@ def _weights(column: pa.Array, terms: np.ndarray, weight: np.ndarray) -> np.ndar
     return out / np.maximum(np.linalg.norm(out, axis=1, keepdims=True), 1e-12)
 
 
-def latent_basis(passages: DataFrame, terms: np.ndarray, weight: np.ndarray, rank: int, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
+def _add_product(total: np.ndarray, basis: np.ndarray, term: np.ndarray, value: np.ndarray, size: np.ndarray) -> None:
+    """Add to ``total`` the product of the passages' matrix, transposed, with itself and the basis."""
+    ends = np.cumsum(size)
+    i = 0
+    while i < len(size):
+        begin = ends[i] - size[i]
+        j = max(i + 1, int(np.searchsorted(ends, begin + BLOCK, side="right")))
+        # A small dense matrix over the terms that occur in these passages.
+        used, place = np.unique(term[begin : ends[j - 1]], return_inverse=True)
+        matrix = np.zeros((j - i, len(used)), dtype=np.float32)
+        matrix[np.repeat(np.arange(j - i), size[i:j]), place] = value[begin : ends[j - 1]]
+        total[used] += matrix.T @ (matrix @ basis[used])
+        i = j
+
+
+def latent_basis(passages: DataFrame, n_terms: int, rank: int, rounds: int = 2) -> tuple[np.ndarray, np.ndarray]:
     """The leading right singular vectors ``(terms, rank)`` of the passages' TF-IDF matrix, and the singular values.
 
-    ``passages`` has ``text`` and ``share``, how much a passage counts.  Each round multiplies the
-    matrix and its transpose with the current basis, some passages at a time.  Tasks give products
-    of the basis's size, which one task adds up as they stream by, so that a single one reaches the driver.
+    ``passages`` has the columns of ``telling_passages`` and ``share``, how much a passage counts.  Each
+    round multiplies the matrix and its transpose with the current basis, some passages at a time.  Tasks give
+    products of the basis's size, which one task adds up as they stream by, so that a single one reaches the driver.
     """
+    # A few tasks a core, however large the corpus: each gives a product.
+    tasks = 2 * passages.sparkSession.sparkContext.defaultParallelism
 
     def multiply(basis: np.ndarray) -> np.ndarray:
         def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             total = np.zeros_like(basis)
-            for batch in W.portions(batches, size=1 << 16):  # the matrix is dense: some 200 passages at a time
-                matrix = _weights(batch["text"], terms, weight)
-                total += (matrix * batch["share"].to_numpy()[:, None].astype(np.float32)).T @ (matrix @ basis)
+            for batch in batches:
+                for term, value, size, share in zip(*(batch[x] for x in ("term", "value", "size", "share"))):
+                    value = np.frombuffer(value.as_buffer(), np.float32) * np.float32(share.as_py() ** 0.5)
+                    _add_product(total, basis, np.frombuffer(term.as_buffer(), np.int32), value, np.frombuffer(size.as_buffer(), np.int32))
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["product"])
 
         def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -181,10 +223,10 @@ def latent_basis(passages: DataFrame, terms: np.ndarray, weight: np.ndarray, ran
                     total += np.frombuffer(product.as_buffer(), dtype=np.float32).reshape(basis.shape)
             yield pa.RecordBatch.from_arrays([pa.array([total.tobytes()], pa.binary())], names=["product"])
 
-        whole = passages.coalesce(6).mapInArrow(part, "product binary").repartition(1).mapInArrow(add, "product binary")
+        whole = passages.coalesce(tasks).mapInArrow(part, "product binary").repartition(1).mapInArrow(add, "product binary")
         return np.frombuffer(whole.first()["product"], dtype=np.float32).reshape(basis.shape)
 
-    basis = np.random.default_rng(7).normal(size=(len(terms), min(len(terms), rank + 16))).astype(np.float32)
+    basis = np.random.default_rng(7).normal(size=(n_terms, min(n_terms, rank + 16))).astype(np.float32)
     for _ in range(rounds):
         basis, _ = np.linalg.qr(multiply(basis))
     squares, turn = np.linalg.eigh((basis.T @ multiply(basis)).astype(float))
@@ -201,7 +243,7 @@ def _parts(text: str) -> list[bytes]:
     return [b" ".join(words[len(words) * i // n : len(words) * (i + 1) // n]) for i in range(n)]
 
 
-def _latent_index(sample: DataFrame, texts: list[Item], parts: list[list[bytes]], terms: np.ndarray, weight: np.ndarray) -> LatentIndex:
+def _latent_index(docs: DataFrame, texts: list[Item], parts: list[list[bytes]], terms: np.ndarray, weight: np.ndarray) -> LatentIndex:
     column = pa.array([x for own in parts for x in own], pa.binary())
     own, first = _terms(W.texts(column))
     place, telling = np.searchsorted(terms, own), set()
@@ -210,10 +252,13 @@ def _latent_index(sample: DataFrame, texts: list[Item], parts: list[list[bytes]]
         telling.update(at[np.argsort(-weight[at], kind="stable")[:ITEM_TERMS]].tolist())
     keep = np.array(sorted(telling), dtype=np.int64)
     terms, weight = terms[keep], weight[keep].astype(np.float32)
+    passages = staged(telling_passages(docs, terms, weight), "telling-passages")
+    count = passages.agg(F.sum(F.length("size") / 4)).first()[0] or 0
     # The benchmark's passages count a quarter as much as the corpus's, however many there are.
-    share = max(1, sample.count()) / 4 / len(column)
-    items = sample.sparkSession.createDataFrame([(x, share) for x in column.to_pylist()], "text binary, share double")
-    basis, scale = latent_basis(sample.withColumn("share", F.lit(1.0)).union(items), terms, weight, RANK)
+    share = max(1.0, count) / 4 / len(column)
+    items = docs.sparkSession.createDataFrame(_sparse(W.texts(column), _place_of(terms), weight).to_pylist(), PASSAGES)
+    both = passages.withColumn("share", F.lit(1.0)).union(items.withColumn("share", F.lit(share)))
+    basis, scale = latent_basis(both, len(terms), RANK)
     basis = basis / np.sqrt(scale)
     latent = np.concatenate([_weights(column.slice(i, 256), terms, weight) @ basis for i in range(0, len(column), 256)])
     latent /= np.maximum(np.linalg.norm(latent, axis=1, keepdims=True), 1e-12)
@@ -221,7 +266,7 @@ def _latent_index(sample: DataFrame, texts: list[Item], parts: list[list[bytes]]
     return LatentIndex(terms, basis * weight[:, None], latent, item, np.diff(first) < SHORT, texts)
 
 
-def build_index(docs: DataFrame, sample: DataFrame, items: DataFrame) -> list[LatentIndex]:
+def build_index(docs: DataFrame, items: DataFrame) -> list[LatentIndex]:
     """The index of one block of ``items`` (item_id, text), ``SPACE_ITEMS`` a latent space."""
     rows = [r for r in items.collect() if r["text"] and _plain(r["text"])]
     if not rows:
@@ -232,7 +277,7 @@ def build_index(docs: DataFrame, sample: DataFrame, items: DataFrame) -> list[La
     counts, total = passage_frequencies(docs, terms)
     weight = np.log((1 + total) / (1 + np.array([counts.get(t, 0) for t in terms.tolist()], dtype=float))) + 0.01
     return [
-        _latent_index(sample, texts[i : i + SPACE_ITEMS], parts[i : i + SPACE_ITEMS], terms, weight)
+        _latent_index(docs, texts[i : i + SPACE_ITEMS], parts[i : i + SPACE_ITEMS], terms, weight)
         for i in range(0, len(rows), SPACE_ITEMS)
     ]
 
@@ -293,8 +338,7 @@ def _candidates(index: LatentIndex, min_cosine: float, term: np.ndarray, step: n
 def search(indexes: list[LatentIndex], min_cosine: float, min_covered: float) -> Callable[[W.Texts], list[Leak]]:
     """A function that finds the leaks in a batch of texts."""
     terms = np.unique(np.concatenate([np.zeros(0, dtype=np.int64), *(x.terms for x in indexes)]))
-    place_of = np.full(1 << TERM_BITS, -1, dtype=np.int32)
-    place_of[terms] = np.arange(len(terms))
+    place_of = _place_of(terms)
     own_place = []
     for index in indexes:
         own_place.append(np.full(len(terms), -1, dtype=np.int32))
@@ -358,10 +402,8 @@ def _blocks(items: DataFrame, size: int) -> list[DataFrame]:
 
 def _searched(docs: DataFrame, benchmark: DataFrame, min_cosine: float, min_covered: float, block_items: int) -> Iterator[Callable]:
     """For each block of the benchmark a maker of its search function, which tasks call."""
-    sample = None
     for block in _blocks(benchmark.select("item_id", "text"), block_items):
-        sample = staged(sample_passages(docs), "corpus-passages") if sample is None else sample
-        index = build_index(docs, sample, block)
+        index = build_index(docs, block)
         yield lambda index=index: search(index, min_cosine, min_covered)
 
 

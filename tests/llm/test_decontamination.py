@@ -5,7 +5,12 @@ from __future__ import annotations
 import os
 import random
 
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 from parley.llm import decontamination
+from parley.llm import words as W
 
 
 def test_common_subsequence_matches_dynamic_programming():
@@ -96,6 +101,21 @@ def test_a_similar_window_does_not_hide_the_passage(spark):
     assert [(r["item_id"], r["covered"]) for r in got] == [(0, 1.0)]
 
 
+def test_latent_space_is_learned_from_all_passages(spark):
+    """Made-up texts, more than a few thousand and some long; the singular values are those of the whole matrix."""
+    rng = np.random.default_rng(5)
+    texts = [" ".join(f"w{x}" for x in rng.zipf(1.3, size=n) % 60) for n in [40] * 9000 + [64 * 30] * 20 + [0]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(5)
+    terms = np.unique(decontamination._terms(W.texts(pa.array([f"w{x}" for x in range(40)])))[0])
+    weight = np.linspace(1, 3, len(terms)).astype(np.float32)
+    passages = decontamination.telling_passages(docs, terms, weight).withColumn("share", F.lit(1.0))
+    _, values = decontamination.latent_basis(passages, len(terms), 8, rounds=6)
+    cut = [" ".join(text.split()[i : i + 64]) for text in texts for i in range(0, len(text.split()), 64)]
+    matrix = decontamination._weights(pa.array(cut), terms, weight)
+    assert len(cut) == 9600
+    assert np.allclose(values, np.linalg.svd(matrix, compute_uv=False)[:8], rtol=1e-3)
+
+
 def test_empty_tables(spark, odd_docs, no_docs):
     none = spark.createDataFrame([], "item_id long, text string")
     assert decontamination.leaks(odd_docs, none).count() == 0
