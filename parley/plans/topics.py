@@ -18,7 +18,7 @@ def message_topics(spark: SparkSession, root: str, topics: int = 12) -> DataFram
     messages of that month and ``change`` the difference to the month before.
     """
     staged = scratch_path(spark, "topic-texts")
-    tp.topic_texts(readable_archive(read_events(spark, root), read_users(spark, root))).write.parquet(staged)
+    tp.topic_texts(readable_archive(read_events(spark, root), read_users(spark, root))).write.partitionBy("group").parquet(staged)
     texts = spark.read.parquet(staged)
     model = tp.fit_topics(texts, topics=topics)
     # One row a topic.
