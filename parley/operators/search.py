search_index: count words within each message

Symptom: Building the index holds every word of every message of a task in memory, and spills when a task gets more messages.
Evidence: On ten times the tables of scale 0.1 the counting stage held 268 MB in a task; it grouped by channel, time and word, although a message's text lies in one row.
Fix: Each message's words are sorted and counted in its own row, so the grouping by word and the regrouping by message are gone.
Effect: at 1 GB of input CPU 2030 -> 1443 s, shuffle 4.77 -> 4.77 GB, spill 4.16 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 66 -> 25 s, peak JVM execution memory of a task 2013 -> 336 MB; at 6 GB of input CPU 11033 -> 7698 s, shuffle 28.63 -> 28.62 GB, spill 31.20 -> 0.00 GB, read 21.95 -> 21.96 GB, longest task 63 -> 55 s, peak JVM execution memory of a task 1913 -> 470 MB; with hot keys, at 1 GB of input CPU 2304 -> 1433 s, shuffle 4.77 -> 4.77 GB, spill 4.90 -> 0.00 GB, read 3.74 -> 3.74 GB, longest task 90 -> 23 s, peak JVM execution memory of a task 1611 -> 302 MB.

@@ -18,14 +18,18 @@ def message_words(messages: DataFrame) -> DataFrame:
     """``(channel, ts, length, words)``: each message's number of words, and how often (``f``) it has each ``word``.
 
     All different readable texts of a message count; rows without a time are left out.
-    Spark brings a message's rows together once, for all three steps.
+    Words are counted within their message, so a task holds one message's words at a time.
     """
     message = ["channel", "ts"]
     texts = messages.filter("ts is not null").groupBy(*message).agg(F.collect_set("readable").alias("texts"))
-    words = texts.select(*message, F.explode_outer(words_of(F.array_join("texts", "\n"))).alias("word"))
-    return words.groupBy(*message, "word").agg(F.count("word").alias("f")).groupBy(*message).agg(
-        F.sum("f").alias("length"), F.collect_list(F.when(F.col("f") > 0, F.struct("word", "f"))).alias("words")
-    )
+    found = texts.select(*message, F.sort_array(words_of(F.array_join("texts", "\n"))).alias("sorted"))
+    # In sorted words, a word's repeats reach from its first place to the next word's first place.
+    is_first = lambda word, i: ~word.eqNullSafe(F.get("sorted", i - 1))
+    firsts = found.withColumn("firsts", F.array_compact(F.transform("sorted", lambda word, i: F.when(is_first(word, i), i))))
+    length = F.size("sorted").cast("bigint")
+    repeats = lambda first, i: F.coalesce(F.get("firsts", i + 1), length) - first
+    counts = F.transform("firsts", lambda first, i: F.struct(F.get("sorted", first).alias("word"), repeats(first, i).alias("f")))
+    return firsts.select(*message, length.alias("length"), counts.alias("words"))
 
 
 def repeated_words(texts: DataFrame) -> DataFrame:

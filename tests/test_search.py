@@ -75,3 +75,18 @@ def test_nothing_to_index(texts):
 def test_a_message_is_brought_together_once(spark, capsys):
     search.message_words(spark.createDataFrame(MESSAGES, "channel string, ts string, readable string")).explain()
     assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+
+
+def test_odd_messages(spark):
+    # Made-up rows: a repeated row, missing texts, channels and times, and messages without words.
+    rows = [("a", "1", "b a B"), ("a", "1", "b a B"), ("a", "1", None), ("a", "2", None), ("a", "3", "?"), ("a", None, "x"), (None, "1", "c c")]
+    counted = search.message_words(spark.createDataFrame(rows, "channel string, ts string, readable string")).collect()
+    assert {(r["channel"], r["ts"]): (r["length"], {w["word"]: w["f"] for w in r["words"]}) for r in counted} == {
+        ("a", "1"): (3, {"a": 1, "b": 2}), ("a", "2"): (0, {}), ("a", "3"): (0, {}), (None, "1"): (2, {"c": 2}),
+    }
+
+
+def test_words_are_counted_without_grouping_all_of_a_task(spark, capsys):
+    search.message_words(spark.createDataFrame(MESSAGES, "channel string, ts string, readable string")).explain()
+    plan = capsys.readouterr().out
+    assert "Generate" not in plan and plan.count("Aggregate(keys=") == 2  # the two halves of bringing a message's texts together
