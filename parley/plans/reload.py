refresh_report_after_reload: read only replaced dates, and each table once per step

Symptom: Refreshing the report parses the new files again and reads whole tables although only some dates were replaced.
Evidence: At scale 0.1 it read 1,809,996 rows. The list of winning files was computed again after the reload, joins on dates skipped no date folder, and each section of the report read all summary files.
Fix: The winning files are stored once, the replaced dates are passed to the scans as values, and the summaries are added up over all dates once for all sections.
Effect: at 1 GB of input CPU 1574 -> 1240 s, shuffle 6.28 -> 3.54 GB, spill 0.00 -> 0.00 GB, read 3.55 -> 2.67 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 201 -> 201 MB; at 6 GB of input CPU 3459 -> 2904 s, shuffle 35.18 -> 19.55 GB, spill 0.00 -> 0.00 GB, read 18.62 -> 17.71 GB, longest task 18 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; with hot keys, at 1 GB of input CPU 1364 -> 1173 s, shuffle 6.19 -> 3.47 GB, spill 0.00 -> 0.00 GB, read 3.51 -> 2.65 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 168 -> 168 MB.

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley.plans.ingest import write_partitioned
-from parley.plans.report import day_summaries, report_from_summaries
+from parley.plans.report import day_summaries, over_all_dates, report_from_summaries
 from parley.schema import EVENT_COLUMNS
 from parley.session import scratch_path
 from parley.sources import export as ex
@@ -110,6 +110,14 @@ def _clear_dates(spark: SparkSession, table_path: str, schema: str, dates: list[
         spark.sql(f"DROP TABLE IF EXISTS {name}")
 
 
+def replaced_dates(replaced: DataFrame) -> list[str]:
+    """The dates of the ``replaced`` channel-days, at most one per date folder of the table.
+
+    As plain values they let a scan skip the folders of all other dates before it starts.
+    """
+    return [r["date"] for r in replaced.select("date").distinct().collect()]
+
+
 def replace_channel_days(
     spark: SparkSession, table_path: str, schema: str, new_rows: DataFrame, replaced: DataFrame, stage: str
 ) -> None:
@@ -122,14 +130,14 @@ def replace_channel_days(
     A date left with no rows is emptied.
     """
     table = spark.read.schema(schema).parquet(table_path)
-    dates = replaced.select("date").distinct()
-    carried = table.join(dates, "date", "left_semi").join(replaced.select("date", "channel"), ["date", "channel"], "left_anti")
+    dates = replaced_dates(replaced)
+    carried = table.filter(F.col("date").isin(dates)).join(replaced.select("date", "channel"), ["date", "channel"], "left_anti")
     carried.select(*table.columns).unionByName(new_rows.select(*table.columns)).write.parquet(stage)
     staged = spark.read.schema(schema).parquet(stage)
     write_partitioned(staged, table_path, by=BY_DATE)
-    # Dates whose every channel-day was replaced by an empty file: a few rows of metadata.
-    emptied = [r["date"] for r in dates.join(staged.select("date").distinct(), "date", "left_anti").collect()]
-    _clear_dates(spark, table_path, schema, emptied)
+    # Dates whose every channel-day was replaced by an empty file have no rows left.
+    filled = set(replaced_dates(staged))
+    _clear_dates(spark, table_path, schema, [date for date in dates if date not in filled])
 
 
 def reload_days(files: DataFrame, table_path: str, malformed_path: str | None = None, stage: str | None = None) -> Reload:
@@ -140,18 +148,18 @@ def reload_days(files: DataFrame, table_path: str, malformed_path: str | None =
     ``malformed_path``, listed there.
     """
     spark = files.sparkSession
-    reload = winning_files(files)
-    reload.winners.persist()
-    try:
-        new_rows = ex.day_events(files.join(reload.winners.select("path"), "path", "left_semi"))
-        new_rows = new_rows.withColumn("source", F.col("path")).select(*MERGED_COLUMNS)
-        replace_channel_days(
-            spark, table_path, MERGED_SCHEMA, new_rows, reload.winners, stage or scratch_path(spark, "reload-stage")
-        )
-        if malformed_path:
-            reload.malformed.write.mode("overwrite").parquet(malformed_path)
-    finally:
-        reload.winners.unpersist()
+    found = winning_files(files)
+    # Stored, as every later step asks for it: finding the winners parses all files.
+    chosen = scratch_path(spark, "winning-files")
+    found.winners.write.parquet(chosen)
+    reload = Reload(spark.read.parquet(chosen), found.malformed)
+    new_rows = ex.day_events(files.join(reload.winners.select("path"), "path", "left_semi"))
+    new_rows = new_rows.withColumn("source", F.col("path")).select(*MERGED_COLUMNS)
+    replace_channel_days(
+        spark, table_path, MERGED_SCHEMA, new_rows, reload.winners, stage or scratch_path(spark, "reload-stage")
+    )
+    if malformed_path:
+        reload.malformed.write.mode("overwrite").parquet(malformed_path)
     return reload
 
 
@@ -221,12 +229,13 @@ def upsert_users_from_export(spark: SparkSession, root: str, dst: str | None = N
 def refresh_summaries(spark: SparkSession, table_path: str, summary_path: str, reload: Reload) -> None:
     """Recompute the day summaries of the replaced channel-days only.
 
-    The replaced channel-days are read back from the events table (the
-    semi-join on date lets Spark prune the scan to those partitions) and their
-    summaries replace the old ones; other channel-days keep theirs.
+    The replaced channel-days are read back from the events table (only from
+    the partitions of their dates) and their summaries replace the old ones;
+    other channel-days keep theirs.
     """
     replaced = reload.winners.select("date", "channel")
-    events = read_merged(spark, table_path).join(replaced, ["date", "channel"], "left_semi")
+    events = read_merged(spark, table_path).filter(F.col("date").isin(replaced_dates(replaced)))
+    events = events.join(replaced, ["date", "channel"], "left_semi")
     replace_channel_days(
         spark, summary_path, SUMMARY_SCHEMA, day_summaries(events), replaced, scratch_path(spark, "summary-stage")
     )
@@ -240,10 +249,12 @@ def refresh_report_after_reload(spark: SparkSession, root: str, dst: str | None
     load_history(history, events_path)
     write_partitioned(day_summaries(history), summary_path, by=BY_DATE)
     reload = reload_days(read_table(spark, root, "export_files"), events_path, stage=f"{base}/stage-events")
-    reload.winners.persist()
     refresh_summaries(spark, events_path, summary_path, reload)
-    reload.winners.unpersist()
-    summaries = spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)
-    report = report_from_summaries(summaries, read_users(spark, root))
-    report.coalesce(1).write.mode("overwrite").parquet(f"{base}/report")
+    # The report's sections share one pass over the many small files of the summaries.
+    summaries = over_all_dates(spark.read.schema(SUMMARY_SCHEMA).parquet(summary_path)).persist()
+    try:
+        report = report_from_summaries(summaries, read_users(spark, root))
+        report.coalesce(1).write.mode("overwrite").parquet(f"{base}/report")
+    finally:
+        summaries.unpersist()
     return spark.read.parquet(f"{base}/report")

@@ -147,6 +147,11 @@ def day_summaries(events: DataFrame) -> DataFrame:
     ).select("channel", "metric", "key", "count", "date")
 
 
+def over_all_dates(summaries: DataFrame) -> DataFrame:
+    """Day summaries added up over their dates, which the report does not tell apart."""
+    return summaries.groupBy("channel", "metric", "key").agg(F.sum("count").alias("count"))
+
+
 def report_from_summaries(summaries: DataFrame, users: DataFrame) -> DataFrame:
     def total(metric: str, key: str | None = None) -> DataFrame:
         rows = summaries.filter(F.col("metric") == metric)

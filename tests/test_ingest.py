@@ -18,7 +18,7 @@ from parley.plans.ingest import (
     write_partitioned,
 )
 from parley.plans.reload import read_merged, load_history, reload_days, upsert_users
-from parley.plans.report import workspace_report_of, report_from_summaries, day_summaries
+from parley.plans.report import workspace_report_of, over_all_dates, report_from_summaries, day_summaries
 from parley.sources.export import read_export_tree
 
 from golden import GOLDEN, write_export
@@ -152,6 +152,60 @@ def test_refreshed_summaries_equal_a_full_recomputation(spark, tmp_out, history)
     assert sorted(map(tuple, incremental.collect())) == sorted(map(tuple, full.collect()))
 
 
+def test_a_reload_parses_files_once_to_choose_them(spark, tmp_out, history, capsys):
+    # Made-up drop: one replaced day.
+    files = spark.createDataFrame(
+        [("exports/b/general/2019-01-01.json", json.dumps([{"user": "U1"}]), dt.datetime(2020, 1, 1))],
+        "path string, content string, landed_at timestamp",
+    )
+    path = os.path.join(tmp_out, "e")
+    load_history(history, path)
+    winners = reload_days(files, path).winners
+    capsys.readouterr()
+    winners.explain()
+    assert "from_json" not in capsys.readouterr().out
+    assert [tuple(r) for r in winners.collect()] == [
+        ("general", "2019-01-01", "exports/b/general/2019-01-01.json", dt.datetime(2020, 1, 1), 1)
+    ]
+
+
+def test_a_reload_reads_only_the_dates_it_replaces(spark, tmp_out, history):
+    # Made-up drop, and a made-up broken file in the folder of another date.
+    files = spark.createDataFrame(
+        [("exports/b/general/2019-01-01.json", json.dumps([{"user": "U1"}]), dt.datetime(2020, 1, 1))],
+        "path string, content string, landed_at timestamp",
+    )
+    path = os.path.join(tmp_out, "e")
+    load_history(history, path)
+    with open(os.path.join(path, "date=2019-01-02", "part-broken.parquet"), "w") as f:
+        f.write("not a table")
+    reload_days(files, path)
+    changed = spark.read.parquet(os.path.join(path, "date=2019-01-01"))
+    assert sorted((r["channel"], r["user"]) for r in changed.collect()) == [("dev", "U3"), ("general", "U1")]
+
+
+def test_a_reload_without_day_files_changes_nothing(spark, tmp_out, history):
+    # Made-up drop: only a cut file.
+    files = spark.createDataFrame(
+        [("exports/b/general/2019-01-01.json", "[cut", dt.datetime(2020, 1, 1))], "path string, content string, landed_at timestamp"
+    )
+    path = os.path.join(tmp_out, "e")
+    load_history(history, path)
+    assert reload_days(files, path).winners.count() == 0
+    assert read_merged(spark, path).count() == history.count()
+
+
+def test_summaries_over_all_dates_give_the_same_report(spark, history):
+    # Made-up rows: no author, no time, a subtype that is no message.
+    odd = history.limit(1).select(*history.columns)
+    odd = odd.withColumn("user", F.lit(None).cast("string")).withColumn("ts", F.lit(None).cast("string"))
+    events = history.unionByName(odd).unionByName(history.withColumn("subtype", F.lit("channel_join")))
+    users = spark.createDataFrame([("U1", "ana", False), ("U2", "bo", False)], "id string, name string, deleted boolean")
+    for rows in (events, events.limit(0)):
+        summed = report_from_summaries(over_all_dates(day_summaries(rows)), users).collect()
+        assert sorted(map(str, summed)) == sorted(map(str, workspace_report_of(rows, users).collect()))
+
+
 def test_user_upsert_latest_file_wins(spark, tmp_out):
     # Made-up user lists from three drops, one of them malformed.
     users = spark.createDataFrame([("U1", "ana", False), ("U2", "bo", False)], "id string, name string, deleted boolean")
